@@ -1,0 +1,68 @@
+"""Stateful processors for ``transformWithStateInPandas``.
+
+``CountBatchProcessor`` cuts each key's rows, in ``seq`` order, into consecutive batches of
+``size`` rows and emits one row per full batch with its total; the open tail (at most
+``size - 1`` rows) is all the state a key keeps, so state stays bounded per key. Rows of one
+micro-batch are sorted by ``seq`` before they are cut; across micro-batches the input must
+arrive in ``seq`` order (feeds land that way).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+OPEN_BATCH_STATE = "open_batch"
+
+OPEN_BATCH_SCHEMA = StructType([
+    StructField("pending_rows", LongType()), StructField("pending_sum", LongType()),
+    StructField("first_seq", LongType()), StructField("batches_done", LongType())])
+
+BATCH_OUTPUT_SCHEMA = StructType([
+    StructField("customer_id", StringType()), StructField("batch_no", LongType()),
+    StructField("total", LongType()), StructField("first_seq", LongType()),
+    StructField("last_seq", LongType())])
+
+
+class CountBatchProcessor(StatefulProcessor):
+    """Emit (key, batch_no, total, first_seq, last_seq) for every ``size`` rows of a key."""
+
+    def __init__(self, size: int = 10, order: str = "seq", value: str = "amount"):
+        self.size, self.order, self.value = size, order, value
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.open = handle.getValueState(OPEN_BATCH_STATE, OPEN_BATCH_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        frame = pd.concat(list(rows), ignore_index=True).sort_values(self.order)
+        seqs = frame[self.order].to_numpy(dtype=np.int64)
+        values = frame[self.value].fillna(0).to_numpy(dtype=np.int64)
+        pending, pending_sum, first_seq, done = (0, 0, None, 0)
+        if self.open.exists():
+            pending, pending_sum, first_seq, done = self.open.get()
+        out = {c: [] for c in BATCH_OUTPUT_SCHEMA.fieldNames()}
+        start = 0
+        while start < len(seqs):
+            take = min(self.size - pending, len(seqs) - start)
+            chunk = slice(start, start + take)
+            if pending == 0:
+                first_seq = int(seqs[start])
+            pending += take
+            pending_sum += int(values[chunk].sum())
+            start += take
+            if pending == self.size:
+                done += 1
+                out["customer_id"].append(key[0])
+                out["batch_no"].append(done)
+                out["total"].append(pending_sum)
+                out["first_seq"].append(first_seq)
+                out["last_seq"].append(int(seqs[start - 1]))
+                pending, pending_sum, first_seq = 0, 0, None
+        self.open.update((pending, pending_sum, first_seq, done))
+        yield pd.DataFrame(out, columns=BATCH_OUTPUT_SCHEMA.fieldNames()).astype(
+            {"batch_no": "int64", "total": "int64", "first_seq": "int64", "last_seq": "int64"})
+
+    def close(self) -> None:
+        pass
