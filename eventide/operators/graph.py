@@ -10,7 +10,7 @@ checkpointed, which cuts the lineage so round k does not recompute rounds 1..k-1
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,6 +55,6 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     return vertices(e).join(dist, "vertex", "left").select("vertex", "distance")
 
 
-def at_distance(distances: DataFrame, d: float, column: Column | None = None) -> DataFrame:
+def at_distance(distances: DataFrame, d: float) -> DataFrame:
     """Vertices whose distance is exactly ``d``."""
     return distances.filter(F.col("distance") == F.lit(float(d))).select("vertex")

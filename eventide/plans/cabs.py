@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import digits_to_long, is_null_text
-from eventide.operators.iterate import iterate_until
+from eventide.operators import iterate as loop
 from eventide.sources.tables import read_table
 
 TRIPS = "cab_trips"
@@ -69,14 +69,14 @@ def step_to_target(seeds: DataFrame, target: int = 10, max_rounds: int = 100) ->
     Raises ``RoundCapExceeded`` when a seed cannot reach the target within ``max_rounds``.
     """
     start = seeds.select("seed", F.col("seed").alias("value"), F.lit(0).cast("long").alias("steps"))
-    return iterate_until(
+    return loop.iterate_until(
         start, lambda: F.col("value") == target,
         lambda rows: rows.select("seed", (F.col("value") + 1).alias("value"),
                                  (F.col("steps") + 1).alias("steps")),
         max_rounds)
 
 
-def iterate_until_job(spark: SparkSession, folder: str, target: int = 10,
+def iterate_until(spark: SparkSession, folder: str, target: int = 10,
                       max_rounds: int = 100) -> DataFrame:
     """Step each passenger-count seed up by one until it reaches 10, counting the steps."""
     return step_to_target(passenger_seeds(read_table(spark, folder, TRIPS)), target, max_rounds)

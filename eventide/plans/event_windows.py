@@ -73,7 +73,9 @@ def watermark_bounded(spark: SparkSession, folder: str, gap: str = "10 seconds",
 
     def sessions(stream: DataFrame) -> DataFrame:
         timed = stream.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
-        out = timed.groupBy(F.session_window("event_ts", gap).alias("_s")).agg(
+        # Streaming session windows need a grouping key; a constant one makes them global.
+        out = timed.withColumn("_all", F.lit(0)).groupBy(
+            "_all", F.session_window("event_ts", gap).alias("_s")).agg(
             F.sum(F.col("amount").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
         return out.select(F.col("_s.start").alias("session_start"),
                           F.col("_s.end").alias("session_end"), "total", "n")

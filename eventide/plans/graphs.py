@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.graph import at_distance, edges_from_pairs, shortest_paths
+from eventide.operators import graph as G
 from eventide.sources.tables import read_table
 
 TXNS = "card_txns"
@@ -15,7 +15,7 @@ DEFAULT_SOURCE = "id_0731qzk"
 
 def customer_card_edges(txns: DataFrame) -> DataFrame:
     """src, dst, weight: both directions of every distinct (customer_id, card) pair, weight 1.0."""
-    return edges_from_pairs(txns.select("customer_id", "card"), "customer_id", "card", 1.0)
+    return G.edges_from_pairs(txns.select("customer_id", "card"), "customer_id", "card", 1.0)
 
 
 def graph_from_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,17 +23,17 @@ def graph_from_edges(spark: SparkSession, folder: str) -> DataFrame:
     return customer_card_edges(read_table(spark, folder, TXNS))
 
 
-def shortest_paths_job(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE,
+def shortest_paths(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE,
                        max_rounds: int = 10) -> DataFrame:
     """Distances from ``source`` to every vertex over paths of at most ``max_rounds`` edges."""
     edges = customer_card_edges(read_table(spark, folder, TXNS))
-    return shortest_paths(edges, source, max_rounds)
+    return G.shortest_paths(edges, source, max_rounds)
 
 
 def friends_of_friends(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Vertices at distance exactly two from ``source`` (two rounds decide every distance <= 2)."""
     edges = customer_card_edges(read_table(spark, folder, TXNS))
-    return at_distance(shortest_paths(edges, source, max_rounds=2), 2.0)
+    return G.at_distance(G.shortest_paths(edges, source, max_rounds=2), 2.0)
 
 
 GRAPH_FROM_EDGES_SQL = """
