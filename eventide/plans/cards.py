@@ -136,20 +136,21 @@ def txn_dedup_merge(spark: SparkSession, folder: str, path: str | None = None,
 
 
 WATCHLIST_UPSERT_SQL = """
-SELECT customer_id, arg_max(account, seq) AS account, MIN(seq) AS first_seq, MAX(seq) AS last_seq,
+SELECT customer_id, arg_max({'a': account}, seq).a AS account, MIN(seq) AS first_seq, MAX(seq) AS last_seq,
        COUNT(*) AS times_listed
 FROM watch_customers GROUP BY customer_id
 """
 
 LOST_CARD_STATUS_SQL = """
-SELECT card, arg_max(status, seq) AS status, arg_max(holder, seq) AS holder,
-       arg_max(reported_at, seq) AS reported_at, MAX(seq) AS last_seq, COUNT(*) AS reports
+SELECT card, arg_max({'s': status}, seq).s AS status, arg_max({'h': holder}, seq).h AS holder,
+       arg_max({'r': reported_at}, seq).r AS reported_at, MAX(seq) AS last_seq, COUNT(*) AS reports
 FROM lost_cards GROUP BY card
 """
 
 TXN_DEDUP_MERGE_SQL = """
-SELECT txn_id, MIN(seq) AS seq, arg_min(event_ts, seq) AS event_ts, arg_min(city, seq) AS city,
-       arg_min(customer_id, seq) AS customer_id, arg_min(account, seq) AS account,
-       arg_min(card, seq) AS card, arg_min(amount, seq) AS amount, COUNT(*) AS times_seen
-FROM card_txns GROUP BY txn_id
+SELECT txn_id, MIN(seq) AS seq, r.e AS event_ts, r.c AS city, r.u AS customer_id, r.a AS account,
+       r.k AS card, r.m AS amount, COUNT(*) AS times_seen
+FROM (SELECT *, arg_min({'e': event_ts, 'c': city, 'u': customer_id, 'a': account, 'k': card, 'm': amount}, seq)
+                OVER (PARTITION BY txn_id) AS r FROM card_txns)
+GROUP BY txn_id, r
 """

@@ -267,7 +267,7 @@ FROM ({FRAUD_CITY_CHANGE_SQL}) c JOIN card_txns t ON t.seq = c.seq
 """
 
 BROADCAST_REFRESH_SQL = """
-SELECT t.seq, t.txn_id, t.customer_id, arg_max(w.seq, w.seq) AS listed_seq, arg_max(w.account, w.seq) AS account
+SELECT t.seq, t.txn_id, t.customer_id, MAX(w.seq) AS listed_seq, arg_max({'a': w.account}, w.seq).a AS account
 FROM card_txns t JOIN watch_customers w ON t.customer_id = w.customer_id AND w.seq < t.seq
 GROUP BY t.seq, t.txn_id, t.customer_id
 """

@@ -68,8 +68,8 @@ FROM staff_roster WHERE emp_id NOT IN (SELECT emp_id FROM staff_exclusions)
 """
 
 STAFF_ROSTER_CURRENT_SQL = """
-SELECT emp_id, arg_max(name, seq) AS name, arg_max(role, seq) AS role,
-       arg_max(department, seq) AS department, arg_max(dept_code, seq) AS dept_code,
+SELECT emp_id, arg_max({'v': name}, seq).v AS name, arg_max({'v': role}, seq).v AS role,
+       arg_max({'v': department}, seq).v AS department, arg_max({'v': dept_code}, seq).v AS dept_code,
        MAX(seq) AS last_seq, COUNT(*) AS versions
 FROM staff_roster GROUP BY emp_id
 """
