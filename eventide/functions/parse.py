@@ -6,23 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unsigned_int(c: Column) -> Column:
-    """The value of a plain unsigned integer text ('12'); NULL for ' 2', 'two', '-1' or ''."""
-    return digits_to_long(c)
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def digits_to_long(c: Column) -> Column:
+def digits_to_long(c: Column | str) -> Column:
     """BIGINT of a text made of digits only, NULL otherwise (or on overflow)."""
+    c = _col(c)
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
-def int_text(c: Column) -> Column:
+def int_text(c: Column | str) -> Column:
     """INT of an optionally signed integer text, NULL otherwise."""
+    c = _col(c)
     return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
-def decimal_text(c: Column) -> Column:
+def decimal_text(c: Column | str) -> Column:
     """DOUBLE of a plain decimal text ('-73.99', '2', '.5'), NULL for 'N/A', 'abc' or ''."""
+    c = _col(c)
     return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), c.try_cast("double"))
 
 
@@ -31,11 +33,13 @@ def utc_timestamp(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
-def strip_cr(c: Column) -> Column:
+def strip_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return (lines of CRLF files)."""
+    c = _col(c)
     return F.regexp_replace(c, "\r\\z", "")
 
 
-def is_null_text(c: Column) -> Column:
+def is_null_text(c: Column | str) -> Column:
     """True where a field holds the text null, bare or in single quotes."""
+    c = _col(c)
     return c.isin("null", "'null'")

@@ -61,6 +61,8 @@ class CountBatchProcessor(StatefulProcessor):
                 out["last_seq"].append(int(seqs[start - 1]))
                 pending, pending_sum, first_seq = 0, 0, None
         self.open.update((pending, pending_sum, first_seq, done))
+        if not out["batch_no"]:
+            return
         yield pd.DataFrame(out, columns=BATCH_OUTPUT_SCHEMA.fieldNames()).astype(
             {"batch_no": "int64", "total": "int64", "first_seq": "int64", "last_seq": "int64"})
 
