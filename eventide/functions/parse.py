@@ -43,3 +43,26 @@ def is_null_text(c: Column | str) -> Column:
     """True where a field holds the text null, bare or in single quotes."""
     c = _col(c)
     return c.isin("null", "'null'")
+
+
+def null_sentinel(c: Column | str) -> Column:
+    """The field as SQL NULL where it holds the text null (bare or quoted), else unchanged."""
+    c = _col(c)
+    return F.when(is_null_text(c), F.lit(None).cast("string")).otherwise(c)
+
+
+def split_fields(line: Column | str, names: list[str], sep: str = ",",
+                 casts: dict[str, str] | None = None) -> list[Column]:
+    """Columns for the positional fields of a delimited line (no quoting), missing ones NULL.
+
+    ``casts`` maps field names to types; a value that does not convert is NULL, so callers can
+    route such rows aside by testing the typed columns.
+    """
+    parts = F.split(_col(line), sep, -1)
+    out = []
+    for i, name in enumerate(names):
+        value = F.get(parts, i)
+        if casts and name in casts:
+            value = value.try_cast(casts[name])
+        out.append(value.alias(name))
+    return out

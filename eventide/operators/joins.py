@@ -46,12 +46,39 @@ def enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
 
 
 def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str,
-               fill: str | None = "NULL") -> DataFrame:
+               fill: str | None = "NULL", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Equi-join on ``on`` with the key merged from whichever side has it.
 
     NULL keys never match. On the side without a match, string columns read ``fill`` (the text
     'NULL' by default, pass None for real NULLs); other columns stay NULL.
+
+    When ``right`` is small (checked against ``row_limit``) no join shuffles ``left``: inner and
+    left joins broadcast ``right``; right and full joins become a broadcast left join (or inner
+    join) plus the right rows whose key never occurs on the left, found by semi-joining the left
+    keys against the broadcast right keys (a set no larger than ``right``). A hot key on the
+    left side therefore never lands in a single shuffle partition. Otherwise the join runs as a
+    shuffle join, where adaptive execution splits skewed partitions.
     """
+    small = bounded_broadcast(right, row_limit) if not right.isStreaming else right
+    if small is right or how in ("inner", "left"):
+        return _project_join(left, small, on, how, fill)
+    base = _project_join(left, small, on, "left" if how == "full" else "inner", fill)
+    right_keys = right.select(on).filter(F.col(on).isNotNull()).distinct()
+    seen = left.select(on).join(F.broadcast(right_keys), on, "left_semi").distinct()
+    lonely = right.join(F.broadcast(seen), on, "left_anti")
+    filler = []
+    for field in left.schema.fields:
+        if field.name == on:
+            continue
+        value = F.lit(fill) if fill is not None and field.dataType.simpleString() == "string" \
+            else F.lit(None).cast(field.dataType)
+        filler.append(value.alias(field.name))
+    unmatched = lonely.select(on, *filler, *[c for c in right.columns if c != on])
+    return base.unionByName(unmatched)
+
+
+def _project_join(left: DataFrame, right: DataFrame, on: str, how: str,
+                  fill: str | None) -> DataFrame:
     l = left.withColumn("_present", F.lit(True)).alias("_l")
     r = right.withColumn("_present", F.lit(True)).alias("_r")
     joined = l.join(r, F.col(f"_l.{on}") == F.col(f"_r.{on}"), how)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parse import digits_to_long, is_null_text
 from eventide.operators import iterate as loop
+from eventide.operators.aggregates import top_row
 from eventide.sources.tables import read_table
 
 TRIPS = "cab_trips"
@@ -39,7 +40,7 @@ def top_destination(trips: DataFrame) -> DataFrame:
     """
     totals = ongoing_trips(trips, "destination").groupBy("destination").agg(
         F.sum("passengers").cast("long").alias("passengers"))
-    return totals.orderBy(F.col("passengers").desc(), F.col("destination").asc()).limit(1)
+    return top_row(totals, "passengers", "destination")
 
 
 def cab_popular_destination(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import semi_lookup
+from eventide.operators.joins import bounded_broadcast, semi_lookup
 from eventide.operators.windows import time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import foreach_batch, latest_by_key, updates_to_table
+from eventide.streaming.runner import await_all, foreach_batch, latest_by_key, updates_to_table
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
 
@@ -132,7 +132,8 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
                  watermark: str = "365 days") -> DataFrame:
     """All four rules as one streaming job writing one typed alert feed.
 
-    Three streaming queries share the transaction feed under one checkpoint folder:
+    Three streaming queries run side by side over the transaction feed under one checkpoint
+    folder:
     list rules (``foreachBatch``, lookups re-read per batch), velocity counts and per-window
     city lists (update-mode aggregates logged per micro-batch). Every sink rewrites a batch's
     folder when that batch is replayed, so a restart from the checkpoint neither loses nor
@@ -153,13 +154,15 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
             F.lit(None).cast("bigint").alias("measure"))
         a.unionByName(b).write.mode("overwrite").parquet(f"{base}/lists/batch_id={batch_id}")
 
-    foreach_batch(txns, list_rules, f"{base}/checkpoint/lists")
     timed = txns.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", watermark)
-    updates_to_table(velocity_counts(timed, size), f"{base}/velocity",
-                     f"{base}/checkpoint/velocity")
     per_window = time_windows(timed, "event_ts", size, keys=["customer_id"], aggs=[
         F.collect_list(F.struct("seq", "txn_id", "event_ts", "city")).alias("rows")])
-    updates_to_table(per_window, f"{base}/cities", f"{base}/checkpoint/cities")
+    await_all([
+        foreach_batch(txns, list_rules, f"{base}/checkpoint/lists", wait=False),
+        updates_to_table(velocity_counts(timed, size), f"{base}/velocity",
+                         f"{base}/checkpoint/velocity", wait=False),
+        updates_to_table(per_window, f"{base}/cities", f"{base}/checkpoint/cities", wait=False),
+    ])
     return collect_alerts(spark, base, size, threshold)
 
 
@@ -189,7 +192,6 @@ def as_of_listing(txns: DataFrame, watch: DataFrame) -> DataFrame:
     transaction; the lookup side is broadcast when small.
     """
     listings = watch.select("customer_id", F.col("seq").alias("listed_seq"), "account")
-    from eventide.operators.joins import bounded_broadcast
     joined = txns.select("seq", "txn_id", "customer_id").join(
         bounded_broadcast(listings), "customer_id").filter(F.col("listed_seq") < F.col("seq"))
     return (joined.groupBy("seq", "txn_id", "customer_id")

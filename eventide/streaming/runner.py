@@ -51,8 +51,12 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None
 
 
 def updates_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                     mode: str = "update", timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Stream an aggregation in update mode, logging each micro-batch's changed rows at ``path``."""
+                     mode: str = "update", timeout_s: int = DEFAULT_TIMEOUT_S,
+                     wait: bool = True) -> StreamingQuery:
+    """Stream an aggregation in update mode, logging each micro-batch's changed rows at ``path``.
+
+    With ``wait=False`` the started query is returned at once (see ``await_all``).
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -61,18 +65,31 @@ def updates_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    return await_done(writer.start(), timeout_s)
+    query = writer.start()
+    return await_done(query, timeout_s) if wait else query
 
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None, mode: str = "append",
-                  timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+                  timeout_s: int = DEFAULT_TIMEOUT_S, wait: bool = True) -> StreamingQuery:
     """Run ``fn`` on every micro-batch of ``df`` until the available input is drained."""
     writer = (df.writeStream.outputMode(mode).foreachBatch(fn)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    return await_done(writer.start(), timeout_s)
+    query = writer.start()
+    return await_done(query, timeout_s) if wait else query
+
+
+def await_all(queries: list[StreamingQuery], timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+    """Wait for several concurrently running ``availableNow`` queries; stop all on a failure."""
+    try:
+        for q in queries:
+            await_done(q, timeout_s)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str],
