@@ -9,11 +9,17 @@ arrive in ``seq`` order (feeds land that way).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# Ship the processors by value, so executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OPEN_BATCH_STATE = "open_batch"
 
 OPEN_BATCH_SCHEMA = StructType([
