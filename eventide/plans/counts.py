@@ -16,7 +16,7 @@ from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.processors import (BATCH_OUTPUT_SCHEMA, OPEN_BATCH_STATE,
                                            CountBatchProcessor)
-from eventide.streaming.runner import append_to_table
+from eventide.streaming.runner import append_to_table, use_rocksdb
 
 TXNS = "card_txns"
 
@@ -60,10 +60,7 @@ def run_count_batches(spark: SparkSession, folder: str, out: str, checkpoint: st
     restarted from the checkpoint up to ``max_restarts`` times; since the file sink commits each
     micro-batch once, restarts neither lose nor repeat batches.
     """
-    # Keyed state of this size belongs in RocksDB (spills to local disk, snapshots to the
-    # checkpoint); the stateful processor API requires it.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    use_rocksdb(spark)
     attempts = 0
     while True:
         try:

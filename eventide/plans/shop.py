@@ -14,7 +14,8 @@ from eventide.operators import rolling as R
 from eventide.operators.windows import session_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import latest_by_key, updates_to_table
+from eventide.streaming.processors import RunningTotalsProcessor, running_output_schema
+from eventide.streaming.runner import append_to_table, latest_by_key, updates_to_table, use_rocksdb
 
 SALES = "shop_profits"
 
@@ -91,6 +92,33 @@ def count_trigger_rows(df: DataFrame, every: int = 5, key: str = "month",
                     F.col("row_number").cast("long").alias("n")))
 
 
+def running_stream(stream: DataFrame, key: str = "month", value: str = "profit",
+                   every: int = 1) -> DataFrame:
+    """Per-row running totals of a stream, per key in seq order (every ``every``-th row).
+
+    Columns: key, seq, rows, total, non_null, low, high (see ``RunningTotalsProcessor``).
+    Micro-batches must arrive in seq order, as the feed lands.
+    """
+    return (stream.select(F.col(key).alias("key"), "seq", value).groupBy("key")
+            .transformWithStateInPandas(statefulProcessor=RunningTotalsProcessor(value, "seq", every),
+                                        outputStructType=running_output_schema(),
+                                        outputMode="Append", timeMode="None"))
+
+
+def count_trigger_stream(spark: SparkSession, folder: str, every: int = 5,
+                         checkpoint: str | None = None, out: str | None = None) -> DataFrame:
+    """count_trigger over the sales read as a stream in seq order, restartable from
+    ``checkpoint``; the firings are appended to a file sink at ``out``."""
+    base = job_folder(spark, "count_trigger")
+    out = out or f"{base}/out"
+    use_rocksdb(spark)
+    append_to_table(running_stream(read_stream(spark, folder, SALES), "month", "profit", every),
+                    out, checkpoint or f"{base}/checkpoint")
+    fired = spark.read.schema(running_output_schema()).parquet(out)
+    return fired.select(F.col("key").alias("month"), F.col("rows").alias("row_number"), "seq",
+                        F.col("total").alias("profit_sum"), F.col("rows").alias("n"))
+
+
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the running profit total after every sale."""
     return running_sum_rows(_sales(spark, folder))
@@ -126,9 +154,9 @@ def running_count(spark: SparkSession, folder: str) -> DataFrame:
     return running_count_rows(_sales(spark, folder))
 
 
-def count_trigger(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month, the running profit total and count at every fifth sale."""
-    return count_trigger_rows(_sales(spark, folder))
+def count_trigger(spark: SparkSession, folder: str, every: int = 5) -> DataFrame:
+    """Per month, the running profit total and count at every fifth sale, as a stream."""
+    return count_trigger_stream(spark, folder, every)
 
 
 RUNNING_SUM_SQL = """

@@ -1,5 +1,8 @@
 """Stateful processors for ``transformWithStateInPandas``.
 
+``RunningTotalsProcessor`` emits, for every row of a key in ``seq`` order, the key's row count,
+sum, count of non-null values, minimum and maximum so far; state is five numbers per key.
+
 ``CountBatchProcessor`` cuts each key's rows, in ``seq`` order, into consecutive batches of
 ``size`` rows and emits one row per full batch with its total; the open tail (at most
 ``size - 1`` rows) is all the state a key keeps, so state stays bounded per key. Rows of one
@@ -74,3 +77,69 @@ class CountBatchProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RUNNING_STATE = "running_totals"
+
+RUNNING_STATE_SCHEMA = StructType([
+    StructField("rows", LongType()), StructField("total", LongType()),
+    StructField("non_null", LongType()), StructField("low", LongType()),
+    StructField("high", LongType())])
+
+
+def running_output_schema(key_type=StringType()) -> StructType:
+    return StructType([
+        StructField("key", key_type), StructField("seq", LongType()),
+        StructField("rows", LongType()), StructField("total", LongType()),
+        StructField("non_null", LongType()), StructField("low", LongType()),
+        StructField("high", LongType())])
+
+
+class RunningTotalsProcessor(StatefulProcessor):
+    """Per-row running totals of ``value`` for each key, optionally only every ``every``-th row.
+
+    ``total``, ``low`` and ``high`` are NULL until the key's first non-null value.
+    """
+
+    def __init__(self, value: str, order: str = "seq", every: int = 1):
+        self.value, self.order, self.every = value, order, every
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(RUNNING_STATE, RUNNING_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        frame = pd.concat(list(rows), ignore_index=True).sort_values(self.order)
+        rows0, total0, nn0, low0, high0 = 0, 0, 0, None, None
+        if self.state.exists():
+            rows0, total0, nn0, low0, high0 = self.state.get()
+        values = frame[self.value].astype("float64")
+        present = values.notna().to_numpy()
+        count = rows0 + np.arange(1, len(frame) + 1, dtype=np.int64)
+        non_null = nn0 + np.cumsum(present, dtype=np.int64)
+        total = (total0 or 0) + np.cumsum(np.where(present, values.fillna(0), 0)).astype(np.int64)
+        low = values.cummin().ffill().to_numpy()
+        high = values.cummax().ffill().to_numpy()
+        if low0 is not None:
+            low = np.fmin(low, low0)
+            high = np.fmax(high, high0)
+        last = len(frame) - 1
+        self.state.update((int(count[last]), int(total[last]), int(non_null[last]),
+                           None if np.isnan(low[last]) else int(low[last]),
+                           None if np.isnan(high[last]) else int(high[last])))
+        keep = (count % self.every) == 0
+        if not keep.any():
+            return
+        has = non_null[keep] > 0
+        out = pd.DataFrame({
+            "key": [key[0]] * int(keep.sum()),
+            "seq": frame[self.order].to_numpy(dtype=np.int64)[keep],
+            "rows": count[keep],
+            "total": pd.array(np.where(has, total[keep], 0), dtype="Int64"),
+            "non_null": non_null[keep],
+            "low": pd.array(low[keep], dtype="Float64").astype("Int64"),
+            "high": pd.array(high[keep], dtype="Float64").astype("Int64")})
+        out.loc[~has, "total"] = pd.NA
+        yield out
+
+    def close(self) -> None:
+        pass

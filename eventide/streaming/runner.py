@@ -22,6 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_TIMEOUT_S = 900
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spills to local disk, snapshots to the checkpoint);
+    the stateful processor API requires it. Takes effect for queries started afterwards."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; stop it and fail if it does not in time."""
     finished = query.awaitTermination(timeout_s)

@@ -150,3 +150,35 @@ def test_velocity_stream_emits_closed_windows_once(spark):
         append_to_table(fraud.velocity_alert_stream(stream), f"{state}/out", f"{state}/cp")
     out = spark.read.parquet(f"{state}/out").collect()
     assert [(r.customer_id, r.n) for r in out] == [("c", 12)]
+
+
+def made_up_sales(n=160, seed=5):
+    """Shop sales invented for the test: few months (hot keys), NULL and negative profits."""
+    rnd = random.Random(seed)
+    return [(500 + i, T0 + dt.timedelta(seconds=i), "01-01-2026",
+             rnd.choice(["June", "June", "July", "june"]), "Category5", "Mug",
+             None if rnd.random() < 0.15 else rnd.randint(-30, 90)) for i in range(n)]
+
+
+def test_running_stream_equals_table_form(spark):
+    from eventide.plans import shop
+    rows = made_up_sales()
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (rows[:50], rows[50:51], rows[51:]):
+        land(spark, landing, "shop_profits", part)
+        fired = shop.count_trigger_stream(spark, landing, checkpoint=f"{state}/cp",
+                                          out=f"{state}/out")
+    table = spark.createDataFrame(rows, SCHEMAS["shop_profits"])
+    assert sorted(tuple(r) for r in fired.collect()) == sorted(
+        tuple(r) for r in shop.count_trigger_rows(table, bucket_rows=20).collect())
+    # Every-row totals against the table forms of the running sum, minimum and maximum.
+    from eventide.streaming.runner import append_to_table
+    from eventide.sources.tables import read_stream
+    append_to_table(shop.running_stream(read_stream(spark, landing, "shop_profits")),
+                    f"{state}/each", f"{state}/cp-each")
+    each = {r.seq: (r.total, r.low, r.high) for r in spark.read.parquet(f"{state}/each").collect()}
+    sums = {r.seq: r.profit_sum for r in shop.running_sum_rows(table).collect()}
+    lows = {r.seq: r.profit_min for r in shop.running_extreme_rows(table, "min").collect()}
+    highs = {r.seq: r.profit_max for r in shop.running_extreme_rows(table, "max").collect()}
+    assert each == {s: (sums[s], lows[s], highs[s]) for s in sums}
