@@ -6,6 +6,7 @@ Country and website are used exactly as stored ('us' and 'US ' are not 'US').
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from eventide.operators.joins import bounded_broadcast
 from eventide.operators.windows import time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import append_to_table, latest_by_key, updates_to_table
+from eventide.streaming.runner import (append_to_table, foreach_batch, latest_by_key,
+                                       updates_to_table)
 
 VISITS = "site_visits"
 
@@ -131,9 +133,65 @@ def running_distinct_rows(visits: DataFrame, bucket_rows: int = R.DEFAULT_BUCKET
     return rows.select("seq", "website", F.col("users").cast("long"))
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def running_distinct_stream(spark: SparkSession, folder: str, state: str | None = None,
+                            bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """running_distinct over visits read as a stream; rerun with the same ``state`` to resume.
+
+    The exact user set of every site is kept without expiry as append-only sighting files
+    (one folder per micro-batch, holding the (site, user) pairs first seen in it), next to a
+    small per-site count table per micro-batch. Each micro-batch: anti-join its pairs against the
+    earlier sightings (a shuffle on the high-cardinality (site, user) key), number the first
+    sightings with the bucketed running sum, add the site's earlier count, and append. A replayed
+    micro-batch only reads folders of earlier batches and rewrites its own, so restarts are exact.
+    """
+    state = state or job_folder(spark, "running_distinct")
+    sightings, totals, out = f"{state}/sightings", f"{state}/site_users", f"{state}/out"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "website", "user_id").persist()
+        seen = _read_or_none(spark, sightings)
+        firsts = rows.groupBy("website", "user_id").agg(F.min("seq").alias("_first"))
+        if seen is not None:
+            earlier = seen.filter(F.col("batch_id") < batch_id).select("website", "user_id")
+            firsts = firsts.join(earlier, ["website", "user_id"], "left_anti")
+        firsts = firsts.persist()
+        flagged = (rows.join(firsts, ["website", "user_id"], "left")
+                   .withColumn("_new", F.coalesce((F.col("seq") == F.col("_first")).cast("int"),
+                                                  F.lit(0)))
+                   .select("seq", "website", "_new"))
+        counted = R.running(flagged, ["website"], "seq", {"_u": R.rsum("_new")}, bucket_rows)
+        before = _read_or_none(spark, f"{totals}/batch_id={batch_id - 1}")
+        if before is None:
+            before = spark.createDataFrame([], "website string, users long")
+        result = counted.join(F.broadcast(before.withColumnRenamed("users", "_base")),
+                              "website", "left")
+        result.select("seq", "website", (F.coalesce("_base", F.lit(0)) + F.col("_u"))
+                      .cast("long").alias("users")).write.mode("overwrite").parquet(
+            f"{out}/batch_id={batch_id}")
+        firsts.select("website", "user_id").write.mode("overwrite").parquet(
+            f"{sightings}/batch_id={batch_id}")
+        fresh = firsts.groupBy("website").agg(F.count(F.lit(1)).alias("_add"))
+        (before.join(fresh, "website", "full")
+         .select("website", (F.coalesce("users", F.lit(0)) + F.coalesce("_add", F.lit(0)))
+                 .cast("long").alias("users"))
+         .write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}"))
+        firsts.unpersist()
+        rows.unpersist()
+
+    foreach_batch(read_stream(spark, folder, VISITS), each_batch, f"{state}/checkpoint")
+    return spark.read.parquet(out).select("seq", "website", "users")
+
+
 def running_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Per website, the exact number of distinct users so far after every visit."""
-    return running_distinct_rows(read_table(spark, folder, VISITS))
+    """Per website, the exact number of distinct users so far after every visit, as a stream."""
+    return running_distinct_stream(spark, folder)
 
 
 def _tumble_sql(size_s: int) -> str:

@@ -182,3 +182,23 @@ def test_running_stream_equals_table_form(spark):
     lows = {r.seq: r.profit_min for r in shop.running_extreme_rows(table, "min").collect()}
     highs = {r.seq: r.profit_max for r in shop.running_extreme_rows(table, "max").collect()}
     assert each == {s: (sums[s], lows[s], highs[s]) for s in sums}
+
+
+def test_running_distinct_stream_resumes_exactly(spark):
+    from eventide.plans import clicks
+    rnd = random.Random(9)
+    # Visits invented for the test: one hot site, repeat visitors, case variants of a site.
+    rows = [(700 + i, T0 + dt.timedelta(seconds=i), f"u{rnd.randint(1, 25)}", "net", "1.1.1.1",
+             "US", rnd.choice(["hot.example", "hot.example", "a.example", "A.EXAMPLE"]), 5)
+            for i in range(150)]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (rows[:40], rows[40:41], rows[41:]):
+        land(spark, landing, "site_visits", part)
+        got = clicks.running_distinct_stream(spark, landing, state=state, bucket_rows=16)
+    want, seen = {}, {}
+    for r in rows:
+        seen.setdefault(r[6], set()).add(r[2])
+        want[r[0]] = (r[6], len(seen[r[6]]))
+    assert {r.seq: (r.website, r.users) for r in got.collect()} == want
+    assert got.count() == len(rows)
