@@ -4,7 +4,6 @@ them, with shortest-path distances and friends of friends from a source customer
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators import graph as G
 from eventide.sources.tables import read_table

@@ -5,7 +5,6 @@ import datetime as dt
 import random
 import tempfile
 
-from pyspark.sql import functions as F
 
 from eventide.plans import cards, counts, fraud
 from eventide.sources.tables import SCHEMAS
