@@ -39,6 +39,7 @@ JOBS = [
     (lines.taxi_fares_convert, lines.TAXI_FARES_CONVERT_SQL),
     (lines.taxi_trip_events, lines.TAXI_TRIP_EVENTS_SQL),
     (lines.taxi_rides_ingest, lines.TAXI_RIDES_INGEST_SQL),
+    (lines.taxi_ride_fares, lines.TAXI_RIDE_FARES_SQL),
     (cabs.cab_popular_destination, cabs.CAB_POPULAR_DESTINATION_SQL),
     (cabs.cab_avg_by_pickup, cabs.CAB_AVG_BY_PICKUP_SQL),
     (cabs.cab_avg_by_driver, cabs.CAB_AVG_BY_DRIVER_SQL),
@@ -83,3 +84,15 @@ def test_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_approx_users_within_five_percent(spark, sf001, odd):
+    from tests.oracle import duckdb_frame
+    for folder in (sf001, odd):
+        exact = duckdb_frame(folder, clicks.EXACT_USERS_PER_SITE_SQL)
+        want = dict(zip(exact["website"], exact["users_estimate"]))
+        got = {r.website: r.users_estimate
+               for r in clicks.clicks_distinct_users_approx(spark, folder).collect()}
+        assert set(got) == set(want)
+        for site, n in want.items():
+            assert abs(got[site] - n) <= 0.05 * n, (site, got[site], n)
