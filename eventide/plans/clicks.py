@@ -53,6 +53,29 @@ def window_extremes(counts: DataFrame) -> DataFrame:
                  F.col("_min.n").alias("n")))))
 
 
+def window_extremes_stream(visits: DataFrame, size: str = "10 seconds", country: str = "US",
+                           delay: str = "1 minute") -> DataFrame:
+    """Streaming form of the top/bottom site report: a second windowed aggregate chained on the
+    per-site counts in append mode.
+
+    The per-site windows are re-windowed on their own event time (``window_time``), which
+    carries the watermark to the second aggregate; a window's two rows are written once the
+    watermark passes its end.
+    """
+    counts = (visits.filter(F.col("country") == country).withWatermark("arrival_ts", delay)
+              .groupBy(F.window("arrival_ts", size).alias("_w"), "website")
+              .agg(F.count(F.lit(1)).alias("n")))
+    agg = counts.groupBy(F.window(F.window_time("_w"), size).alias("_w2")).agg(
+        F.min(F.struct((-F.col("n")).alias("k"), "website", "n")).alias("_max"),
+        F.min(F.struct(F.col("n").alias("k"), "website", "n")).alias("_min"))
+    return agg.select(F.col("_w2.start").alias("window_start"), F.col("_w2.end").alias("window_end"),
+                      F.inline(F.array(
+                          F.struct(F.lit("max").alias("kind"), F.col("_max.website").alias("website"),
+                                   F.col("_max.n").alias("n")),
+                          F.struct(F.lit("min").alias("kind"), F.col("_min.website").alias("website"),
+                                   F.col("_min.n").alias("n")))))
+
+
 def clicks_top_bottom_site(spark: SparkSession, folder: str, size: str = "10 seconds",
                            country: str = "US") -> DataFrame:
     """For each window, the most and the least visited site among visits from ``country``."""

@@ -201,3 +201,26 @@ def test_running_distinct_stream_resumes_exactly(spark):
         want[r[0]] = (r[6], len(seen[r[6]]))
     assert {r.seq: (r.website, r.users) for r in got.collect()} == want
     assert got.count() == len(rows)
+
+
+def test_chained_window_extremes_stream_matches_table_form(spark):
+    from eventide.plans import clicks
+    from eventide.sources.tables import read_stream
+    from eventide.streaming.runner import append_to_table
+    rnd = random.Random(4)
+    # Visits invented for the test, over a few 10 s windows.
+    rows = [(800 + i, T0 + dt.timedelta(seconds=i * 0.7), f"u{i % 7}", "n", "ip",
+             rnd.choice(["US", "US", "us", None]), rnd.choice(["a.ex", "b.ex", "c.ex"]), 1)
+            for i in range(60)]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(spark, landing, "site_visits", rows)
+    # A visit far in the future, made up for the test, closes every window above.
+    far = [(999, T0 + dt.timedelta(days=2), "u", "n", "ip", "US", "z.ex", 1)]
+    land(spark, landing, "site_visits", far)
+    stream = read_stream(spark, landing, "site_visits", max_files_per_trigger=1)
+    append_to_table(clicks.window_extremes_stream(stream), f"{state}/out", f"{state}/cp")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{state}/out").collect())
+    table = spark.createDataFrame(rows, SCHEMAS["site_visits"])
+    want = sorted(tuple(r) for r in clicks.window_extremes(clicks.site_counts(table)).collect())
+    assert got == want and len(got) > 0
