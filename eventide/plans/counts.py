@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.batches import batch_groups
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.processors import (BATCH_OUTPUT_SCHEMA, OPEN_BATCH_STATE,
-                                           CountBatchProcessor)
+from eventide.streaming.processors import BATCH_OUTPUT_SCHEMA, OPEN_BATCH_SCHEMA, count_batches
 from eventide.streaming.runner import append_to_table, use_rocksdb
 
 TXNS = "card_txns"
@@ -45,10 +45,9 @@ def count_batch_digest(spark: SparkSession, folder: str, size: int = 10) -> Data
 
 def count_batch_stream(txns: DataFrame, size: int = 10) -> DataFrame:
     """Streaming count batches: one row per full batch, emitted when its last row arrives."""
-    return txns.select("customer_id", "seq", "amount").groupBy("customer_id") \
-        .transformWithStateInPandas(statefulProcessor=CountBatchProcessor(size),
-                                    outputStructType=BATCH_OUTPUT_SCHEMA,
-                                    outputMode="Append", timeMode="None")
+    return (txns.select("customer_id", "seq", "amount").groupBy("customer_id")
+            .applyInPandasWithState(count_batches(size), BATCH_OUTPUT_SCHEMA, OPEN_BATCH_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))
 
 
 def run_count_batches(spark: SparkSession, folder: str, out: str, checkpoint: str,
@@ -92,11 +91,10 @@ def resumable_aggregation(spark: SparkSession, folder: str, checkpoint: str | No
 
 def stored_open_batches(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Read the per-customer open batch kept in a count-batch job's checkpoint."""
-    state = (spark.read.format("statestore").option("stateVarName", OPEN_BATCH_STATE)
-             .load(checkpoint))
+    state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key.customer_id").alias("customer_id"),
-                        F.col("value.pending_rows").alias("pending_rows"),
-                        F.col("value.pending_sum").alias("pending_sum")).filter(
+                        F.col("value.groupState.pending_rows").alias("pending_rows"),
+                        F.col("value.groupState.pending_sum").alias("pending_sum")).filter(
         F.col("pending_rows") > 0)
 
 

@@ -132,13 +132,14 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
                  watermark: str = "365 days") -> DataFrame:
     """All four rules as one streaming job writing one typed alert feed.
 
-    Three streaming queries run side by side over the transaction feed under one checkpoint
-    folder:
-    list rules (``foreachBatch``, lookups re-read per batch), velocity counts and per-window
-    city lists (update-mode aggregates logged per micro-batch). Every sink rewrites a batch's
-    folder when that batch is replayed, so a restart from the checkpoint neither loses nor
-    repeats alerts. ``watermark`` bounds window state; it is wide so late rows still count.
-    Pass the same ``checkpoint`` folder again to resume a stopped job.
+    Two streaming queries run side by side over the transaction feed under one checkpoint
+    folder: the list rules (``foreachBatch``, lookups re-read per micro-batch) and one
+    update-mode aggregate per (customer, 10 s window) holding the window's rows, from which both
+    window rules are evaluated (velocity from its size and first row, city changes from its
+    rows in seq order). Every sink rewrites a batch's folder when that batch is replayed, so a
+    restart from the checkpoint neither loses nor repeats alerts. ``watermark`` bounds window
+    state; it is wide so late rows still count. Pass the same ``checkpoint`` folder again to
+    resume a stopped job.
     """
     base = checkpoint or job_folder(spark, "fraud_alerts")
     txns = read_stream(spark, folder, TXNS)
@@ -159,9 +160,7 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
         F.collect_list(F.struct("seq", "txn_id", "event_ts", "city")).alias("rows")])
     await_all([
         foreach_batch(txns, list_rules, f"{base}/checkpoint/lists", wait=False),
-        updates_to_table(velocity_counts(timed, size), f"{base}/velocity",
-                         f"{base}/checkpoint/velocity", wait=False),
-        updates_to_table(per_window, f"{base}/cities", f"{base}/checkpoint/cities", wait=False),
+        updates_to_table(per_window, f"{base}/windows", f"{base}/checkpoint/windows", wait=False),
     ])
     return collect_alerts(spark, base, size, threshold)
 
@@ -170,12 +169,13 @@ def collect_alerts(spark: SparkSession, base: str, size: str = "10 seconds",
                    threshold: int = 10) -> DataFrame:
     """The alert feed of a ``fraud_alerts`` run: list alerts plus the current window alerts."""
     lists = spark.read.parquet(f"{base}/lists").select(*ALERT_COLUMNS)
-    vel = latest_by_key(spark, f"{base}/velocity", ["window_start", "window_end", "customer_id"])
-    vel = vel.filter(F.col("n") > threshold).select(
-        F.lit("velocity").alias("rule"), "customer_id", F.col("first_seq").alias("seq"),
-        F.col("first_txn_id").alias("txn_id"), F.col("first_event_ts").alias("event_ts"),
-        F.col("n").cast("bigint").alias("measure"))
-    windows = latest_by_key(spark, f"{base}/cities", ["window_start", "window_end", "customer_id"])
+    windows = latest_by_key(spark, f"{base}/windows",
+                            ["window_start", "window_end", "customer_id"])
+    first = F.array_min("rows")
+    vel = windows.filter(F.size("rows") > threshold).select(
+        F.lit("velocity").alias("rule"), "customer_id", first["seq"].alias("seq"),
+        first["txn_id"].alias("txn_id"), first["event_ts"].alias("event_ts"),
+        F.size("rows").cast("bigint").alias("measure"))
     rows = windows.select("customer_id", F.inline("rows"))
     city = city_changes(rows, size).select(
         F.lit("city_change").alias("rule"), "customer_id", "seq", "txn_id", "event_ts",

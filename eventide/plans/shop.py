@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators import rolling as R
 from eventide.operators.windows import session_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.processors import RunningTotalsProcessor, running_output_schema
+from eventide.streaming.processors import (RUNNING_STATE_SCHEMA, running_output_schema,
+                                           running_totals)
 from eventide.streaming.runner import append_to_table, latest_by_key, updates_to_table, use_rocksdb
 
 SALES = "shop_profits"
@@ -96,13 +98,12 @@ def running_stream(stream: DataFrame, key: str = "month", value: str = "profit",
                    every: int = 1) -> DataFrame:
     """Per-row running totals of a stream, per key in seq order (every ``every``-th row).
 
-    Columns: key, seq, rows, total, non_null, low, high (see ``RunningTotalsProcessor``).
+    Columns: key, seq, rows, total, non_null, low, high (see ``processors.running_totals``).
     Micro-batches must arrive in seq order, as the feed lands.
     """
     return (stream.select(F.col(key).alias("key"), "seq", value).groupBy("key")
-            .transformWithStateInPandas(statefulProcessor=RunningTotalsProcessor(value, "seq", every),
-                                        outputStructType=running_output_schema(),
-                                        outputMode="Append", timeMode="None"))
+            .applyInPandasWithState(running_totals(value, "seq", every), running_output_schema(),
+                                    RUNNING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
 
 
 def count_trigger_stream(spark: SparkSession, folder: str, every: int = 5,

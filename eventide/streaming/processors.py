@@ -1,30 +1,29 @@
-"""Stateful processors for ``transformWithStateInPandas``.
+"""Keyed state functions for ``applyInPandasWithState``.
 
-``RunningTotalsProcessor`` emits, for every row of a key in ``seq`` order, the key's row count,
-sum, count of non-null values, minimum and maximum so far; state is five numbers per key.
+Each function receives one key's rows of a micro-batch (as pandas frames) with the key's
+state, and returns the rows to emit. Rows are sorted by ``seq`` inside the micro-batch; across
+micro-batches the input must arrive in ``seq`` order (feeds land that way). The state travels
+with the group, so there is no per-call round trip, and the work per key is vectorized.
 
-``CountBatchProcessor`` cuts each key's rows, in ``seq`` order, into consecutive batches of
-``size`` rows and emits one row per full batch with its total; the open tail (at most
-``size - 1`` rows) is all the state a key keeps, so state stays bounded per key. Rows of one
-micro-batch are sorted by ``seq`` before they are cut; across micro-batches the input must
-arrive in ``seq`` order (feeds land that way).
+* ``count_batches``: cut each key's rows into consecutive batches of ``size`` rows and emit one
+  row per full batch; the state is the open tail (at most ``size - 1`` rows' count and sum).
+* ``running_totals``: for every row (or every ``every``-th row) emit the key's row count, sum,
+  non-null count, minimum and maximum so far; the state is those five numbers.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-# Ship the processors by value, so executors run them without this package installed.
+# Ship these functions by value, so executors run them without this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OPEN_BATCH_STATE = "open_batch"
-
 OPEN_BATCH_SCHEMA = StructType([
     StructField("pending_rows", LongType()), StructField("pending_sum", LongType()),
     StructField("first_seq", LongType()), StructField("batches_done", LongType())])
@@ -34,53 +33,6 @@ BATCH_OUTPUT_SCHEMA = StructType([
     StructField("total", LongType()), StructField("first_seq", LongType()),
     StructField("last_seq", LongType())])
 
-
-class CountBatchProcessor(StatefulProcessor):
-    """Emit (key, batch_no, total, first_seq, last_seq) for every ``size`` rows of a key."""
-
-    def __init__(self, size: int = 10, order: str = "seq", value: str = "amount"):
-        self.size, self.order, self.value = size, order, value
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.open = handle.getValueState(OPEN_BATCH_STATE, OPEN_BATCH_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues):
-        frame = pd.concat(list(rows), ignore_index=True).sort_values(self.order)
-        seqs = frame[self.order].to_numpy(dtype=np.int64)
-        values = frame[self.value].fillna(0).to_numpy(dtype=np.int64)
-        pending, pending_sum, first_seq, done = (0, 0, None, 0)
-        if self.open.exists():
-            pending, pending_sum, first_seq, done = self.open.get()
-        out = {c: [] for c in BATCH_OUTPUT_SCHEMA.fieldNames()}
-        start = 0
-        while start < len(seqs):
-            take = min(self.size - pending, len(seqs) - start)
-            chunk = slice(start, start + take)
-            if pending == 0:
-                first_seq = int(seqs[start])
-            pending += take
-            pending_sum += int(values[chunk].sum())
-            start += take
-            if pending == self.size:
-                done += 1
-                out["customer_id"].append(key[0])
-                out["batch_no"].append(done)
-                out["total"].append(pending_sum)
-                out["first_seq"].append(first_seq)
-                out["last_seq"].append(int(seqs[start - 1]))
-                pending, pending_sum, first_seq = 0, 0, None
-        self.open.update((pending, pending_sum, first_seq, done))
-        if not out["batch_no"]:
-            return
-        yield pd.DataFrame(out, columns=BATCH_OUTPUT_SCHEMA.fieldNames()).astype(
-            {"batch_no": "int64", "total": "int64", "first_seq": "int64", "last_seq": "int64"})
-
-    def close(self) -> None:
-        pass
-
-
-RUNNING_STATE = "running_totals"
-
 RUNNING_STATE_SCHEMA = StructType([
     StructField("rows", LongType()), StructField("total", LongType()),
     StructField("non_null", LongType()), StructField("low", LongType()),
@@ -95,24 +47,63 @@ def running_output_schema(key_type=StringType()) -> StructType:
         StructField("high", LongType())])
 
 
-class RunningTotalsProcessor(StatefulProcessor):
-    """Per-row running totals of ``value`` for each key, optionally only every ``every``-th row.
+def _sorted(frames: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+    return pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
 
-    ``total``, ``low`` and ``high`` are NULL until the key's first non-null value.
-    """
 
-    def __init__(self, value: str, order: str = "seq", every: int = 1):
-        self.value, self.order, self.every = value, order, every
+def count_batches(size: int = 10, order: str = "seq", value: str = "amount") -> Callable:
+    """State function emitting (key, batch_no, total, first_seq, last_seq) per full batch."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(RUNNING_STATE, RUNNING_STATE_SCHEMA)
+    def fn(key, frames, state):
+        frame = _sorted(frames, order)
+        seqs = frame[order].to_numpy(dtype=np.int64)
+        values = frame[value].fillna(0).to_numpy(dtype=np.int64)
+        pending, pending_sum, first_seq, done = state.get if state.exists else (0, 0, None, 0)
+        # Position of every row in the key's whole sequence, counted from the open tail.
+        pos = pending + np.arange(1, len(seqs) + 1)
+        ends = np.nonzero(pos % size == 0)[0]
+        out = {c: [] for c in BATCH_OUTPUT_SCHEMA.fieldNames()}
+        csum = np.cumsum(values)
+        prev_end = -1
+        for end in ends:
+            chunk_sum = int(csum[end] - (csum[prev_end] if prev_end >= 0 else 0))
+            if prev_end < 0 and pending:
+                total, first = pending_sum + chunk_sum, first_seq
+            else:
+                total, first = chunk_sum, int(seqs[prev_end + 1])
+            done += 1
+            out["customer_id"].append(key[0])
+            out["batch_no"].append(done)
+            out["total"].append(total)
+            out["first_seq"].append(first)
+            out["last_seq"].append(int(seqs[end]))
+            prev_end = end
+        tail = slice(prev_end + 1, len(seqs))
+        if prev_end < 0:
+            pending_sum += int(values.sum())
+            first_seq = first_seq if pending else (int(seqs[0]) if len(seqs) else None)
+            pending += len(seqs)
+        else:
+            pending = len(seqs) - prev_end - 1
+            pending_sum = int(values[tail].sum())
+            first_seq = int(seqs[prev_end + 1]) if pending else None
+        state.update((pending, pending_sum, first_seq, done))
+        if out["batch_no"]:
+            yield pd.DataFrame(out, columns=BATCH_OUTPUT_SCHEMA.fieldNames())
+
+    return fn
+
+
+def running_totals(value: str, order: str = "seq", every: int = 1) -> Callable:
+    """State function emitting per-row running totals of ``value`` (every ``every``-th row).
+
+    ``total``, ``low`` and ``high`` are NULL until the key's first non-null value.
+    """
 
-    def handleInputRows(self, key, rows, timerValues):
-        frame = pd.concat(list(rows), ignore_index=True).sort_values(self.order)
-        rows0, total0, nn0, low0, high0 = 0, 0, 0, None, None
-        if self.state.exists():
-            rows0, total0, nn0, low0, high0 = self.state.get()
-        values = frame[self.value].astype("float64")
+    def fn(key, frames, state):
+        frame = _sorted(frames, order)
+        rows0, total0, nn0, low0, high0 = state.get if state.exists else (0, 0, 0, None, None)
+        values = frame[value].astype("float64")
         present = values.notna().to_numpy()
         count = rows0 + np.arange(1, len(frame) + 1, dtype=np.int64)
         non_null = nn0 + np.cumsum(present, dtype=np.int64)
@@ -123,16 +114,16 @@ class RunningTotalsProcessor(StatefulProcessor):
             low = np.fmin(low, low0)
             high = np.fmax(high, high0)
         last = len(frame) - 1
-        self.state.update((int(count[last]), int(total[last]), int(non_null[last]),
-                           None if np.isnan(low[last]) else int(low[last]),
-                           None if np.isnan(high[last]) else int(high[last])))
-        keep = (count % self.every) == 0
+        state.update((int(count[last]), int(total[last]), int(non_null[last]),
+                      None if np.isnan(low[last]) else int(low[last]),
+                      None if np.isnan(high[last]) else int(high[last])))
+        keep = (count % every) == 0
         if not keep.any():
             return
         has = non_null[keep] > 0
         out = pd.DataFrame({
             "key": [key[0]] * int(keep.sum()),
-            "seq": frame[self.order].to_numpy(dtype=np.int64)[keep],
+            "seq": frame[order].to_numpy(dtype=np.int64)[keep],
             "rows": count[keep],
             "total": pd.array(np.where(has, total[keep], 0), dtype="Int64"),
             "non_null": non_null[keep],
@@ -141,5 +132,4 @@ class RunningTotalsProcessor(StatefulProcessor):
         out.loc[~has, "total"] = pd.NA
         yield out
 
-    def close(self) -> None:
-        pass
+    return fn
