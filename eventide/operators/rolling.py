@@ -80,7 +80,8 @@ def order_buckets(df: DataFrame, order: str,
         return F.lit(0).cast("long"), False
     buckets = math.ceil(n / bucket_rows)
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"), True
+    # Integer division keeps bucket edges exact for large order values.
+    return F.expr(f"(`{order}` - {int(lo)}) div {int(width)}").cast("long"), True
 
 
 def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
