@@ -15,8 +15,8 @@ from eventide.operators.joins import bounded_broadcast
 from eventide.operators.windows import time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import (append_to_table, foreach_batch, latest_by_key,
-                                       updates_to_table)
+from eventide.streaming.runner import (append_to_table, final_watermark, foreach_batch,
+                                       latest_by_key, updates_to_table)
 
 VISITS = "site_visits"
 
@@ -76,10 +76,28 @@ def window_extremes_stream(visits: DataFrame, size: str = "10 seconds", country:
                                    F.col("_min.n").alias("n")))))
 
 
+def top_bottom_sites(visits: DataFrame, size: str = "10 seconds", country: str = "US") -> DataFrame:
+    """Table form: per-site counts, then their extremes per window."""
+    return window_extremes(site_counts(visits, size, country))
+
+
 def clicks_top_bottom_site(spark: SparkSession, folder: str, size: str = "10 seconds",
-                           country: str = "US") -> DataFrame:
-    """For each window, the most and the least visited site among visits from ``country``."""
-    return window_extremes(site_counts(read_table(spark, folder, VISITS), size, country))
+                           country: str = "US", delay: str = "1 minute") -> DataFrame:
+    """For each window, the most and the least visited site among visits from ``country``.
+
+    Visits are read as a stream and the second windowed aggregate is chained on the first in
+    append mode, so a window's rows are written once it closes; windows still open when the
+    available input is drained are closed from a scan of only their rows.
+    """
+    from eventide.plans.fraud import open_windows
+    base = job_folder(spark, "clicks_top_bottom_site")
+    stream = read_stream(spark, folder, VISITS)
+    query = append_to_table(window_extremes_stream(stream, size, country, delay),
+                            f"{base}/closed", f"{base}/checkpoint")
+    closed = spark.read.parquet(f"{base}/closed")
+    rest = open_windows(top_bottom_sites, read_table(spark, folder, VISITS), "arrival_ts", size,
+                        final_watermark(query), country=country)
+    return closed.unionByName(rest)
 
 
 def distinct_users(visits: DataFrame, size: str = "10 seconds") -> DataFrame:

@@ -22,7 +22,8 @@ from eventide.operators.joins import bounded_broadcast, semi_lookup
 from eventide.operators.windows import time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import await_all, foreach_batch, latest_by_key, updates_to_table
+from eventide.streaming.runner import (append_to_table, await_all, final_watermark, foreach_batch,
+                                       latest_by_key, updates_to_table)
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
 
@@ -104,9 +105,32 @@ def _list_rule_stream(spark, folder, job, lookup_name, rule) -> DataFrame:
 
 
 def fraud_velocity(spark: SparkSession, folder: str, size: str = "10 seconds",
-                   threshold: int = 10) -> DataFrame:
-    """Customers with more than 10 transactions in one 10 s event-time window."""
-    return velocity_alerts(read_table(spark, folder, TXNS), size, threshold)
+                   threshold: int = 10, delay: str = "10 seconds") -> DataFrame:
+    """Customers with more than 10 transactions in one 10 s event-time window, as a stream.
+
+    Transactions are read as a stream and each alert is written once the watermark (largest
+    event time seen minus ``delay``) passes the end of its window. When the available input is
+    drained, the windows still open are closed too: they are the windows ending after the final
+    watermark, aggregated from a scan of only their rows (the event-time filter is pushed into
+    the scan).
+    """
+    base = job_folder(spark, "fraud_velocity")
+    stream = read_stream(spark, folder, TXNS)
+    query = append_to_table(velocity_alert_stream(stream, size, threshold, delay),
+                            f"{base}/closed", f"{base}/checkpoint")
+    closed = spark.read.parquet(f"{base}/closed")
+    return closed.unionByName(
+        open_windows(velocity_alerts, read_table(spark, folder, TXNS), "event_ts", size,
+                     final_watermark(query), threshold=threshold))
+
+
+def open_windows(rule, rows: DataFrame, ts: str, size: str, watermark, **params) -> DataFrame:
+    """``rule`` over the windows that end after ``watermark``: the windows a drained stream has
+    not closed yet. Only rows later than ``watermark - size`` can fall in them."""
+    if watermark is None:
+        return rule(rows, size, **params)
+    recent = rows.filter(F.col(ts) > F.lit(watermark) - F.expr(f"INTERVAL {size}"))
+    return rule(recent, size, **params).filter(F.col("window_end") > F.lit(watermark))
 
 
 def fraud_city_change(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:

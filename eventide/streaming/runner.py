@@ -99,6 +99,17 @@ def await_all(queries: list[StreamingQuery], timeout_s: int = DEFAULT_TIMEOUT_S)
                 q.stop()
 
 
+def final_watermark(query: StreamingQuery):
+    """The event-time watermark a finished query ended with (a UTC datetime), or None."""
+    import datetime as dt
+    for progress in reversed(query.recentProgress):
+        mark = (progress.eventTime or {}).get("watermark")
+        if mark:
+            return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(
+                tzinfo=dt.timezone.utc)
+    return None
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: list[str],
                   schema_of: DataFrame | None = None) -> DataFrame:
     """Current row per key from a change log written by ``updates_to_table``.

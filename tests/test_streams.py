@@ -224,3 +224,18 @@ def test_chained_window_extremes_stream_matches_table_form(spark):
     table = spark.createDataFrame(rows, SCHEMAS["site_visits"])
     want = sorted(tuple(r) for r in clicks.window_extremes(clicks.site_counts(table)).collect())
     assert got == want and len(got) > 0
+
+
+def test_velocity_stream_with_end_of_input_close_equals_table(spark):
+    # Bursts of a made-up customer in several windows, landed as three files.
+    rows = []
+    for w, burst in enumerate([12, 10, 11, 3, 15]):
+        rows += [(2000 + w * 100 + i, T0, f"B{w}-{i}", T0 + dt.timedelta(seconds=w * 30 + i * 0.5),
+                  "x", "burst", None, "k", 1) for i in range(burst)]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (rows[:20], rows[20:40], rows[40:]):
+        land(spark, landing, "card_txns", part)
+    got = sorted(tuple(r) for r in fraud.fraud_velocity(spark, landing).collect())
+    table = spark.createDataFrame(rows, SCHEMAS["card_txns"])
+    want = sorted(tuple(r) for r in fraud.velocity_alerts(table).collect())
+    assert got == want and [r[3] for r in got] == [12, 11, 15]
