@@ -17,7 +17,8 @@ from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.processors import (RUNNING_STATE_SCHEMA, running_output_schema,
                                            running_totals)
-from eventide.streaming.runner import append_to_table, latest_by_key, updates_to_table, use_rocksdb
+from eventide.streaming.runner import (append_to_table, final_watermark, latest_by_key,
+                                       updates_to_table, use_rocksdb)
 
 SALES = "shop_profits"
 
@@ -333,9 +334,36 @@ def profit_sessions(df: DataFrame, gap_seconds: float = 1.0, key: str = "month")
                       .cast("double").alias("profit_avg"))
 
 
-def session_processing(spark: SparkSession, folder: str, gap_seconds: float = 1.0) -> DataFrame:
-    """Per month, total and average profit over arrival-time sessions."""
-    return profit_sessions(_sales(spark, folder), gap_seconds)
+def profit_session_stream(stream: DataFrame, gap_seconds: float = 1.0, key: str = "month",
+                          delay: str = "1 minute") -> DataFrame:
+    """Streaming arrival-time sessions per key in append mode: a session is written once the
+    watermark passes its end (last arrival plus the gap)."""
+    gap = f"{int(round(gap_seconds * 1000))} milliseconds"
+    out = (stream.withWatermark("arrival_ts", delay)
+           .groupBy(key, F.session_window("arrival_ts", gap).alias("_s"))
+           .agg(F.sum(F.col("profit").cast("long")).alias("profit_sum"),
+                F.count(F.lit(1)).alias("n"), F.avg("profit").alias("profit_avg")))
+    return out.select(key, F.col("_s.start").alias("window_start"),
+                      F.col("_s.end").alias("window_end"), "profit_sum", "n", "profit_avg")
+
+
+def session_processing(spark: SparkSession, folder: str, gap_seconds: float = 1.0,
+                       delay: str = "1 minute") -> DataFrame:
+    """Per month, total and average profit over arrival-time sessions, as a stream.
+
+    Closed sessions are written by the stream. When the available input is drained, the
+    sessions still open (ending after the final watermark) are closed from the table form.
+    """
+    base = job_folder(spark, "session_processing")
+    query = append_to_table(profit_session_stream(read_stream(spark, folder, SALES), gap_seconds,
+                                                  delay=delay),
+                            f"{base}/closed", f"{base}/checkpoint")
+    closed = spark.read.parquet(f"{base}/closed")
+    mark = final_watermark(query)
+    still_open = profit_sessions(_sales(spark, folder), gap_seconds)
+    if mark is not None:
+        still_open = still_open.filter(F.col("window_end") > F.lit(mark))
+    return closed.unionByName(still_open)
 
 
 def _window_sql(size_s: int, slide_s: int) -> str:

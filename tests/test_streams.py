@@ -239,3 +239,19 @@ def test_velocity_stream_with_end_of_input_close_equals_table(spark):
     table = spark.createDataFrame(rows, SCHEMAS["card_txns"])
     want = sorted(tuple(r) for r in fraud.velocity_alerts(table).collect())
     assert got == want and [r[3] for r in got] == [12, 11, 15]
+
+
+def test_session_stream_with_end_of_input_close_equals_table(spark):
+    from eventide.plans import shop
+    # Sales invented for the test: arrivals exactly one gap apart, sub-second runs and long idles.
+    offsets = [0, 1, 2, 2.5, 10, 10.2, 100, 101.0, 101.5, 400, 400.999, 402]
+    rows = [(3000 + i, T0 + dt.timedelta(seconds=s), "01-01-2026", m, "Category1", "Pen",
+             None if i == 3 else i) for i, s in enumerate(offsets) for m in ("June", "june")]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (rows[:8], rows[8:16], rows[16:]):
+        land(spark, landing, "shop_profits", part)
+    got = sorted(tuple(r) for r in shop.session_processing(spark, landing, delay="5 seconds").collect())
+    table = spark.createDataFrame(rows, SCHEMAS["shop_profits"])
+    want = sorted(tuple(r) for r in shop.profit_sessions(table).collect())
+    assert got == want
+    assert [r for r in got if r[0] == "June"][0][3] == 3
