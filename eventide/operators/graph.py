@@ -38,21 +38,23 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("weight")).checkpoint()
-    dist = spark.createDataFrame([(source, 0.0)], "vertex string, distance double")
-    frontier = dist
+    dist = spark.createDataFrame([(source, 0.0, True)],
+                                 "vertex string, distance double, improved boolean")
     for _ in range(max_rounds):
+        frontier = dist.filter("improved")
+        if frontier.isEmpty():
+            break
         cand = (frontier.join(e, frontier["vertex"] == e["src"])
                 .groupBy(e["dst"].alias("vertex"))
                 .agg(F.min(F.col("distance") + F.col("weight")).alias("cand")))
-        improved = (cand.join(dist, "vertex", "left")
-                    .filter(F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-                    .select("vertex", F.col("cand").alias("distance"))).checkpoint()
-        if improved.isEmpty():
-            break
-        dist = (dist.join(improved.withColumnRenamed("distance", "_new"), "vertex", "full")
-                .select("vertex", F.coalesce("_new", "distance").alias("distance"))).checkpoint()
-        frontier = improved
-    return vertices(e).join(dist, "vertex", "left").select("vertex", "distance")
+        better = F.col("cand").isNotNull() & (
+            F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
+        # One checkpoint per round: the new distances with a flag for the next frontier.
+        dist = (dist.select("vertex", "distance").join(cand, "vertex", "full")
+                .select("vertex", F.when(better, F.col("cand")).otherwise(F.col("distance"))
+                        .alias("distance"), better.alias("improved"))).checkpoint()
+    return vertices(e).join(dist.select("vertex", "distance"), "vertex", "left").select(
+        "vertex", "distance")
 
 
 def at_distance(distances: DataFrame, d: float) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventide.functions.labels import contains_any, hour_of_day, source_label
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream
-from eventide.streaming.runner import append_to_table, latest_by_key, updates_to_table
+from eventide.streaming.runner import append_to_table, await_all, latest_by_key, updates_to_table
 
 POSTS = "post_lines"
 
@@ -56,9 +56,11 @@ def json_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest post lines as a stream into a typed table and a quarantine of invalid lines."""
     base = job_folder(spark, "json_feed")
     stream = read_stream(spark, folder, POSTS)
-    append_to_table(typed_posts(stream), f"{base}/posts", f"{base}/checkpoint/posts")
-    append_to_table(stream.filter(~is_json_object(F.col("value"))).select("seq", "value"),
-                    f"{base}/quarantine", f"{base}/checkpoint/quarantine")
+    await_all([
+        append_to_table(typed_posts(stream), f"{base}/posts", f"{base}/checkpoint/posts",
+                        wait=False),
+        append_to_table(stream.filter(~is_json_object(F.col("value"))).select("seq", "value"),
+                        f"{base}/quarantine", f"{base}/checkpoint/quarantine", wait=False)])
     return spark.read.parquet(f"{base}/posts")
 
 
