@@ -63,6 +63,7 @@ def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str,
     if small is right or how in ("inner", "left"):
         return _project_join(left, small, on, how, fill)
     base = _project_join(left, small, on, "left" if how == "full" else "inner", fill)
+    # Both broadcasts hold at most the keys of ``right``, which passed the size check above.
     right_keys = right.select(on).filter(F.col(on).isNotNull()).distinct()
     seen = left.select(on).join(F.broadcast(right_keys), on, "left_semi").distinct()
     lonely = right.join(F.broadcast(seen), on, "left_anti")

@@ -211,7 +211,8 @@ def running_distinct_stream(spark: SparkSession, folder: str, state: str | None
         before = _read_or_none(spark, f"{totals}/batch_id={batch_id - 1}")
         if before is None:
             before = spark.createDataFrame([], "website string, users long")
-        result = counted.join(F.broadcast(before.withColumnRenamed("users", "_base")),
+        # One row per site: broadcast after the size check, a shuffle join beyond it.
+        result = counted.join(bounded_broadcast(before.withColumnRenamed("users", "_base")),
                               "website", "left")
         result.select("seq", "website", (F.coalesce("_base", F.lit(0)) + F.col("_u"))
                       .cast("long").alias("users")).write.mode("overwrite").parquet(
