@@ -17,13 +17,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.joins import bounded_broadcast, semi_lookup
 from eventide.operators.windows import time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
+from eventide.streaming.processors import (CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
+                                           city_walk)
 from eventide.streaming.runner import (append_to_table, await_all, final_watermark, foreach_batch,
-                                       latest_by_key, updates_to_table)
+                                       latest_by_key, updates_to_table, use_rocksdb)
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
 
@@ -156,17 +159,19 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
                  watermark: str = "365 days") -> DataFrame:
     """All four rules as one streaming job writing one typed alert feed.
 
-    Two streaming queries run side by side over the transaction feed under one checkpoint
-    folder: the list rules (``foreachBatch``, lookups re-read per micro-batch) and one
-    update-mode aggregate per (customer, 10 s window) holding the window's rows, from which both
-    window rules are evaluated (velocity from its size and first row, city changes from its
-    rows in seq order). Every sink rewrites a batch's folder when that batch is replayed, so a
-    restart from the checkpoint neither loses nor repeats alerts. ``watermark`` bounds window
-    state; it is wide so late rows still count. Pass the same ``checkpoint`` folder again to
-    resume a stopped job.
+    Three streaming queries run side by side over the transaction feed under one checkpoint
+    folder: the list rules (``foreachBatch``, lookups re-read per micro-batch), the velocity
+    counts (an update-mode aggregate per customer and window holding a count and the first row),
+    and the city walk (``applyInPandasWithState`` per customer, holding for each open window
+    only its last city and change count, dropped when the window closes). No state gathers a
+    window's rows. Every sink commits a
+    micro-batch once or rewrites its own folder on replay, so a restart from the checkpoint
+    neither loses nor repeats alerts. ``watermark`` bounds window state; it is wide so late rows
+    still count. Pass the same ``checkpoint`` folder again to resume a stopped job.
     """
     base = checkpoint or job_folder(spark, "fraud_alerts")
     txns = read_stream(spark, folder, TXNS)
+    use_rocksdb(spark)
 
     def list_rules(batch: DataFrame, batch_id: int) -> None:
         watch = read_table(spark, folder, WATCH)
@@ -180,28 +185,44 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
         a.unionByName(b).write.mode("overwrite").parquet(f"{base}/lists/batch_id={batch_id}")
 
     timed = txns.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", watermark)
-    per_window = time_windows(timed, "event_ts", size, keys=["customer_id"], aggs=[
-        F.collect_list(F.struct("seq", "txn_id", "event_ts", "city")).alias("rows")])
     await_all([
         foreach_batch(txns, list_rules, f"{base}/checkpoint/lists", wait=False),
-        updates_to_table(per_window, f"{base}/windows", f"{base}/checkpoint/windows", wait=False),
+        updates_to_table(velocity_counts(timed, size), f"{base}/velocity",
+                         f"{base}/checkpoint/velocity", wait=False),
+        append_to_table(city_change_stream(timed, size), f"{base}/cities",
+                        f"{base}/checkpoint/cities", wait=False),
     ])
-    return collect_alerts(spark, base, size, threshold)
+    return collect_alerts(spark, base, threshold)
 
 
-def collect_alerts(spark: SparkSession, base: str, size: str = "10 seconds",
-                   threshold: int = 10) -> DataFrame:
-    """The alert feed of a ``fraud_alerts`` run: list alerts plus the current window alerts."""
+def city_change_stream(timed: DataFrame, size: str = "10 seconds",
+                       min_changes: int = 2) -> DataFrame:
+    """Streaming city-change alerts; ``timed`` must carry a watermark on ``event_ts``."""
+    size_ms = _interval_ms(size)
+    rows = (timed.withColumn("window_start", F.window("event_ts", size).start)
+            .withColumn("_c", F.lower(F.coalesce(F.col("city"), F.lit(""))))
+            .withColumn("_w", F.unix_millis("window_start"))
+            .select("seq", "txn_id", "customer_id", "window_start", "city", "event_ts", "_c", "_w"))
+    return rows.groupBy("customer_id").applyInPandasWithState(
+        city_walk(min_changes, size_ms), CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
+        "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _interval_ms(size: str) -> int:
+    number, unit = size.split()
+    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
+    return int(float(number) * scale[unit.rstrip("s")])
+
+
+def collect_alerts(spark: SparkSession, base: str, threshold: int = 10) -> DataFrame:
+    """The alert feed of a ``fraud_alerts`` run: list alerts plus the window alerts."""
     lists = spark.read.parquet(f"{base}/lists").select(*ALERT_COLUMNS)
-    windows = latest_by_key(spark, f"{base}/windows",
-                            ["window_start", "window_end", "customer_id"])
-    first = F.array_min("rows")
-    vel = windows.filter(F.size("rows") > threshold).select(
-        F.lit("velocity").alias("rule"), "customer_id", first["seq"].alias("seq"),
-        first["txn_id"].alias("txn_id"), first["event_ts"].alias("event_ts"),
-        F.size("rows").cast("bigint").alias("measure"))
-    rows = windows.select("customer_id", F.inline("rows"))
-    city = city_changes(rows, size).select(
+    vel = latest_by_key(spark, f"{base}/velocity", ["window_start", "window_end", "customer_id"])
+    vel = vel.filter(F.col("n") > threshold).select(
+        F.lit("velocity").alias("rule"), "customer_id", F.col("first_seq").alias("seq"),
+        F.col("first_txn_id").alias("txn_id"), F.col("first_event_ts").alias("event_ts"),
+        F.col("n").cast("bigint").alias("measure"))
+    city = spark.read.schema(CITY_WALK_OUTPUT_SCHEMA).parquet(f"{base}/cities").select(
         F.lit("city_change").alias("rule"), "customer_id", "seq", "txn_id", "event_ts",
         F.col("changes").cast("bigint").alias("measure"))
     return lists.unionByName(vel).unionByName(city)
