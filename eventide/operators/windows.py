@@ -97,3 +97,24 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     return (out.withColumn("session_end",
                            F.timestamp_micros(_micros("_last") + F.lit(gap_us)))
             .select(*keys, "session_start", "session_end", *sums, *counts))
+
+
+def interval_ms(size: str) -> int:
+    """Milliseconds of a duration text such as '10 seconds' or '5 minutes'."""
+    number, unit = size.split()
+    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000,
+             "day": 86_400_000}
+    return int(float(number) * scale[unit.lower().rstrip("s")])
+
+
+def open_windows(rule, rows: DataFrame, ts: str, size: str, watermark, **params) -> DataFrame:
+    """``rule(rows, size, **params)`` restricted to windows ending after ``watermark``: the
+    windows a drained stream has not closed yet.
+
+    Only rows later than ``watermark - size`` can fall in those windows, so the scan is filtered
+    first (the filter reaches the Parquet scan). ``rule`` must return ``window_end``.
+    """
+    if watermark is None:
+        return rule(rows, size, **params)
+    recent = rows.filter(F.col(ts) > F.lit(watermark) - F.expr(f"INTERVAL {size}"))
+    return rule(recent, size, **params).filter(F.col("window_end") > F.lit(watermark))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import rolling as R
 from eventide.operators.joins import bounded_broadcast
-from eventide.operators.windows import time_windows
+from eventide.operators.windows import open_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.runner import (append_to_table, final_watermark, foreach_batch,
@@ -89,7 +89,6 @@ def clicks_top_bottom_site(spark: SparkSession, folder: str, size: str = "10 sec
     append mode, so a window's rows are written once it closes; windows still open when the
     available input is drained are closed from a scan of only their rows.
     """
-    from eventide.plans.fraud import open_windows
     base = job_folder(spark, "clicks_top_bottom_site")
     stream = read_stream(spark, folder, VISITS)
     query = append_to_table(window_extremes_stream(stream, size, country, delay),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.joins import bounded_broadcast, semi_lookup
-from eventide.operators.windows import time_windows
+from eventide.operators.windows import interval_ms, open_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.processors import (CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
@@ -127,15 +127,6 @@ def fraud_velocity(spark: SparkSession, folder: str, size: str = "10 seconds",
                      final_watermark(query), threshold=threshold))
 
 
-def open_windows(rule, rows: DataFrame, ts: str, size: str, watermark, **params) -> DataFrame:
-    """``rule`` over the windows that end after ``watermark``: the windows a drained stream has
-    not closed yet. Only rows later than ``watermark - size`` can fall in them."""
-    if watermark is None:
-        return rule(rows, size, **params)
-    recent = rows.filter(F.col(ts) > F.lit(watermark) - F.expr(f"INTERVAL {size}"))
-    return rule(recent, size, **params).filter(F.col("window_end") > F.lit(watermark))
-
-
 def fraud_city_change(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:
     """Transactions making or following the second city change in a customer's window."""
     return city_changes(read_table(spark, folder, TXNS), size).drop("event_ts")
@@ -198,7 +189,7 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
 def city_change_stream(timed: DataFrame, size: str = "10 seconds",
                        min_changes: int = 2) -> DataFrame:
     """Streaming city-change alerts; ``timed`` must carry a watermark on ``event_ts``."""
-    size_ms = _interval_ms(size)
+    size_ms = interval_ms(size)
     rows = (timed.withColumn("window_start", F.window("event_ts", size).start)
             .withColumn("_c", F.lower(F.coalesce(F.col("city"), F.lit(""))))
             .withColumn("_w", F.unix_millis("window_start"))
@@ -208,12 +199,6 @@ def city_change_stream(timed: DataFrame, size: str = "10 seconds",
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def _interval_ms(size: str) -> int:
-    number, unit = size.split()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
-    return int(float(number) * scale[unit.rstrip("s")])
-
-
 def collect_alerts(spark: SparkSession, base: str, threshold: int = 10) -> DataFrame:
     """The alert feed of a ``fraud_alerts`` run: list alerts plus the window alerts."""
     lists = spark.read.parquet(f"{base}/lists").select(*ALERT_COLUMNS)
