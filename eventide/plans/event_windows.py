@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import rolling as R
-from eventide.operators.windows import session_windows, time_windows
+from eventide.operators.windows import open_windows, session_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import append_to_table
+from eventide.streaming.runner import append_to_table, final_watermark
 
 TXNS = "card_txns"
 
@@ -48,39 +48,45 @@ def session_event(spark: SparkSession, folder: str, gap_seconds: float = 1.0) ->
     return amount_sessions(read_table(spark, folder, TXNS), gap_seconds)
 
 
-def _stream_windows(spark: SparkSession, folder: str, job: str, windows) -> DataFrame:
-    base = job_folder(spark, job)
-    append_to_table(windows(read_stream(spark, folder, TXNS)), f"{base}/out",
-                    f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
-
-
 def watermark_ascending(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """Event-time windows read as a stream behind an ascending-time watermark (1 ms delay).
 
-    Append mode: a window is written once the watermark passes its end, and rows behind the
-    watermark are dropped. The windows still open when the input is drained are not written.
+    Append mode: a window is written once the watermark passes its end, and rows whose window
+    already closed are dropped. The windows still open when the input is drained are closed from
+    a scan of only their rows.
     """
-    return _stream_windows(spark, folder, "watermark_ascending", lambda s: amount_windows(
-        s.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", "1 millisecond"),
-        size))
+    base = job_folder(spark, "watermark_ascending")
+    timed = (read_stream(spark, folder, TXNS).filter(F.col("event_ts").isNotNull())
+             .withWatermark("event_ts", "1 millisecond"))
+    query = append_to_table(amount_windows(timed, size), f"{base}/out", f"{base}/checkpoint")
+    closed = spark.read.parquet(f"{base}/out")
+    return closed.unionByName(open_windows(amount_windows, read_table(spark, folder, TXNS),
+                                           "event_ts", size, final_watermark(query)))
 
 
-def watermark_bounded(spark: SparkSession, folder: str, gap: str = "10 seconds",
+def watermark_bounded(spark: SparkSession, folder: str, gap_seconds: float = 10.0,
                       delay: str = "3500 milliseconds") -> DataFrame:
     """Global event-time sessions (10 s gap) read as a stream behind a watermark 3.5 s below
-    the largest event time seen; sessions are written once closed."""
-
-    def sessions(stream: DataFrame) -> DataFrame:
-        timed = stream.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
-        # Streaming session windows need a grouping key; a constant one makes them global.
-        out = timed.withColumn("_all", F.lit(0)).groupBy(
-            "_all", F.session_window("event_ts", gap).alias("_s")).agg(
-            F.sum(F.col("amount").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
-        return out.select(F.col("_s.start").alias("session_start"),
-                          F.col("_s.end").alias("session_end"), "total", "n")
-
-    return _stream_windows(spark, folder, "watermark_bounded", sessions)
+    the largest event time seen; a session is written once the watermark passes its end, and
+    the sessions still open when the input is drained are closed from the table form."""
+    base = job_folder(spark, "watermark_bounded")
+    gap = f"{int(round(gap_seconds * 1000))} milliseconds"
+    timed = (read_stream(spark, folder, TXNS).filter(F.col("event_ts").isNotNull())
+             .withWatermark("event_ts", delay))
+    # Streaming session windows need a grouping key; a constant one makes them global.
+    sessions = (timed.withColumn("_all", F.lit(0))
+                .groupBy("_all", F.session_window("event_ts", gap).alias("_s"))
+                .agg(F.sum(F.col("amount").cast("long")).alias("total"),
+                     F.count(F.lit(1)).alias("n"))
+                .select(F.col("_s.start").alias("session_start"),
+                        F.col("_s.end").alias("session_end"), "total", "n"))
+    query = append_to_table(sessions, f"{base}/out", f"{base}/checkpoint")
+    closed = spark.read.parquet(f"{base}/out")
+    still_open = amount_sessions(read_table(spark, folder, TXNS), gap_seconds)
+    mark = final_watermark(query)
+    if mark is not None:
+        still_open = still_open.filter(F.col("session_end") > F.lit(mark))
+    return closed.unionByName(still_open)
 
 
 def late_rows(txns: DataFrame, size: str = "5 seconds", delay_ms: int = 1,

@@ -280,3 +280,15 @@ def test_city_walk_state_is_dropped_when_windows_close(spark):
     assert [sorted(r.value.groupState.windows) for r in left] == [[]] or all(
         min(r.value.groupState.windows) >= 480_000 + int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
         for r in left)
+
+
+def test_watermark_jobs_report_every_window_of_a_finished_feed(spark, sf001):
+    from eventide.plans import event_windows as ew
+    from eventide.sources.tables import read_table
+    # One file per feed means one micro-batch: nothing is late, so the streams with their
+    # end-of-input close equal the table forms.
+    table = read_table(spark, sf001, "card_txns")
+    asc = sorted(tuple(r) for r in ew.watermark_ascending(spark, sf001).collect())
+    assert asc == sorted(tuple(r) for r in ew.amount_windows(table, "5 seconds").collect())
+    bounded = sorted(tuple(r) for r in ew.watermark_bounded(spark, sf001).collect())
+    assert bounded == sorted(tuple(r) for r in ew.amount_sessions(table, 10.0).collect())
