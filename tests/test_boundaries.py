@@ -141,3 +141,21 @@ def test_positions_do_not_depend_on_partitioning(spark, values, parts):
     got = sorted((r.pos, r.v, r.i) for r in with_positions(df, ["v", "i"]).collect())
     want = [(p + 1, v, i) for p, (v, i) in enumerate(sorted((v, i) for i, v in enumerate(values)))]
     assert got == want
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    sales = spark.read.parquet(f"{sf001}/shop_profits.parquet")
+    txns = spark.read.parquet(f"{sf001}/card_txns.parquet")
+    jobs = [lambda: shop.running_holder_rows(sales, "max", bucket_rows=300),
+            lambda: shop.profit_sessions(sales),
+            lambda: fraud.city_changes(txns),
+            lambda: with_positions(txns.select("seq", "customer_id"), ["customer_id", "seq"])]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(tuple(r) for r in job().collect()) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
