@@ -32,6 +32,32 @@ def current_rows(df: DataFrame, key: str, order: str, keep: list[str], latest: b
                                              *extra)
 
 
+def combine_current(tables: DataFrame, key: str, keep: list[str], latest: bool = True,
+                    rank_col: str | None = None, count_as: str | None = None,
+                    first_as: str | None = None, last_as: str | None = None) -> DataFrame:
+    """Fold several current tables (stacked in ``tables``) into one by the same rule."""
+    pick = F.max_by if latest else F.min_by
+    aggs = [pick(F.struct(*keep), F.col(rank_col)).alias("_row")]
+    if count_as:
+        aggs.append(F.sum(count_as).alias(count_as))
+    if first_as:
+        aggs.append(F.min(first_as).alias(first_as))
+    if last_as:
+        aggs.append(F.max(last_as).alias(last_as))
+    extra = [a for a in (count_as, first_as, last_as) if a]
+    return tables.groupBy(key).agg(*aggs).select(
+        key, *[F.col(f"_row.{c}").alias(c) for c in keep], *extra)
+
+
+def rank_column(order: str, latest: bool, first_as: str | None, last_as: str | None) -> str:
+    """The column that orders rows of two current tables against each other."""
+    if latest and last_as:
+        return last_as
+    if not latest and first_as:
+        return first_as
+    return order
+
+
 def merge_current(current: DataFrame | None, increment: DataFrame, key: str, order: str,
                   keep: list[str], latest: bool = True, count_as: str | None = None,
                   first_as: str | None = None, last_as: str | None = None) -> DataFrame:
@@ -43,16 +69,6 @@ def merge_current(current: DataFrame | None, increment: DataFrame, key: str, ord
     fresh = current_rows(increment, key, order, keep, latest, count_as, first_as, last_as)
     if current is None:
         return fresh
-    both = current.unionByName(fresh)
-    pick = F.max_by if latest else F.min_by
-    rank_col = last_as if latest and last_as else (first_as if not latest and first_as else order)
-    aggs = [pick(F.struct(*keep), F.col(rank_col)).alias("_row")]
-    if count_as:
-        aggs.append(F.sum(count_as).alias(count_as))
-    if first_as:
-        aggs.append(F.min(first_as).alias(first_as))
-    if last_as:
-        aggs.append(F.max(last_as).alias(last_as))
-    extra = [a for a in (count_as, first_as, last_as) if a]
-    return both.groupBy(key).agg(*aggs).select(key, *[F.col(f"_row.{c}").alias(c) for c in keep],
-                                               *extra)
+    return combine_current(current.unionByName(fresh), key, keep, latest,
+                           rank_column(order, latest, first_as, last_as), count_as, first_as,
+                           last_as)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import keyed_join
 from eventide.operators.latest import current_rows
 from eventide.session import job_folder
-from eventide.sources.current import merge_batch, merge_run, read_current
+from eventide.sources.current import compact, merge_run, write_delta
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.runner import foreach_batch
 
@@ -120,19 +120,24 @@ TXN_KEEP = ["seq", "event_ts", "city", "customer_id", "account", "card", "amount
 def txn_dedup_merge(spark: SparkSession, folder: str, path: str | None = None,
                     checkpoint: str | None = None) -> DataFrame:
     """Clean transaction table, one row per txn_id from its earliest row, kept by upserting
-    each micro-batch of the transaction stream. Rerun with the same ``path`` and ``checkpoint``
-    to resume after a stop; a replayed batch rewrites its own version, so no id appears twice.
+    the transaction stream by txn_id.
+
+    Each micro-batch folds its rows by txn_id and writes them as its own delta (cost grows with
+    the batch, not the table); when the available input is drained the deltas are compacted
+    into the next version of the clean table. Rerun with the same ``path`` and ``checkpoint``
+    to resume after a stop; a replayed batch rewrites its own delta, so no id appears twice.
     """
     base = job_folder(spark, "txn_dedup_merge")
     path = path or f"{base}/table"
+    how = {"latest": False, "count_as": "times_seen"}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, path, batch, batch_id, "txn_id", "seq", TXN_KEEP, latest=False,
-                    count_as="times_seen")
+        write_delta(batch, path, batch_id, "txn_id", "seq", TXN_KEEP, **how)
 
     foreach_batch(read_stream(spark, folder, TXNS), each_batch,
                   checkpoint or f"{base}/checkpoint")
-    return read_current(spark, path).select("txn_id", *TXN_KEEP, "times_seen")
+    return compact(spark, path, "txn_id", "seq", TXN_KEEP, **how).select(
+        "txn_id", *TXN_KEEP, "times_seen")
 
 
 WATCHLIST_UPSERT_SQL = """

@@ -2,9 +2,10 @@
 
 A merge reads the newest version, folds the new rows in (``operators.latest.merge_current``)
 and writes the next version; the version number is recorded in ``<path>/_versions`` only after
-the data is written, so a crashed merge leaves the previous version current. A merge driven by
-a stream uses the micro-batch id as the version, so replaying a batch rewrites the same version
-instead of applying its rows twice.
+the data is written, so a crashed merge leaves the previous version current. A stream does not
+rewrite the table per micro-batch: each micro-batch writes only its own folded rows as a delta
+(``<path>/deltas/batch_id=<n>``, rewritten if the batch is replayed), and ``compact`` folds the
+deltas newer than the current version into the next version once per run.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.latest import merge_current
+from eventide.operators.latest import combine_current, current_rows, merge_current, rank_column
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -45,14 +46,42 @@ def merge_run(spark: SparkSession, path: str, increment: DataFrame, key: str, or
     return _write_version(spark, path, merged, 0 if version is None else version + 1)
 
 
-def merge_batch(spark: SparkSession, path: str, increment: DataFrame, batch_id: int, key: str,
-                order: str, keep: list[str], **how) -> None:
-    """Upsert one micro-batch: version ``batch_id`` is built from version ``batch_id - 1``."""
-    current = None
-    if batch_id > 0:
-        try:
-            current = spark.read.parquet(f"{path}/version={batch_id - 1}")
-        except AnalysisException:
-            current = read_current(spark, path)
-    _write_version(spark, path, merge_current(current, increment, key, order, keep, **how),
-                   batch_id)
+def write_delta(increment: DataFrame, path: str, batch_id: int, key: str, order: str,
+                keep: list[str], **how) -> None:
+    """Fold one micro-batch by key and write it as the delta of ``batch_id``."""
+    current_rows(increment, key, order, keep, **how).write.mode("overwrite").parquet(
+        f"{path}/deltas/batch_id={batch_id}")
+
+
+def compact(spark: SparkSession, path: str, key: str, order: str, keep: list[str],
+            **how) -> DataFrame | None:
+    """Fold the deltas written since the current version into a new version and return it."""
+    try:
+        log = spark.read.parquet(f"{path}/_versions")
+        row = log.agg(F.max("version").alias("v")).first()
+        version = row["v"]
+        upto = log.filter(F.col("version") == version).agg(F.max("upto_batch")).first()[0]
+    except AnalysisException:
+        version, upto = None, None
+    current = None if version is None else spark.read.parquet(f"{path}/version={version}")
+    try:
+        deltas = spark.read.parquet(f"{path}/deltas")
+    except AnalysisException:
+        return current
+    if upto is not None:
+        deltas = deltas.filter(F.col("batch_id") > upto)
+    newest = deltas.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return current
+    tables = deltas.drop("batch_id")
+    if current is not None:
+        tables = current.unionByName(tables)
+    latest = how.get("latest", True)
+    merged = combine_current(tables, key, keep, latest,
+                             rank_column(order, latest, how.get("first_as"), how.get("last_as")),
+                             how.get("count_as"), how.get("first_as"), how.get("last_as"))
+    nxt = 0 if version is None else version + 1
+    merged.write.mode("overwrite").parquet(f"{path}/version={nxt}")
+    spark.createDataFrame([(nxt, newest)], "version bigint, upto_batch bigint").write.mode(
+        "append").parquet(f"{path}/_versions")
+    return spark.read.parquet(f"{path}/version={nxt}")
