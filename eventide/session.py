@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalescing, skew splits,
-# runtime broadcast), and RocksDB for streaming state so large keyed state spills to disk.
+# runtime broadcast), and RocksDB for streaming state so large keyed state spills to disk, with
+# changelog checkpointing so a micro-batch commit writes its changes instead of a snapshot.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
