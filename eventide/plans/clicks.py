@@ -116,10 +116,15 @@ def clicks_distinct_users(spark: SparkSession, folder: str, size: str = "10 seco
     return distinct_users(read_table(spark, folder, VISITS), size)
 
 
-def mean_time(visits: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """window_start, window_end, website, avg_time (mean of non-null time_spent), n (rows)."""
+def mean_time(visits: DataFrame, size: str = "10 seconds", truncate: bool = False) -> DataFrame:
+    """window_start, window_end, website, avg_time (mean of non-null time_spent), n (rows).
+
+    With ``truncate`` the mean is the integer quotient of the sum by the count (as a double).
+    """
+    avg = (F.expr("sum(time_spent) div count(time_spent)").cast("double") if truncate
+           else F.avg("time_spent"))
     return time_windows(visits, "arrival_ts", size, keys=["website"], aggs=[
-        F.avg("time_spent").alias("avg_time"), F.count(F.lit(1)).alias("n")])
+        avg.alias("avg_time"), F.count(F.lit(1)).alias("n")])
 
 
 def clicks_avg_time(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:

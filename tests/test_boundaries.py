@@ -159,3 +159,12 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_mean_time_truncates_on_request(spark):
+    w = dt.datetime(2026, 3, 1)
+    df = spark.createDataFrame([(w, "s", 3), (w, "s", 4), (w, "s", None), (w, "t", -1)],
+                               "arrival_ts timestamp, website string, time_spent int")
+    exact = {r.website: r.avg_time for r in clicks.mean_time(df).collect()}
+    cut = {r.website: r.avg_time for r in clicks.mean_time(df, truncate=True).collect()}
+    assert exact == {"s": 3.5, "t": -1.0} and cut == {"s": 3.0, "t": -1.0}
