@@ -85,13 +85,16 @@ def order_buckets(df: DataFrame, order: str,
 
 
 def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
-            bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+            bucket_rows: int = DEFAULT_BUCKET_ROWS,
+            stats_from: DataFrame | None = None) -> DataFrame:
     """Add one column per aggregate, holding its value over the key's rows up to this one.
 
     ``order`` must be unique within a key. Rows keep their other columns. NULL keys form their
-    own group.
+    own group. ``stats_from`` may name a cheaper frame whose ``order`` values cover ``df``'s
+    (the raw table before a join or filter) for sizing the buckets; a superset only adds buckets.
     """
-    bucket, multi = order_buckets(df, order, bucket_rows)
+    bucket, multi = order_buckets(stats_from if stats_from is not None else df, order,
+                                  bucket_rows)
     staged = df.withColumn("_bucket", bucket)
     local_w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -174,7 +174,7 @@ def running_distinct_rows(visits: DataFrame, bucket_rows: int = R.DEFAULT_BUCKET
     flagged = (visits.join(firsts, ["website", "user_id"], "left")
                .withColumn("_new", (F.col("seq") == F.col("_first")).cast("int")))
     rows = R.running(flagged.select("seq", "website", "_new"), ["website"], "seq",
-                     {"users": R.rsum("_new")}, bucket_rows)
+                     {"users": R.rsum("_new")}, bucket_rows, stats_from=visits.select("seq"))
     return rows.select("seq", "website", F.col("users").cast("long"))
 
 
@@ -211,7 +211,8 @@ def running_distinct_stream(spark: SparkSession, folder: str, state: str | None
                    .withColumn("_new", F.coalesce((F.col("seq") == F.col("_first")).cast("int"),
                                                   F.lit(0)))
                    .select("seq", "website", "_new"))
-        counted = R.running(flagged, ["website"], "seq", {"_u": R.rsum("_new")}, bucket_rows)
+        counted = R.running(flagged, ["website"], "seq", {"_u": R.rsum("_new")}, bucket_rows,
+                            stats_from=rows)
         before = _read_or_none(spark, f"{totals}/batch_id={batch_id - 1}")
         if before is None:
             before = spark.createDataFrame([], "website string, users long")

@@ -101,7 +101,8 @@ def late_rows(txns: DataFrame, size: str = "5 seconds", delay_ms: int = 1,
              .withColumn("_w", F.window("event_ts", size))
              .select("seq", "amount", F.col("_w.start").alias("window_start"),
                      F.col("_w.end").alias("window_end"), F.unix_micros("event_ts").alias("_us")))
-    marked = R.running(timed, [], "seq", {"_max_us": R.rmax("_us")}, bucket_rows)
+    marked = R.running(timed, [], "seq", {"_max_us": R.rmax("_us")}, bucket_rows,
+                       stats_from=txns.select("seq"))
     return marked.withColumn(
         "late", F.unix_micros("window_end") <= F.col("_max_us") - F.lit(delay_ms * 1000))
 
