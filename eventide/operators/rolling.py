@@ -107,18 +107,23 @@ def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
             out = out.withColumnRenamed(f"_local_{name}", name)
         return out.drop("_bucket")
 
+    # Bucket totals aggregate partially before their shuffle, so only one row per
+    # (key, bucket, task) moves; the second scan reads just the needed columns.
     totals = staged.groupBy(*keys, "_bucket").agg(
         *[_window_fn(a).alias(f"_total_{name}") for name, a in aggs.items()])
     prior_w = (Window.partitionBy(*keys).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(*keys, "_bucket", *[
+    # The carry's key columns get their own names, so the join never confuses the two sides.
+    carry = totals.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+                          F.col("_bucket").alias("_cb"), *[
         _carry_fn(a, F.col(f"_total_{name}")).over(prior_w).alias(f"_carry_{name}")
         for name, a in aggs.items()])
-    cond = [local[k].eqNullSafe(carry[k]) for k in keys] + [local["_bucket"] == carry["_bucket"]]
+    cond = [local[k].eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [
+        local["_bucket"] == F.col("_cb")]
     joined = local.join(carry, cond, "left")
     out = joined.select(
         *[local[c] for c in df.columns],
-        *[_combine(a, carry[f"_carry_{name}"], local[f"_local_{name}"]).alias(name)
+        *[_combine(a, F.col(f"_carry_{name}"), local[f"_local_{name}"]).alias(name)
           for name, a in aggs.items()])
     return out
 
