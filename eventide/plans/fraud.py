@@ -147,7 +147,7 @@ ALERT_COLUMNS = ["rule", "customer_id", "seq", "txn_id", "event_ts", "measure"]
 
 def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None,
                  size: str = "10 seconds", threshold: int = 10,
-                 watermark: str = "365 days") -> DataFrame:
+                 watermark: str = "3 days") -> DataFrame:
     """All four rules as one streaming job writing one typed alert feed.
 
     Three streaming queries run side by side over the transaction feed under one checkpoint
@@ -157,8 +157,9 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
     only its last city and change count, dropped when the window closes). No state gathers a
     window's rows. Every sink commits a
     micro-batch once or rewrites its own folder on replay, so a restart from the checkpoint
-    neither loses nor repeats alerts. ``watermark`` bounds window state; it is wide so late rows
-    still count. Pass the same ``checkpoint`` folder again to resume a stopped job.
+    neither loses nor repeats alerts. ``watermark`` bounds window state: rows arriving more than
+    that behind the latest event time are dropped as late (transactions land at most a few days
+    late, hence 3 days). Pass the same ``checkpoint`` folder again to resume a stopped job.
     """
     base = checkpoint or job_folder(spark, "fraud_alerts")
     txns = read_stream(spark, folder, TXNS)
