@@ -154,7 +154,7 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
     folder: the list rules (``foreachBatch``, lookups re-read per micro-batch), the velocity
     counts (an update-mode aggregate per customer and window holding a count and the first row),
     and the city walk (``applyInPandasWithState`` per customer, holding for each open window
-    only its last city and change count, dropped when the window closes). No state gathers a
+    only its last city and change count, dropped once behind the watermark). No state gathers a
     window's rows. Every sink commits a
     micro-batch once or rewrites its own folder on replay, so a restart from the checkpoint
     neither loses nor repeats alerts. ``watermark`` bounds window state: rows arriving more than
@@ -197,7 +197,7 @@ def city_change_stream(timed: DataFrame, size: str = "10 seconds",
             .select("seq", "txn_id", "customer_id", "window_start", "city", "event_ts", "_c", "_w"))
     return rows.groupBy("customer_id").applyInPandasWithState(
         city_walk(min_changes, size_ms), CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
+        "append", GroupStateTimeout.NoTimeout)
 
 
 def collect_alerts(spark: SparkSession, base: str, threshold: int = 10) -> DataFrame:

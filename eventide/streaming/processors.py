@@ -150,45 +150,45 @@ def city_walk(min_changes: int = 2, size_ms: int = 10_000) -> Callable:
     and emit every row at or after the ``min_changes``-th change of its window.
 
     The state maps each open window (start in ms) to its last city and change count. Windows
-    are dropped once the watermark passes their end, so the state holds one small entry per
-    open window, never the window's rows. All rows of a micro-batch are walked at once: sorted by
-    (window, seq), with each window's first row taking its previous city from the state.
+    behind the watermark are dropped whenever the customer's next rows arrive, so the state holds
+    one small entry per open window, never the window's rows (no timers: a timer per customer
+    would cost a call per customer on every batch). All rows of a micro-batch are walked at
+    once: sorted by (window, seq), with each window's first row taking its previous city from
+    the state.
     """
 
     def fn(key, frames, state):
         windows = dict(state.get[0]) if state.exists else {}
         mark = state.getCurrentWatermarkMs()
-        if not state.hasTimedOut:
-            frame = pd.concat(list(frames), ignore_index=True)
-            frame = frame.sort_values(["_w", "seq"], kind="stable").reset_index(drop=True)
-            w = frame["_w"].to_numpy(dtype=np.int64)
-            c = frame["_c"].to_numpy(dtype=object)
-            first = np.r_[True, w[1:] != w[:-1]]
-            group = np.cumsum(first) - 1
-            starts = w[first]
-            known = [windows.get(int(x)) for x in starts]
-            prev = np.empty(len(c), dtype=object)
-            prev[1:] = c[:-1]
-            prev[first] = [k[0] if k else "" for k in known]
-            flags = ((prev != "") & (c != prev)).astype(np.int64)
-            before = np.array([k[1] if k else 0 for k in known], dtype=np.int64)
-            csum = np.cumsum(flags)
-            at_start = (csum - flags)[first]
-            changes = before[group] + csum - at_start[group]
-            last_rows = np.r_[np.nonzero(first)[0][1:] - 1, len(c) - 1]
-            for g, row in enumerate(last_rows):
-                windows[int(starts[g])] = (str(c[row]), int(changes[row]))
-            keep = changes >= min_changes
-            if keep.any():
-                out = frame.loc[keep, ["seq", "txn_id", "customer_id", "window_start", "city",
-                                       "event_ts"]].copy()
-                out["changes"] = changes[keep].astype("int32")
-                yield out[["seq", "txn_id", "customer_id", "window_start", "city", "changes",
-                           "event_ts"]]
+        frame = pd.concat(list(frames), ignore_index=True)
+        frame = frame.sort_values(["_w", "seq"], kind="stable").reset_index(drop=True)
+        w = frame["_w"].to_numpy(dtype=np.int64)
+        c = frame["_c"].to_numpy(dtype=object)
+        first = np.r_[True, w[1:] != w[:-1]]
+        group = np.cumsum(first) - 1
+        starts = w[first]
+        known = [windows.get(int(x)) for x in starts]
+        prev = np.empty(len(c), dtype=object)
+        prev[1:] = c[:-1]
+        prev[first] = [k[0] if k else "" for k in known]
+        flags = ((prev != "") & (c != prev)).astype(np.int64)
+        before = np.array([k[1] if k else 0 for k in known], dtype=np.int64)
+        csum = np.cumsum(flags)
+        at_start = (csum - flags)[first]
+        changes = before[group] + csum - at_start[group]
+        last_rows = np.r_[np.nonzero(first)[0][1:] - 1, len(c) - 1]
+        for g, row in enumerate(last_rows):
+            windows[int(starts[g])] = (str(c[row]), int(changes[row]))
+        keep = changes >= min_changes
+        if keep.any():
+            out = frame.loc[keep, ["seq", "txn_id", "customer_id", "window_start", "city",
+                                   "event_ts"]].copy()
+            out["changes"] = changes[keep].astype("int32")
+            yield out[["seq", "txn_id", "customer_id", "window_start", "city", "changes",
+                       "event_ts"]]
         windows = {k: v for k, v in windows.items() if k + size_ms > mark}
         if windows:
             state.update((windows,))
-            state.setTimeoutTimestamp(max(min(windows) + size_ms, mark + 1))
         else:
             state.remove()
 

@@ -258,16 +258,17 @@ def test_session_stream_with_end_of_input_close_equals_table(spark):
 
 
 def test_city_walk_state_is_dropped_when_windows_close(spark):
-    # Made-up rows: a customer hops cities in two windows, landed in two files; the far row
-    # moves the watermark past both windows.
+    # Made-up rows: a customer hops cities in two windows, landed in three files; the far row
+    # moves the watermark past both windows, and the customer's next row drops them from state.
     def row(seq, sec, city):
         return (seq, T0, f"T{seq}", T0 + dt.timedelta(seconds=sec), city, "c", None, "k", 1)
 
-    first = [row(1, 0, "A"), row(2, 1, "B"), row(3, 12, "X")]
-    second = [row(4, 2, "a"), row(5, 3, "C"), row(6, 13, "Y"), row(7, 14, "X"), row(8, 500, "Z")]
+    parts = ([row(1, 0, "A"), row(2, 1, "B"), row(3, 12, "X")],
+             [row(4, 2, "a"), row(5, 3, "C"), row(6, 13, "Y"), row(7, 14, "X"), row(8, 500, "Z")],
+             [row(9, 501, "Z")])
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for part in (first, second):
+    for part in parts:
         land(spark, landing, "card_txns", part)
     from eventide.sources.tables import read_stream
     from eventide.streaming.runner import append_to_table
@@ -277,9 +278,8 @@ def test_city_walk_state_is_dropped_when_windows_close(spark):
     got = sorted((r.seq, r.changes) for r in spark.read.parquet(f"{state}/out").collect())
     assert got == [(4, 2), (5, 3), (7, 2)]
     left = spark.read.format("statestore").load(f"{state}/cp").collect()
-    assert [sorted(r.value.groupState.windows) for r in left] == [[]] or all(
-        min(r.value.groupState.windows) >= 480_000 + int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-        for r in left)
+    t0_ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert [sorted(r.value.groupState.windows) for r in left] == [[t0_ms + 500_000]]
 
 
 def test_watermark_jobs_report_every_window_of_a_finished_feed(spark, sf001):
