@@ -74,10 +74,23 @@ def updates_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    # An update-mode change log emits nothing when the watermark alone moves, so the query
+    # runs no idle micro-batches; expired state is evicted by the next batch with data.
+    query = _start_without_idle_batches(writer)
     return await_done(query, timeout_s) if wait else query
 
 
+def _start_without_idle_batches(writer) -> StreamingQuery:
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None, mode: str = "append",
                   timeout_s: int = DEFAULT_TIMEOUT_S, wait: bool = True) -> StreamingQuery:
