@@ -1,0 +1,54 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventide.llm.tables import stored
+
+
+def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links (a, b) of one task as links from every node to the smallest of its component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], low)
+        np.minimum.at(new, label[b], low)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[moved], nodes[label[moved]]
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b): the smallest node it can reach.
+
+    Alternates two steps until nothing changes: every node ties its larger neighbours, then its
+    smaller ones, to the smallest node it sees. Groups shrink to stars in a few rounds whatever
+    their diameter. The minimum is a grouped aggregate that is joined back, so a node with a large
+    part of all links is pre-aggregated and its join can be split.
+    """
+    stars = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("node"),
+                                                 F.least("a", "b").alias("low")).distinct(), "links")
+    before = None
+    while True:
+        both = stars.union(stars.select("low", "node")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        larger = (both.join(least, "node").filter("other > node")
+                  .select(F.col("other").alias("node"), F.col("least").alias("low")).distinct())
+        least = larger.groupBy("node").agg(F.min("low").alias("least"))
+        tied = larger.join(least, "node")
+        stars = stored(tied.select(F.col("low").alias("node"), F.col("least").alias("low"))
+                       .union(least.toDF("node", "low")).filter("node <> low").distinct(), "stars")
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")

@@ -1,0 +1,17 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from eventide.session import job_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back.
+
+    This cuts the lineage: a lost executor costs the tasks it ran, not the stages before them.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
