@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
                                  unpack)
 from eventide.llm.tables import stored
-from eventide.llm.words import hash_words, offsets
+from eventide.llm.words import hash_texts, offsets
 
-BLOCK_BYTES = 16_000_000
 GOOD_COUNT = 5  # counts above it are reliable and not discounted
 END, START = np.uint64(1), np.uint64(2)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,19 +63,19 @@ class Tokens:
 
     def __init__(self, packed: bytes, folds: int, fold: int):
         rows = unpack(packed)
-        words = [t.lower().split() for t in texts_of(rows)]
+        inner_hashes, inner_counts = hash_texts([t.lower() for t in texts_of(rows)])
         self.doc_ids = rows.column("doc_id").to_pylist()
         self.held = held_out(self.doc_ids, folds, fold)
-        self.counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
+        self.counts = inner_counts + 1
         self.edges = offsets(self.counts)
         hashes = np.full(self.edges[-1], END)
         ends = self.edges[1:] - 1
         inner = np.ones(len(hashes), dtype=bool)
         inner[ends] = False
-        hashes[inner] = hash_words([w for own in words for w in own])
+        hashes[inner] = inner_hashes
         self.words, tokens = np.unique(np.append(hashes, START), return_inverse=True)
         self.tokens, start = tokens[:-1], tokens[-1]
-        self.doc = np.repeat(np.arange(len(words)), self.counts)
+        self.doc = np.repeat(np.arange(len(self.counts)), self.counts)
         self.trains = ~self.held[self.doc]
         before = np.concatenate([[start], self.tokens[:-1]])
         before[self.edges[:-1]] = start
@@ -143,8 +142,7 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
     only. Repeated rows are counted and returned as often as they occur. Other columns are not read.
     An empty table gives an empty table; where nothing can be trained, all tokens are unknown.
     """
-    blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                  block_bytes=BLOCK_BYTES)
+    blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")))
     bits = bucket_bits(blocks.count())
 
     def sender(make):

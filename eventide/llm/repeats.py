@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
                                  unpack)
-from eventide.llm.words import hash_words, offsets
+from eventide.llm.words import hash_texts, offsets
 
 WINDOW_WORDS = 50
 PHRASE_WORDS = 10
@@ -66,14 +66,12 @@ class Windows:
 
     def __init__(self, rows: pa.Table, size: int, doc_id: str, text: str):
         self.rows, self.size = rows, size
-        self.words = [t.split() for t in texts_of(rows, text)]
-        self.counts = np.fromiter(map(len, self.words), dtype=np.int64, count=len(self.words))
+        self.texts = texts_of(rows, text)
+        self.hashes, self.counts = hash_texts(self.texts)
         self.ids = np.asarray(pa.compute.fill_null(rows.column(doc_id).cast(pa.int64()), NO_ID))
-        self.flat = [w for own in self.words for w in own]
-        self.hashes = hash_words(self.flat)
         self.edges = offsets(self.counts)
         self.doc = np.repeat(np.arange(len(self.counts)), self.counts)
-        n = max(0, len(self.flat) - size + 1)
+        n = max(0, len(self.hashes) - size + 1)
         self.whole = np.arange(n) + size <= self.edges[1:][self.doc[:n]]
         self.phrases = run_hashes(self.hashes, min(PHRASE_WORDS, size))
         self.marks = (sliding_min(self.phrases, size - min(PHRASE_WORDS, size) + 1)
@@ -107,7 +105,7 @@ class Windows:
         recurring windows in order, ``at`` a position of each."""
         phrase = min(PHRASE_WORDS, self.size)
         width = self.size - phrase + 1
-        gone = np.zeros(len(self.flat) + 1, dtype=np.int64)
+        gone = np.zeros(len(self.hashes) + 1, dtype=np.int64)
         if not len(keys):
             return gone[:-1].astype(bool)
         # One character for each distinct word: the automaton walks words, not letters.
@@ -187,18 +185,19 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, doc_id: str = "doc
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         own = Windows(unpack(left.column("packed")[0].as_py()), size, doc_id, text)
         first = joined(right, np.int64)
-        gone = np.zeros(len(own.flat), dtype=bool)
+        gone = np.zeros(len(own.hashes), dtype=bool)
         if len(first):
             keys, _, at = own.candidates(filled.value)
             known = first != UNIQUE
             gone = own.repeated(keys[known], first[known], at[known])
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[own.edges])
-        old, new = own.rows.column(text).to_pylist(), []
-        for i, words in enumerate(own.words):
+        old, new = None if join_words else own.rows.column(text).to_pylist(), []
+        for i, whole in enumerate(own.texts):
             if removed[i]:
                 lost = gone[own.edges[i]:own.edges[i + 1]].tolist()
-                words = [w for w, x in zip(words, lost) if not x]
-            new.append(b" ".join(words).decode() if removed[i] or join_words else old[i])
+                new.append(b" ".join([w for w, x in zip(whole.split(), lost) if not x]).decode())
+            else:
+                new.append(b" ".join(whole.split()).decode() if join_words else old[i])
         place = own.rows.schema.get_field_index(text)
         rows = own.rows.set_column(place, text, pa.array(new, own.rows.column(text).type))
         return rows.append_column("n_words", pa.array(own.counts)).append_column(

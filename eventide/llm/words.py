@@ -35,6 +35,14 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+def hash_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts and each text's number of words. Words are held one text at a
+    time, as they take ten times the memory of their hashes."""
+    hashes = [hash_words(t.split()) for t in texts]
+    counts = np.fromiter(map(len, hashes), dtype=np.int64, count=len(hashes))
+    return np.concatenate([np.empty(0, np.uint64), *hashes]), counts
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Start of every segment and the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
