@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 200_000_000
 
 
 def bounded_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast if it has at most ``row_limit`` rows, else unchanged.
+    """``lookup`` marked for broadcast if it has at most ``row_limit`` rows and takes at most
+    ``BROADCAST_BYTE_LIMIT`` bytes, else unchanged.
 
-    Counting is one pass over the (small) lookup; it is skipped for streaming lookups.
+    Measuring is one parallel pass over the lookup; it is skipped for streaming lookups.
     """
     if lookup.isStreaming:
         return lookup
-    rows = lookup.limit(row_limit + 1).count()
-    return F.broadcast(lookup) if rows <= row_limit else lookup
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in lookup.dtypes if kind == "string"]
+    rows, text_bytes = lookup.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    size = (text_bytes or 0) + 16 * rows * len(lookup.columns)
+    return F.broadcast(lookup) if rows <= row_limit and size <= BROADCAST_BYTE_LIMIT else lookup
 
 
 def semi_lookup(df: DataFrame, lookup: DataFrame, on: str, lookup_on: str | None = None,
@@ -52,21 +56,21 @@ def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str,
     NULL keys never match. On the side without a match, string columns read ``fill`` (the text
     'NULL' by default, pass None for real NULLs); other columns stay NULL.
 
-    When ``right`` is small (checked against ``row_limit``) no join shuffles ``left``: inner and
-    left joins broadcast ``right``; right and full joins become a broadcast left join (or inner
-    join) plus the right rows whose key never occurs on the left, found by semi-joining the left
-    keys against the broadcast right keys (a set no larger than ``right``). A hot key on the
-    left side therefore never lands in a single shuffle partition. Otherwise the join runs as a
-    shuffle join, where adaptive execution splits skewed partitions.
+    Right and full joins become an inner or left join plus the right rows whose key never occurs
+    on the left, found by semi-joining the left keys against the right keys. When ``right`` is
+    small (see ``bounded_broadcast``) all of these broadcast it and none shuffles ``left``. Beyond
+    that they are shuffle joins of kinds whose hot keys adaptive execution can split, which it
+    cannot do for a full outer join.
     """
     small = bounded_broadcast(right, row_limit) if not right.isStreaming else right
-    if small is right or how in ("inner", "left"):
+    if how in ("inner", "left"):
         return _project_join(left, small, on, how, fill)
     base = _project_join(left, small, on, "left" if how == "full" else "inner", fill)
-    # Both broadcasts hold at most the keys of ``right``, which passed the size check above.
+    # Both key sets are no larger than ``right``, so its size check holds for them.
+    sized = F.broadcast if small is not right else lambda keys: keys
     right_keys = right.select(on).filter(F.col(on).isNotNull()).distinct()
-    seen = left.select(on).join(F.broadcast(right_keys), on, "left_semi").distinct()
-    lonely = right.join(F.broadcast(seen), on, "left_anti")
+    seen = left.select(on).join(sized(right_keys), on, "left_semi").distinct()
+    lonely = right.join(sized(seen), on, "left_anti")
     filler = []
     for field in left.schema.fields:
         if field.name == on:

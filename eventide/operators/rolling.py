@@ -126,21 +126,3 @@ def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
         *[_combine(a, F.col(f"_carry_{name}"), local[f"_local_{name}"]).alias(name)
           for name, a in aggs.items()])
     return out
-
-
-def first_by_order(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
-    """One row per key with ``cols`` taken from the key's row of smallest ``order``.
-
-    A grouped ``min_by`` with map-side partial aggregation, so a hot key costs one value per
-    task before the shuffle.
-    """
-    return (df.groupBy(*keys)
-            .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_first"))
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols]))
-
-
-def attach_per_key(df: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
-    """Join per-key values back to rows, NULL keys included."""
-    cond = [df[k].eqNullSafe(per_key[k]) for k in keys]
-    extra = [per_key[c] for c in per_key.columns if c not in keys]
-    return df.join(per_key, cond, "left").select(*[df[c] for c in df.columns], *extra)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import keyed_join
 from eventide.operators.latest import current_rows
 from eventide.session import job_folder
-from eventide.sources.current import compact, merge_run, write_delta
+from eventide.sources.current import merge_feed, merge_run
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import foreach_batch
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
 
@@ -96,9 +95,14 @@ def merge_watchlist(spark: SparkSession, path: str, listings: DataFrame) -> Data
 
 
 def watchlist_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Maintain the current watch list (one row per exact customer id) by upserting listings."""
-    return merge_watchlist(spark, path or job_folder(spark, "watchlist"),
-                           read_table(spark, folder, WATCH))
+    """Maintain the current watch list (one row per exact customer id) by upserting listings.
+
+    A rerun with the same ``path`` merges only listings that have landed since.
+    """
+    return merge_feed(spark, path or job_folder(spark, "watchlist"), read_stream(spark, folder, WATCH),
+                      "customer_id", "seq", ["account"], latest=True, count_as="times_listed",
+                      first_as="first_seq", last_as="last_seq").select(
+        "customer_id", "account", "first_seq", "last_seq", "times_listed")
 
 
 def merge_lost_cards(spark: SparkSession, path: str, reports: DataFrame) -> DataFrame:
@@ -109,9 +113,12 @@ def merge_lost_cards(spark: SparkSession, path: str, reports: DataFrame) -> Data
 
 
 def lost_card_status(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Keep the latest report per lost card."""
-    return merge_lost_cards(spark, path or job_folder(spark, "lost_card_status"),
-                            read_table(spark, folder, LOST))
+    """Keep the latest report per lost card; a rerun with the same ``path`` merges new reports."""
+    return merge_feed(spark, path or job_folder(spark, "lost_card_status"),
+                      read_stream(spark, folder, LOST), "card", "seq",
+                      ["status", "holder", "reported_at"], latest=True, count_as="reports",
+                      last_as="last_seq").select(
+        "card", "status", "holder", "reported_at", "last_seq", "reports")
 
 
 TXN_KEEP = ["seq", "event_ts", "city", "customer_id", "account", "card", "amount"]
@@ -124,20 +131,12 @@ def txn_dedup_merge(spark: SparkSession, folder: str, path: str | None = None,
 
     Each micro-batch folds its rows by txn_id and writes them as its own delta (cost grows with
     the batch, not the table); when the available input is drained the deltas are compacted
-    into the next version of the clean table. Rerun with the same ``path`` and ``checkpoint``
-    to resume after a stop; a replayed batch rewrites its own delta, so no id appears twice.
+    into the next version of the clean table. Rerun with the same ``path`` (and
+    ``checkpoint``, if given) to resume after a stop; a replayed batch rewrites its own delta, so no id appears twice.
     """
-    base = job_folder(spark, "txn_dedup_merge")
-    path = path or f"{base}/table"
-    how = {"latest": False, "count_as": "times_seen"}
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch, path, batch_id, "txn_id", "seq", TXN_KEEP, **how)
-
-    foreach_batch(read_stream(spark, folder, TXNS), each_batch,
-                  checkpoint or f"{base}/checkpoint")
-    return compact(spark, path, "txn_id", "seq", TXN_KEEP, **how).select(
-        "txn_id", *TXN_KEEP, "times_seen")
+    return merge_feed(spark, path or job_folder(spark, "txn_dedup_merge"),
+                      read_stream(spark, folder, TXNS), "txn_id", "seq", TXN_KEEP, checkpoint,
+                      latest=False, count_as="times_seen").select("txn_id", *TXN_KEEP, "times_seen")
 
 
 WATCHLIST_UPSERT_SQL = """

@@ -66,6 +66,8 @@ def run_count_batches(spark: SparkSession, folder: str, out: str, checkpoint: st
             stream = read_stream(spark, folder, TXNS, max_files_per_trigger)
             append_to_table(count_batch_stream(stream, size), out, checkpoint)
             break
+        except TimeoutError:
+            raise
         except Exception:
             attempts += 1
             if attempts > max_restarts:

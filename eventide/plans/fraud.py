@@ -8,25 +8,26 @@ Rules:
 * city_change: inside a customer's 10 s window, the transaction making the second city change
   and every later one.
 
-List rules are semi-joins against lookups that are re-read for every micro-batch, so listings
-that land while the job runs are seen by later transactions. Window rules are grouped
-aggregates keyed by (customer, window); a hot customer's rows are split by window.
+List rules are semi-joins in both directions: new transactions against the lists, and new listings
+against earlier transactions. Window rules are grouped aggregates keyed by (customer, window); a hot
+customer's rows are split by window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.joins import bounded_broadcast, semi_lookup
-from eventide.operators.windows import interval_ms, open_windows, time_windows
+from eventide.operators.windows import interval_ms, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.processors import (CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
                                            city_walk)
-from eventide.streaming.runner import (append_to_table, await_all, final_watermark, foreach_batch,
-                                       latest_by_key, updates_to_table, use_rocksdb)
+from eventide.streaming.runner import await_all, foreach_batch
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
 
@@ -96,35 +97,57 @@ def fraud_lost_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def _list_rule_stream(spark, folder, job, lookup_name, rule) -> DataFrame:
     base = job_folder(spark, job)
-    out = f"{base}/alerts"
+    return run_rules(spark, folder, base, lambda batch: rule(batch, read_table(spark, folder, lookup_name)),
+                     {lookup_name: rule}).dropDuplicates(["seq"])
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # The lookup is read again for every micro-batch, so it grows while the job runs.
-        lookup = read_table(spark, folder, lookup_name)
-        rule(batch, lookup).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    foreach_batch(read_stream(spark, folder, TXNS), each_batch, f"{base}/checkpoint")
-    return spark.read.parquet(out).drop("batch_id")
+def run_rules(spark: SparkSession, folder: str, base: str, on_txns: Callable[[DataFrame], DataFrame],
+              on_lists: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """All alerts so far of a job that follows the transactions and, with ``on_lists``, lists.
+
+    New transactions are checked by ``on_txns``, which sees the lists as they stand then. New
+    listings are matched against the transactions that have landed. So a pair is found whichever
+    came first, and may be found twice. Each micro-batch writes a folder of its own, which a replay
+    rewrites; ``base`` holds the checkpoints, so a later run goes on where this one ends.
+    """
+    def writer(feed: str, rule: Callable[[DataFrame], DataFrame]):
+        return lambda batch, i: rule(batch).write.mode("overwrite").parquet(
+            f"{base}/alerts/feed={feed}/batch_id={i}")
+
+    rules = {TXNS: on_txns} | {
+        name: lambda listings, rule=rule: rule(read_table(spark, folder, TXNS), listings)
+        for name, rule in (on_lists or {}).items()}
+    await_all([foreach_batch(read_stream(spark, folder, feed), writer(feed, rule),
+                             f"{base}/checkpoint/{feed}", wait=False) for feed, rule in rules.items()])
+    return spark.read.parquet(f"{base}/alerts").drop("feed", "batch_id")
+
 
+def in_same_windows(txns: DataFrame, batch: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """The ``txns`` that share a customer's event-time window with a row of ``batch``.
+
+    A window is counted anew from all its transactions whenever one arrives, however late.
+    """
+    start = F.window("event_ts", size).start
+    touched = batch.filter(F.col("event_ts").isNotNull()).select("customer_id", start.alias("_start")).distinct()
+    first, last = touched.agg(F.min("_start"), F.max("_start") + F.expr(f"interval {size}")).first()
+    # The range reaches the scan, so a batch of recent transactions reads recent ones.
+    return (txns.filter(F.col("event_ts").between(F.lit(first), F.lit(last))).withColumn("_start", start)
+            .join(touched, ["customer_id", "_start"], "left_semi").drop("_start"))
 
-def fraud_velocity(spark: SparkSession, folder: str, size: str = "10 seconds",
-                   threshold: int = 10, delay: str = "10 seconds") -> DataFrame:
+
+def fraud_velocity(spark: SparkSession, folder: str, size: str = "10 seconds", threshold: int = 10,
+                   checkpoint: str | None = None) -> DataFrame:
     """Customers with more than 10 transactions in one 10 s event-time window, as a stream.
 
-    Transactions are read as a stream and each alert is written once the watermark (largest
-    event time seen minus ``delay``) passes the end of its window. When the available input is
-    drained, the windows still open are closed too: they are the windows ending after the final
-    watermark, aggregated from a scan of only their rows (the event-time filter is pushed into
-    the scan).
+    Late transactions count however late they are. Pass the same ``checkpoint`` folder again to
+    resume a stopped job.
     """
-    base = job_folder(spark, "fraud_velocity")
-    stream = read_stream(spark, folder, TXNS)
-    query = append_to_table(velocity_alert_stream(stream, size, threshold, delay),
-                            f"{base}/closed", f"{base}/checkpoint")
-    closed = spark.read.parquet(f"{base}/closed")
-    return closed.unionByName(
-        open_windows(velocity_alerts, read_table(spark, folder, TXNS), "event_ts", size,
-                     final_watermark(query), threshold=threshold))
+    found = run_rules(spark, folder, checkpoint or job_folder(spark, "fraud_velocity"), lambda batch:
+                      velocity_alerts(in_same_windows(read_table(spark, folder, TXNS), batch, size),
+                                      size, threshold))
+    latest = F.max_by(F.struct("n", "first_seq", "first_txn_id"), "n").alias("_row")
+    return (found.groupBy("customer_id", "window_start", "window_end").agg(latest)
+            .select("customer_id", "window_start", "window_end", "_row.*"))
 
 
 def fraud_city_change(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:
@@ -146,45 +169,39 @@ ALERT_COLUMNS = ["rule", "customer_id", "seq", "txn_id", "event_ts", "measure"]
 
 
 def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                 size: str = "10 seconds", threshold: int = 10,
-                 watermark: str = "3 days") -> DataFrame:
-    """All four rules as one streaming job writing one typed alert feed.
-
-    Three streaming queries run side by side over the transaction feed under one checkpoint
-    folder: the list rules (``foreachBatch``, lookups re-read per micro-batch), the velocity
-    counts (an update-mode aggregate per customer and window holding a count and the first row),
-    and the city walk (``applyInPandasWithState`` per customer, holding for each open window
-    only its last city and change count, dropped once behind the watermark). No state gathers a
-    window's rows. Every sink commits a
-    micro-batch once or rewrites its own folder on replay, so a restart from the checkpoint
-    neither loses nor repeats alerts. ``watermark`` bounds window state: rows arriving more than
-    that behind the latest event time are dropped as late (transactions land at most a few days
-    late, hence 3 days). Pass the same ``checkpoint`` folder again to resume a stopped job.
+                 size: str = "10 seconds", threshold: int = 10) -> DataFrame:
+    """All four rules as one streaming job with one typed alert feed.
+
+    Transactions and both lists are streams (see ``run_rules``): a listing that lands later alerts
+    on earlier transactions too, and a late transaction has its window counted anew. No state is
+    held between micro-batches, and a hot customer's rows are split by window. Pass the same
+    ``checkpoint`` folder again to resume a stopped job; any split of the input into runs gives the
+    same alerts.
     """
-    base = checkpoint or job_folder(spark, "fraud_alerts")
-    txns = read_stream(spark, folder, TXNS)
-    use_rocksdb(spark)
-
-    def list_rules(batch: DataFrame, batch_id: int) -> None:
-        watch = read_table(spark, folder, WATCH)
-        lost = read_table(spark, folder, LOST)
-        a = alarmed_customer_alerts(batch, watch).select(
-            F.lit("alarmed_customer").alias("rule"), "customer_id", "seq", "txn_id", "event_ts",
-            F.lit(None).cast("bigint").alias("measure"))
-        b = lost_card_alerts(batch, lost).select(
-            F.lit("lost_card").alias("rule"), "customer_id", "seq", "txn_id", "event_ts",
-            F.lit(None).cast("bigint").alias("measure"))
-        a.unionByName(b).write.mode("overwrite").parquet(f"{base}/lists/batch_id={batch_id}")
-
-    timed = txns.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", watermark)
-    await_all([
-        foreach_batch(txns, list_rules, f"{base}/checkpoint/lists", wait=False),
-        updates_to_table(velocity_counts(timed, size), f"{base}/velocity",
-                         f"{base}/checkpoint/velocity", wait=False),
-        append_to_table(city_change_stream(timed, size), f"{base}/cities",
-                        f"{base}/checkpoint/cities", wait=False),
-    ])
-    return collect_alerts(spark, base, threshold)
+    def alerts(rows: DataFrame, rule: str, measure: str = "null", seq: str = "seq",
+               txn_id: str = "txn_id", event_ts: str = "event_ts") -> DataFrame:
+        return rows.selectExpr(f"'{rule}' as rule", "customer_id", f"{seq} as seq", f"{txn_id} as txn_id",
+                               f"{event_ts} as event_ts", f"cast({measure} as bigint) as measure")
+
+    def alarmed(txns: DataFrame, watch: DataFrame) -> DataFrame:
+        return alerts(alarmed_customer_alerts(txns, watch), "alarmed_customer")
+
+    def lost(txns: DataFrame, reports: DataFrame) -> DataFrame:
+        return alerts(lost_card_alerts(txns, reports), "lost_card")
+
+    def on_txns(batch: DataFrame) -> DataFrame:
+        rows = in_same_windows(read_table(spark, folder, TXNS), batch, size)
+        fast = velocity_counts(rows, size).filter(F.col("n") > threshold)
+        return (alarmed(batch, read_table(spark, folder, WATCH))
+                .unionByName(lost(batch, read_table(spark, folder, LOST)))
+                .unionByName(alerts(fast, "velocity", "n", "first_seq", "first_txn_id", "first_event_ts"))
+                .unionByName(alerts(city_changes(rows, size), "city_change", "changes")))
+
+    found = run_rules(spark, folder, checkpoint or job_folder(spark, "fraud_alerts"), on_txns,
+                      {WATCH: alarmed, LOST: lost})
+    # Windows only gain transactions, so of an alert found again the largest measure holds.
+    return (found.groupBy(*ALERT_COLUMNS[:-1]).agg(F.max("measure").alias("measure"))
+            .select(*ALERT_COLUMNS))
 
 
 def city_change_stream(timed: DataFrame, size: str = "10 seconds",
@@ -200,20 +217,6 @@ def city_change_stream(timed: DataFrame, size: str = "10 seconds",
         "append", GroupStateTimeout.NoTimeout)
 
 
-def collect_alerts(spark: SparkSession, base: str, threshold: int = 10) -> DataFrame:
-    """The alert feed of a ``fraud_alerts`` run: list alerts plus the window alerts."""
-    lists = spark.read.parquet(f"{base}/lists").select(*ALERT_COLUMNS)
-    vel = latest_by_key(spark, f"{base}/velocity", ["window_start", "window_end", "customer_id"])
-    vel = vel.filter(F.col("n") > threshold).select(
-        F.lit("velocity").alias("rule"), "customer_id", F.col("first_seq").alias("seq"),
-        F.col("first_txn_id").alias("txn_id"), F.col("first_event_ts").alias("event_ts"),
-        F.col("n").cast("bigint").alias("measure"))
-    city = spark.read.schema(CITY_WALK_OUTPUT_SCHEMA).parquet(f"{base}/cities").select(
-        F.lit("city_change").alias("rule"), "customer_id", "seq", "txn_id", "event_ts",
-        F.col("changes").cast("bigint").alias("measure"))
-    return lists.unionByName(vel).unionByName(city)
-
-
 # ---------------------------------------------------------------- watch list as of arrival
 
 def as_of_listing(txns: DataFrame, watch: DataFrame) -> DataFrame:

@@ -28,8 +28,10 @@ CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 
 def is_json_object(value) -> F.Column:
-    """True where the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(value).isNotNull()
+    """True where the text parses as a JSON object (not an array, scalar or broken
+    text, and nothing after the object)."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.json_object_keys(value).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:

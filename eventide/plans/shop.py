@@ -32,11 +32,14 @@ def _sales(spark: SparkSession, folder: str) -> DataFrame:
 def running_sum_rows(df: DataFrame, key: str = "month",
                      bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """seq, key, profit_sum so far, category and product of the key's first row."""
-    rows = R.running(df.select("seq", key, "profit"), [key], "seq",
-                     {"profit_sum": R.rsum(F.col("profit").cast("long"))}, bucket_rows)
-    first = R.first_by_order(df, [key], "seq", ["category", "product"])
-    return R.attach_per_key(rows, first, [key]).select("seq", key, "profit_sum", "category",
-                                                       "product")
+    return _with_first_row(df, key, "profit_sum", R.rsum(F.col("profit").cast("long")), bucket_rows)
+
+
+def _with_first_row(df: DataFrame, key: str, name: str, agg: R.Agg, bucket_rows: int) -> DataFrame:
+    # The smallest (seq, category, product) so far is the key's first row, found in the same scan.
+    rows = R.running(df.select("seq", key, "profit", "category", "product"), [key], "seq",
+                     {name: agg, "_first": R.rmin(F.struct("seq", "category", "product"))}, bucket_rows)
+    return rows.select("seq", key, name, "_first.category", "_first.product")
 
 
 def running_extreme_rows(df: DataFrame, kind: str, key: str = "month",
@@ -44,9 +47,7 @@ def running_extreme_rows(df: DataFrame, kind: str, key: str = "month",
     """seq, key, profit_min or profit_max so far, category and product of the key's first row."""
     name = f"profit_{kind}"
     agg = R.rmin("profit") if kind == "min" else R.rmax("profit")
-    rows = R.running(df.select("seq", key, "profit"), [key], "seq", {name: agg}, bucket_rows)
-    first = R.first_by_order(df, [key], "seq", ["category", "product"])
-    return R.attach_per_key(rows, first, [key]).select("seq", key, name, "category", "product")
+    return _with_first_row(df, key, name, agg, bucket_rows)
 
 
 def running_holder_rows(df: DataFrame, kind: str, key: str = "month",

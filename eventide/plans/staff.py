@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators import rolling as R
 from eventide.operators.joins import anti_lookup
 from eventide.session import job_folder
-from eventide.sources.current import merge_run
+from eventide.sources.current import merge_feed, merge_run
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.runner import foreach_batch
 
@@ -45,7 +45,8 @@ def headcount_excluding(spark: SparkSession, folder: str) -> DataFrame:
 
     foreach_batch(read_stream(spark, folder, ROSTER), each_batch, f"{base}/checkpoint")
     kept = spark.read.parquet(f"{base}/kept").drop("batch_id")
-    return headcount_rows(kept)
+    # Exclusions that landed after a record's micro-batch count too.
+    return headcount_rows(kept_roster(kept, read_table(spark, folder, EXCLUDED)))
 
 
 def merge_roster(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
@@ -56,9 +57,12 @@ def merge_roster(spark: SparkSession, path: str, records: DataFrame) -> DataFram
 
 
 def staff_roster_current(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Current roster: each employee's latest record, its seq and number of versions."""
-    return merge_roster(spark, path or job_folder(spark, "staff_roster_current"),
-                        read_table(spark, folder, ROSTER))
+    """Current roster: each employee's latest record, its seq and number of versions. A rerun with
+    the same ``path`` merges only records that have landed since."""
+    return merge_feed(spark, path or job_folder(spark, "staff_roster_current"),
+                      read_stream(spark, folder, ROSTER), "emp_id", "seq", ROSTER_KEEP, latest=True,
+                      count_as="versions", last_as="last_seq").select(
+        "emp_id", *ROSTER_KEEP, "last_seq", "versions")
 
 
 HEADCOUNT_EXCLUDING_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.latest import combine_current, current_rows, merge_current, rank_column
+from eventide.streaming.runner import foreach_batch
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -53,6 +54,18 @@ def write_delta(increment: DataFrame, path: str, batch_id: int, key: str, order:
         f"{path}/deltas/batch_id={batch_id}")
 
 
+def merge_feed(spark: SparkSession, path: str, feed: DataFrame, key: str, order: str,
+               keep: list[str], checkpoint: str | None = None, **how) -> DataFrame:
+    """Upsert what is new in the streamed ``feed`` into the current table at ``path``.
+
+    The checkpoint (below ``path`` unless given) remembers which input has been merged, so a rerun
+    merges nothing twice and a grown feed gives the table that one run over all of it would.
+    """
+    foreach_batch(feed, lambda batch, i: write_delta(batch, path, i, key, order, keep, **how),
+                  checkpoint or f"{path}/_checkpoint")
+    return compact(spark, path, key, order, keep, **how)
+
+
 def compact(spark: SparkSession, path: str, key: str, order: str, keep: list[str],
             **how) -> DataFrame | None:
     """Fold the deltas written since the current version into a new version and return it."""

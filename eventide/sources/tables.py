@@ -7,8 +7,6 @@ a job selects (Parquet column pruning) with its filters pushed into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType, DoubleType)
@@ -58,6 +56,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isFile()
+
+
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read feed ``name`` as a stream of new files, with its declared schema.
@@ -70,7 +75,7 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A single-file feed: watch its folder and select the file by name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)

@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 900
-
 
 def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (spills to local disk, snapshots to the checkpoint);
@@ -30,10 +28,12 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; stop it and fail if it does not in time."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def await_done(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, however long its input takes. With a
+    ``timeout_s``, stop it and fail if it does not finish in time."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s}s")
     if query.exception() is not None:
@@ -44,7 +44,7 @@ def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> Str
 def append_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
                     partition_by: list[str] | None = None, fmt: str = "parquet",
                     options: dict[str, str] | None = None,
-                    timeout_s: int = DEFAULT_TIMEOUT_S, wait: bool = True) -> StreamingQuery:
+                    timeout_s: int | None = None, wait: bool = True) -> StreamingQuery:
     """Stream ``df`` in append mode into files at ``path`` and wait until input is drained."""
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path)
@@ -60,7 +60,7 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None
 
 
 def updates_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                     mode: str = "update", timeout_s: int = DEFAULT_TIMEOUT_S,
+                     mode: str = "update", timeout_s: int | None = None,
                      wait: bool = True) -> StreamingQuery:
     """Stream an aggregation in update mode, logging each micro-batch's changed rows at ``path``.
 
@@ -93,7 +93,7 @@ def _start_without_idle_batches(writer) -> StreamingQuery:
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None, mode: str = "append",
-                  timeout_s: int = DEFAULT_TIMEOUT_S, wait: bool = True) -> StreamingQuery:
+                  timeout_s: int | None = None, wait: bool = True) -> StreamingQuery:
     """Run ``fn`` on every micro-batch of ``df`` until the available input is drained."""
     writer = (df.writeStream.outputMode(mode).foreachBatch(fn)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -103,7 +103,7 @@ def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoin
     return await_done(query, timeout_s) if wait else query
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def await_all(queries: list[StreamingQuery], timeout_s: int | None = None) -> None:
     """Wait for several concurrently running ``availableNow`` queries; stop all on a failure."""
     try:
         for q in queries:

@@ -108,15 +108,14 @@ def test_alert_job_restarts_and_sees_growing_lookups(spark):
     land(spark, landing, "lost_cards", [(2, T0, "card3", T0, None, "Lost")])
     land(spark, landing, "card_txns", rows[:120])
     fraud.fraud_alerts(spark, landing, checkpoint=state)
-    # A listing lands while the job is stopped; later transactions must see it.
+    # A listing lands while the job is stopped; earlier transactions count as well as later ones.
     land(spark, landing, "watch_customers", [(3, T0, "hot", "x")])
     land(spark, landing, "card_txns", rows[120:])
     out = fraud.fraud_alerts(spark, landing, checkpoint=state)
     got = sorted(tuple(r) for r in out.collect())
     assert len(got) == len(set(got))
     listed = [r for r in got if r[0] == "alarmed_customer"]
-    hot_late = {r[0] for r in rows[120:] if r[5] == "hot"}
-    assert {r[2] for r in listed if r[1] == "hot"} == hot_late
+    assert {r[2] for r in listed if r[1] == "hot"} == {r[0] for r in rows if r[5] == "hot"}
     table = spark.createDataFrame(rows, SCHEMAS["card_txns"])
     velocity = fraud.velocity_alerts(table).count()
     assert len([r for r in got if r[0] == "velocity"]) == velocity
@@ -292,3 +291,42 @@ def test_watermark_jobs_report_every_window_of_a_finished_feed(spark, sf001):
     assert asc == sorted(tuple(r) for r in ew.amount_windows(table, "5 seconds").collect())
     bounded = sorted(tuple(r) for r in ew.watermark_bounded(spark, sf001).collect())
     assert bounded == sorted(tuple(r) for r in ew.amount_sessions(table, 10.0).collect())
+
+
+def test_upsert_jobs_can_be_rerun_and_grow(spark):
+    # Listings invented for the test; the second run has nothing new, the third one more row.
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    land(spark, landing, "watch_customers", [(1, T0, "a", "x"), (2, T0, "a", None), (3, T0, "b", "y")])
+    for _ in range(2):
+        got = cards.watchlist_upsert(spark, landing, path)
+        assert sorted(tuple(r) for r in got.collect()) == [("a", None, 1, 2, 2), ("b", "y", 3, 3, 1)]
+    land(spark, landing, "watch_customers", [(4, T0, "b", "z")])
+    got = cards.watchlist_upsert(spark, landing, path)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", None, 1, 2, 2), ("b", "z", 3, 4, 2)]
+
+
+def test_both_sizes_of_lookup_give_the_same_join(spark):
+    from eventide.operators.joins import keyed_join
+    left = spark.createDataFrame([("k", 1), ("k", 2), (None, 3), ("l", 4)], "card string, seq int")
+    right = spark.createDataFrame([("k", "x"), ("m", "y"), (None, "z")], "card string, status string")
+    for how in ("inner", "left", "right", "full"):
+        small, large = (sorted(map(str, keyed_join(left, right, "card", how, row_limit=n).collect()))
+                        for n in (10, 0))
+        assert small == large
+
+
+def test_only_a_single_json_object_is_valid(spark):
+    from eventide.plans.posts import is_json_object
+    from pyspark.sql import functions as F
+    lines = ['{"id":1}', '{"id":1} xyz', '{"id":1},{"id":2}', "[1]", "3", '{"id":', ""]
+    df = spark.createDataFrame([(x,) for x in lines], "value string").filter(is_json_object(F.col("value")))
+    assert [r.value for r in df.collect()] == lines[:1]
+
+
+def test_lines_with_inner_carriage_returns_stay_whole(spark):
+    from eventide.plans.lines import word_count_prefix
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(spark, landing, "landed_lines", [("messages/a.txt", 1, T0, "No\rway, made up"), ("messages/a.txt", 2, T0, "No")])
+    got = sorted(tuple(r) for r in word_count_prefix(spark, landing).collect())
+    assert got == [("No", 1), ("No\rway, made up", 1)]
