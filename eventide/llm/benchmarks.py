@@ -13,6 +13,7 @@ in several indexes one after the other, each against all documents.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -98,30 +99,24 @@ class ItemIndex:
                 break
             while n + 1 < len(cursors) and cursors[n + 1][0] == pivot:
                 n += 1
-            ahead = cursors[: n + 1]
-            if sum(c[4][self.seek(c, pivot) // POSTINGS] for c in ahead if c[0] <= pivot
-                   and self.seek(c, pivot) < len(c[2])) >= least:
-                score = 0.0
-                for c in ahead:
-                    at = self.seek(c, pivot)
-                    if at < len(c[2]) and c[2][at] == pivot:
-                        score += c[3][at]
+            # Where each of these lists goes on from the pivot.
+            ahead = [(c, bisect_left(c[2], pivot, c[1])) for c in cursors[: n + 1]]
+            blocks = [(c, at // POSTINGS) for c, at in ahead if at < len(c[2])]
+            after = pivot + 1
+            if sum(c[4][block] for c, block in blocks) >= least:
+                score = sum(c[3][at] for c, at in ahead if at < len(c[2]) and c[2][at] == pivot)
                 if score >= least:
                     found.append((pivot, score))
-            for c in ahead:
-                c[1] = self.seek(c, pivot + 1)
+            else:  # nor can any item score enough up to where the first of these blocks ends
+                after = 1 + min(c[2][min((block + 1) * POSTINGS, len(c[2])) - 1] for c, block in blocks)
+                if n + 1 < len(cursors):
+                    after = min(after, cursors[n + 1][0])
+            for c, at in ahead:
+                c[1] = bisect_left(c[2], after, at)
                 c[0] = c[2][c[1]] if c[1] < len(c[2]) else -1
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
-    @staticmethod
-    def seek(cursor: list, item: int) -> int:
-        """The place of the first entry of the cursor's list at or after ``item``."""
-        at, places = cursor[1], cursor[2]
-        while at < len(places) and places[at] < item:
-            at += 1
-        return at
-
     def search(self, words: list[bytes], least: float,
                least_overlap: float) -> dict[int, tuple[float, float, float]]:
         """The items that a document holds: place to score, question and answer overlap."""
