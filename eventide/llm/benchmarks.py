@@ -3,7 +3,8 @@
 The benchmark items form a BM25 inverted index. Documents are read as overlapping passages, each
 passage is a query, and every item above a threshold is retrieved with block-max WAND: posting
 lists are walked together, and items or whole blocks whose best possible score stays below the
-threshold are skipped. Retrieved items count as leaked only if the passage really holds most of
+threshold are skipped. The same bounds, kept for each word and each part of the index, tell for many
+passages at once which parts need to be walked at all. Retrieved items count as leaked only if the passage really holds most of
 the question's and the answer's word sequences.
 
 The index is broadcast, so it takes at most ``INDEX_BYTES`` of item text; more items are searched
@@ -16,6 +17,7 @@ import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ LEAST_SCORE = 0.5  # share of the score that an item would get for itself
 LEAST_OVERLAP = 0.5
 SEQUENCE_WORDS = 3
 POSTINGS = 64  # in a block
+PARTS = 64  # of an index, each with an upper bound of what a passage can score there
+TABLE_WORDS = 30_000  # words of passages that are bounded at once
 K1, B = 1.2, 0.75
 _PLAIN = bytes.maketrans(b".,;:!?\"'()[]{}-", b" " * 15)
 
@@ -65,7 +69,6 @@ class ItemIndex:
         self.longest = max(lengths, default=1)
         mean = sum(lengths) / max(1, len(lengths))
         held = Counter(w for t in texts for w in t)
-        self.lists: dict[bytes, tuple[list[int], list[float], list[float]]] = {}
         lists = defaultdict(list)
         for place, (text, length) in enumerate(zip(texts, lengths)):
             own = {w: math.log(1 + (len(texts) - held[w] + 0.5) / (held[w] + 0.5)) * n * (K1 + 1)
@@ -73,19 +76,29 @@ class ItemIndex:
             most = sum(own.values())
             for word, score in own.items():
                 lists[word].append((place, score / most))
+        # Words are numbered from 1; 0 is any word that no item has.
         self.numbers = {word: n for n, word in enumerate(lists, 1)}
-        self.words = [b"", *lists]
-        for word, entries in lists.items():
+        self.lists: list[tuple[list[int], list[float], list[float]]] = [([], [], [])]
+        self.part_items = -(-len(texts) // PARTS) or 1
+        self.best = np.zeros((len(lists) + 1, PARTS), dtype=np.float32)
+        for n, entries in enumerate(lists.values(), 1):
             places, scores = map(list, zip(*entries))
-            self.lists[word] = (places, scores, [max(scores[i:i + POSTINGS])
-                                                 for i in range(0, len(scores), POSTINGS)])
-        self.best = np.array([0.0, *(max(blocks) for _, _, blocks in self.lists.values())])
-
-    def retrieve(self, words: set[bytes], least: float) -> list[tuple[int, float]]:
-        """All items that score ``least`` or more for a passage of these words."""
+            self.lists.append((places, scores, [max(scores[i:i + POSTINGS])
+                                                for i in range(0, len(scores), POSTINGS)]))
+            np.maximum.at(self.best[n], np.array(places) // self.part_items, scores)
+
+    def retrieve(self, words: list[int], least: float, part: int) -> list[tuple[int, float]]:
+        """All items of a part of the index that score ``least`` or more for a passage of these
+        words."""
+        start, stop = part * self.part_items, (part + 1) * self.part_items
         # Each cursor: the current item, the place in the list, the list, its scores, the best of
-        # each block and the best of all.
-        cursors = [[own[0][0], 0, *own, max(own[2])] for w in words if (own := self.lists.get(w))]
+        # each block and the best in this part.
+        cursors = []
+        for word in words:
+            if best := float(self.best[word, part]):
+                places, scores, blocks = self.lists[word]
+                at = bisect_left(places, start)
+                cursors.append([places[at], at, places, scores, blocks, best])
         found = []
         while cursors:
             cursors.sort(key=lambda c: c[0])
@@ -113,27 +126,40 @@ class ItemIndex:
                     after = min(after, cursors[n + 1][0])
             for c, at in ahead:
                 c[1] = bisect_left(c[2], after, at)
-                c[0] = c[2][c[1]] if c[1] < len(c[2]) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
+                c[0] = c[2][c[1]] if c[1] < len(c[2]) else stop
+            cursors = [c for c in cursors if c[0] < stop]
         return found
 
+    def to_walk(self, numbers: np.ndarray, starts: np.ndarray,
+                least: float) -> Iterator[tuple[int, list[int], int]]:
+        """The passages from ``starts`` on that an item may match: the start, the distinct words and
+        the part of the index to walk."""
+        spans = starts[:, None] + np.arange(2 * self.longest)
+        table = np.append(numbers, 0)[np.minimum(spans, len(numbers))]
+        table.sort(axis=1)
+        table[:, 1:][table[:, 1:] == table[:, :-1]] = 0
+        rows, columns = np.nonzero(table)
+        if len(rows):
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            sums = np.add.reduceat(self.best[table[rows, columns]], firsts)
+            for row, part in np.argwhere(sums >= least).tolist():
+                row = rows[firsts[row]]
+                yield int(starts[row]), table[row][table[row] > 0].tolist(), part
+
     def search(self, words: list[bytes], least: float,
                least_overlap: float) -> dict[int, tuple[float, float, float]]:
         """The items that a document holds: place to score, question and answer overlap."""
-        numbers = np.fromiter(map(self.numbers.get, words, [0] * len(words)), np.int64, len(words))
-        sums = np.concatenate([[0.0], np.cumsum(self.best[numbers])])
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
+        step = TABLE_WORDS // (2 * self.longest) or 1
         leaks: dict[int, tuple[float, float, float]] = {}
-        for at in np.flatnonzero(sums[ends] - sums[starts] >= least - 1e-9).tolist():
-            kinds = np.unique(numbers[starts[at]:ends[at]])
-            if self.best[kinds].sum() < least - 1e-9:
-                continue
-            passage = words[starts[at]:ends[at]]
-            for place, score in self.retrieve({self.words[k] for k in kinds.tolist()}, least - 1e-9):
-                question, answer = (overlap(p, passage) for p in self.parts[place])
-                if min(question, answer) >= least_overlap:
-                    leaks[place] = max(leaks.get(place, (0.0,)), (score, question, answer))
+        for i in range(0, len(starts), step):
+            for at, kinds, part in self.to_walk(numbers, starts[i:i + step], least - 1e-5):
+                passage = words[at:at + 2 * self.longest]
+                for place, score in self.retrieve(kinds, least - 1e-9, part):
+                    question, answer = (overlap(p, passage) for p in self.parts[place])
+                    if min(question, answer) >= least_overlap:
+                        leaks[place] = max(leaks.get(place, (0.0,)), (score, question, answer))
         return leaks
 
 

@@ -273,13 +273,14 @@ def test_benchmark_retrieval_equals_scoring_every_item():
     text = lambda n: b" ".join(rng.choice(common if rng.random() < 0.5 else rare) for _ in range(n))
     index = benchmarks.ItemIndex([(i, text(rng.randint(5, 30)), text(4)) for i in range(150)])
     for _ in range(200):
-        own = set(text(rng.randint(1, 300)).split())
+        own = {index.numbers[w] for w in text(rng.randint(1, 300)).split() if w in index.numbers}
         for least in (0.2, 0.5):
             scores = Counter()
             for w in own:
-                for place, score in zip(*index.lists.get(w, ([], [], []))[:2]):
+                for place, score in zip(*index.lists[w][:2]):
                     scores[place] += score
-            assert {p for p, _ in index.retrieve(own, least)} == {p for p, s in scores.items() if s >= least}
+            found = [p for part in range(benchmarks.PARTS) for p, _ in index.retrieve([*own], least, part)]
+            assert sorted(found) == sorted(p for p, s in scores.items() if s >= least)
 
 
 def test_leaks(spark, sf001, empty):
