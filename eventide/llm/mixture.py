@@ -106,7 +106,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = M
     docs = docs.drop("size", "source_size", "target", "taken")
     sized = docs.select(F.col(source).alias("source"), random_key(doc_id, seed).alias("key"),
                         word_count(text).alias("size"))
-    cuts = source_cuts(stored(sized, "sizes"), weights, max_epochs).select(
+    # As a stored table the cuts have a known size, so they are broadcast without moving the texts.
+    cuts = stored(source_cuts(stored(sized, "sizes"), weights, max_epochs), "cuts").select(
         F.struct("source", "source_size", "target", "epochs", "cut_key", "cut_words", "cut_size")
         .alias("_cut"))
     key, size = random_key(doc_id, seed), F.col("size")
