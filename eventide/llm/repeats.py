@@ -5,8 +5,8 @@ start in a document of smaller doc_id.
 
 1. *Which phrases recur.* Every window is marked by the phrase of ``PHRASE_WORDS`` words in it with
    the smallest hash. Equal windows have equal marks, and neighbouring windows mostly share theirs,
-   so marks are some twenty times fewer than words. Marks found in two documents set a bit of a
-   filter of fixed size; a bit set by chance costs work, not correctness.
+   so marks are some twenty times fewer than words. Each block of documents looks up corpus-wide
+   which of its marks another document has too.
 2. *Confirm recurring passages.* Windows with such a mark are looked up corpus-wide by hash: which
    document has them first?
 3. *Locate every occurrence.* Each block of documents is a shard with its own Aho-Corasick
@@ -25,11 +25,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
                                  unpack)
+from eventide.llm.tables import stored
 from eventide.llm.words import hash_texts, offsets
 
 WINDOW_WORDS = 50
 PHRASE_WORDS = 10
-FILTER_BITS = 28  # the filter has 2**28 bits, 32 MB, whatever the input
 NO_ID = np.iinfo(np.int64).max  # a document without doc_id comes after all others
 UNIQUE = -1
 _FACTOR = 0x9E3779B97F4A7C15
@@ -77,29 +77,34 @@ class Windows:
         self.marks = (sliding_min(self.phrases, size - min(PHRASE_WORDS, size) + 1)
                       if n else np.empty(0, np.uint64))
 
-    def marked(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each mark with a document that has it; repeats next to each other are left out."""
-        at = np.flatnonzero(self.whole)
-        marks, ids = self.marks[at], self.ids[self.doc[at]]
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (marks[1:] != marks[:-1]) | (ids[1:] != ids[:-1])
-        return marks[new], ids[new]
-
-    def candidates(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct windows whose mark is in the filter, sorted by hash: the hash, the smallest and
-        largest doc_id here, and a position that has it."""
-        at = np.flatnonzero(self.whole)
-        slot = self.marks[at] >> np.uint64(64 - FILTER_BITS)
-        at = at[(bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)]
+    def distinct(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct ``keys`` of the windows ``at``, sorted: the key, the smallest and largest
+        doc_id that has it here, and a position of it."""
         if not len(at):
             return np.empty(0, np.uint64), np.empty((0, 2), np.int64), at
-        keys, ids = run_hashes(self.hashes, self.size)[at], self.ids[self.doc[at]]
         order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], ids[order]
+        keys, ids = keys[order], self.ids[self.doc[at[order]]]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         span = np.stack([np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)], axis=1)
         return keys[starts], span, at[order[starts]]
 
+    def marked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct marks. Neighbours that share a mark and a document count once."""
+        at = np.flatnonzero(self.whole)
+        marks, doc = self.marks[at], self.doc[at]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (marks[1:] != marks[:-1]) | (doc[1:] != doc[:-1])
+        return self.distinct(marks[new], at[new])
+
+    def candidates(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct windows, by hash, whose mark another document has; ``first`` is what the
+        corpus answers to ``marked``."""
+        at = np.flatnonzero(self.whole)
+        if len(first):
+            shared = self.marked()[0][first != UNIQUE]
+            at = at[np.isin(self.marks[at], shared)]
+        return self.distinct(run_hashes(self.hashes, self.size)[at], at)
+
     def repeated(self, keys: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Which words lie in a window that ``first`` says an earlier document has. ``keys`` are
         recurring windows in order, ``at`` a position of each."""
@@ -132,27 +137,8 @@ class Windows:
         return np.cumsum(gone[:-1]) > 0
 
 
-def recurring_marks(blocks: DataFrame, size: int, doc_id: str, text: str) -> np.ndarray:
-    """The bit filter of the marks that two documents share."""
-
-    def batches(source):
-        for batch in source:
-            for packed in batch.column("packed").to_pylist():
-                marks, ids = Windows(unpack(packed), size, doc_id, text).marked()
-                yield pa.record_batch([pa.array(marks.view(np.int64)), pa.array(ids)], ["mark", "id"])
-
-    shared = (blocks.mapInArrow(batches, "mark long, id long").groupBy("mark")
-              .agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi"))
-    slots = shared.select(F.shiftrightunsigned("mark", 64 - FILTER_BITS).alias("slot"))
-    filled = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    bits[filled.column("place").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def first_holders(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The smallest doc_id that has a window, or UNIQUE where only one document has it."""
+    """The smallest doc_id that has a key, or UNIQUE where only one document has it."""
     span = numbers.reshape(-1, 2)[order]
     low, high = np.minimum.reduceat(span[:, 0], starts), np.maximum.reduceat(span[:, 1], starts)
     return spread(np.where(low < high, low, UNIQUE), order, starts)
@@ -171,23 +157,27 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, doc_id: str = "doc
     docs = docs.drop("n_words", "n_removed")
     blocks = pack(docs, text)
     bits = bucket_bits(blocks.count())
-    filled = docs.sparkSession.sparkContext.broadcast(recurring_marks(blocks, size, doc_id, text))
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()),
                          StructField("n_removed", LongType())])
 
-    def asked(source):
+    def windows(left: pa.Table) -> Windows:
+        return Windows(unpack(left.column("packed")[0].as_py()), size, doc_id, text)
+
+    def ask_marks(source):
         for batch in source:
             for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                own = Windows(unpack(packed), size, doc_id, text)
-                keys, span, _ = own.candidates(filled.value)
-                yield pieces(block, keys, span, bits)
+                yield pieces(block, *Windows(unpack(packed), size, doc_id, text).marked()[:2], bits)
+
+    def ask_windows(left: pa.Table, right: pa.Table) -> pa.Table:
+        keys, span, _ = windows(left).candidates(joined(right, np.int64))
+        return pa.Table.from_batches([pieces(left.column("block")[0].as_py(), keys, span, bits)])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        own = Windows(unpack(left.column("packed")[0].as_py()), size, doc_id, text)
-        first = joined(right, np.int64)
+        own, kind = windows(left), np.asarray(right.column("kind"))
+        marks, first = (joined(right.filter(pa.array(kind == k)), np.int64) for k in (0, 1))
         gone = np.zeros(len(own.hashes), dtype=bool)
         if len(first):
-            keys, _, at = own.candidates(filled.value)
+            keys, _, at = own.candidates(marks)
             known = first != UNIQUE
             gone = own.repeated(keys[known], first[known], at[known])
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[own.edges])
@@ -203,8 +193,14 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, doc_id: str = "doc
         return rows.append_column("n_words", pa.array(own.counts)).append_column(
             "n_removed", pa.array(removed))
 
-    answers = combine(blocks.mapInArrow(asked, PIECE), np.dtype(np.int64), first_holders)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    def answered(sent: DataFrame, name: str) -> DataFrame:
+        return stored(combine(sent, np.dtype(np.int64), first_holders), name)
+
+    by_block = blocks.groupBy("block")
+    marks = answered(blocks.mapInArrow(ask_marks, PIECE), "marks")
+    found = answered(by_block.cogroup(marks.groupBy("block")).applyInArrow(ask_windows, PIECE), "windows")
+    answers = marks.withColumn("kind", F.lit(0)).union(found.withColumn("kind", F.lit(1)))
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

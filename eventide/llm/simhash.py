@@ -128,9 +128,15 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def stars(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         if rows.shape[1] > 1:
-            found = [*close_pairs(rows[0], rows[1].view(np.uint64), max_bits)]
-            if any(len(a) for a, _ in found):
-                a, b = local_stars(*(np.concatenate(side).view(np.int64) for side in zip(*found)))
+            a = b = np.empty(0, dtype=np.int64)
+            held = 0
+            for more in close_pairs(rows[0], rows[1].view(np.uint64), max_bits):
+                a, b = (np.concatenate([x, y.view(np.int64)]) for x, y in zip((a, b), more))
+                if len(a) > 2 * held + PAIR_ROWS:  # many links of few fingerprints
+                    a, b = local_stars(a, b)
+                    held = len(a)
+            if len(a):
+                a, b = local_stars(a, b)
                 yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     choices = F.explode(F.array(*[
