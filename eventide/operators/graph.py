@@ -1,4 +1,4 @@
-"""Directed graphs as edge tables, and single-source shortest paths by frontier rounds.
+"""Graphs as edge tables: single-source shortest paths by frontier rounds, and connected components.
 
 A graph is an edge DataFrame ``(src, dst, weight)``; its vertices are all edge endpoints.
 Shortest paths run Bellman-Ford style rounds: the frontier (vertices whose distance improved in
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import stored
+
 
 def edges_from_pairs(pairs: DataFrame, a: str, b: str, weight: float = 1.0) -> DataFrame:
     """Both directed edges for every distinct non-NULL pair (a, b), each once, with ``weight``."""
@@ -60,3 +62,30 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
 def at_distance(distances: DataFrame, d: float) -> DataFrame:
     """Vertices whose distance is exactly ``d``."""
     return distances.filter(F.col("distance") == F.lit(float(d))).select("vertex")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b): the smallest node it can reach.
+
+    Alternates two steps until nothing changes: every node ties its larger neighbours, then its
+    smaller ones, to the smallest node it sees. Groups shrink to stars in a few rounds whatever
+    their diameter. The minimum is a grouped aggregate that is joined back, so a node with a large
+    part of all links is pre-aggregated and its join can be split.
+    """
+    stars = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("node"),
+                                                 F.least("a", "b").alias("low")).distinct(), "links")
+    before = None
+    while True:
+        both = stars.union(stars.select("low", "node")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        larger = (both.join(least, "node").filter("other > node")
+                  .select(F.col("other").alias("node"), F.col("least").alias("low")).distinct())
+        least = larger.groupBy("node").agg(F.min("low").alias("least"))
+        tied = larger.join(least, "node")
+        stars = stored(tied.select(F.col("low").alias("node"), F.col("least").alias("low"))
+                       .union(least.toDF("node", "low")).filter("node <> low").distinct(), "stars")
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")

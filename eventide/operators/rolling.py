@@ -86,8 +86,9 @@ def order_buckets(df: DataFrame, order: str,
 
 def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
             bucket_rows: int = DEFAULT_BUCKET_ROWS,
-            stats_from: DataFrame | None = None) -> DataFrame:
-    """Add one column per aggregate, holding its value over the key's rows up to this one.
+            stats_from: DataFrame | None = None, before: bool = False) -> DataFrame:
+    """Add one column per aggregate, holding its value over the key's rows up to this one, or with
+    ``before`` over those before it.
 
     ``order`` must be unique within a key. Rows keep their other columns. NULL keys form their
     own group. ``stats_from`` may name a cheaper frame whose ``order`` values cover ``df``'s
@@ -97,7 +98,7 @@ def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
                                   bucket_rows)
     staged = df.withColumn("_bucket", bucket)
     local_w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+               .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow))
     local = staged
     for name, a in aggs.items():
         local = local.withColumn(f"_local_{name}", _window_fn(a).over(local_w))

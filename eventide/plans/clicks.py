@@ -7,7 +7,7 @@ Country and website are used exactly as stored ('us' and 'US ' are not 'US').
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import rolling as R
@@ -241,6 +241,38 @@ def running_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return running_distinct_stream(spark, folder)
 
 
+# ---------------------------------------------------------------- moves between sites
+
+def site_moves(visits: DataFrame, bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """from_site, to_site, n, users, share: how often a user's next visit leads from one site to
+    another (or the same), by how many users, and the share of all moves from that site.
+
+    The visit before is the running maximum of (seq, site), so a very active user is split by seq.
+    """
+    last = R.running(visits.select("seq", "user_id", "website"), ["user_id"], "seq",
+                     {"_last": R.rmax(F.struct("seq", "website"))}, bucket_rows, before=True)
+    by_user = (last.filter("_last is not null")
+               .groupBy(F.col("_last.website").alias("from_site"), F.col("website").alias("to_site"), "user_id")
+               .agg(F.count("*").alias("n")))
+    moves = by_user.groupBy("from_site", "to_site").agg(F.sum("n").alias("n"), F.count("*").alias("users"))
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_site")))
+
+
+def visit_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How visitors move between websites."""
+    return site_moves(read_table(spark, folder, VISITS))
+
+
+VISIT_FLOW_SQL = """
+WITH m AS (SELECT user_id, website AS from_site,
+                  LEAD(website) OVER w AS to_site, LEAD(seq) OVER w AS following
+           FROM site_visits WINDOW w AS (PARTITION BY user_id ORDER BY arrival_ts, seq))
+SELECT from_site, to_site, COUNT(*) AS n, COUNT(DISTINCT user_id) AS users,
+       COUNT(*)::DOUBLE / SUM(COUNT(*)) OVER (PARTITION BY from_site)::DOUBLE AS share
+FROM m WHERE following IS NOT NULL GROUP BY from_site, to_site
+"""
+
+
 def _tumble_sql(size_s: int) -> str:
     return f"(floor(epoch_us(arrival_ts) / {size_s * 1000000}) * {size_s})::BIGINT"
 

@@ -17,7 +17,7 @@ from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.processors import (RUNNING_STATE_SCHEMA, running_output_schema,
                                            running_totals)
-from eventide.streaming.runner import (append_to_table, final_watermark, latest_by_key,
+from eventide.streaming.runner import (append_to_table, final_watermark, foreach_batch, latest_by_key,
                                        updates_to_table, use_rocksdb)
 
 SALES = "shop_profits"
@@ -68,6 +68,59 @@ def running_holder_rows(df: DataFrame, kind: str, key: str = "month",
                        "_h.product", "_h.profit")
 
 
+def record_rows(df: DataFrame, key: str = "month", bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Every row whose profit is above (kind max) or below (kind min) all earlier ones of its key,
+    with the seq and profit of the record it beats. A tie is no record, a key's first row is both."""
+    rows = df.filter("profit is not null").select("seq", key, "category", "product", "profit")
+    prior = R.running(rows, [key], "seq", {
+        "_max": R.rmax(F.struct("profit", (-F.col("seq")).alias("order"))),
+        "_min": R.rmin(F.struct("profit", F.col("seq").alias("order")))}, bucket_rows, before=True)
+    kinds = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.abs(f"_{kind}.order").alias("prior_seq"),
+                                         F.col(f"_{kind}.profit").alias("prior_profit"))
+                                for kind in ("max", "min")))).alias("_k")
+    beats = F.when(F.col("kind") == "max", F.col("profit") > F.col("prior_profit")).otherwise(
+        F.col("profit") < F.col("prior_profit"))
+    return (prior.select(*rows.columns, kinds).select(*rows.columns, "_k.*")
+            .filter(F.col("prior_seq").isNull() | beats)
+            .select("seq", key, "kind", "category", "product", "profit", "prior_seq", "prior_profit"))
+
+
+def profit_records(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
+    """Sales that set a month's new highest or lowest profit, announced as sales stream in.
+
+    The records announced so far are the only state: each micro-batch is judged together with the
+    standing records. Files must land in seq order. Pass the same ``checkpoint`` folder to resume.
+    """
+    base = checkpoint or job_folder(spark, "profit_records")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sales = batch.select("seq", "month", "category", "product", "profit")
+        if batch_id:
+            earlier = spark.read.parquet(f"{base}/records").filter(F.col("batch_id") < batch_id)
+            row = F.struct("seq", "month", "category", "product", "profit")
+            standing = (earlier.groupBy("month", "kind").agg(F.max_by(row, "seq").alias("r"))
+                        .select("r.*").distinct())
+            found = record_rows(sales.union(standing)).join(standing, "seq", "left_anti")
+        else:
+            found = record_rows(sales)
+        found.write.mode("overwrite").parquet(f"{base}/records/batch_id={batch_id}")
+
+    foreach_batch(read_stream(spark, folder, SALES), each_batch, f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/records").drop("batch_id")
+
+
+PROFIT_RECORDS_SQL = """
+WITH s AS (SELECT seq, month, category, product, profit FROM shop_profits WHERE profit IS NOT NULL),
+p AS (SELECT *, MAX(profit) OVER w AS hi, MIN(profit) OVER w AS lo FROM s
+      WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+k AS (SELECT *, 'max' AS kind, hi AS prior_profit FROM p WHERE hi IS NULL OR profit > hi
+      UNION ALL SELECT *, 'min', lo FROM p WHERE lo IS NULL OR profit < lo)
+SELECT k.seq, k.month, kind, k.category, k.product, k.profit,
+       (SELECT MIN(s.seq) FROM s WHERE s.month = k.month AND s.profit = k.prior_profit) AS prior_seq, prior_profit
+FROM k
+"""
+
+
 def running_avg_rows(df: DataFrame, key: str = "month",
                      bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """seq, key, profit_avg: mean of non-null profits so far (sum and count carried separately)."""

@@ -3,7 +3,7 @@ small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from eventide.plans import (cabs, cards, clicks, counts, event_windows, fraud, graphs, lines,
+from eventide.plans import (cabs, cards, cases, clicks, counts, event_windows, fraud, graphs, lines,
                             posts, shop, staff, trades)
 from tests.oracle import assert_same
 
@@ -73,6 +73,12 @@ JOBS = [
     (event_windows.sliding_event, event_windows.SLIDING_EVENT_SQL),
     (event_windows.session_event, event_windows.SESSION_EVENT_SQL),
     (event_windows.late_data_drop, event_windows.LATE_DATA_DROP_SQL),
+    (clicks.visit_flow, clicks.VISIT_FLOW_SQL),
+    (lines.taxi_driver_days, lines.TAXI_DRIVER_DAYS_SQL),
+    (shop.profit_records, shop.PROFIT_RECORDS_SQL),
+    (cases.fraud_case_report, cases.FRAUD_CASE_REPORT_SQL),
+    (cases.fraud_lookback, cases.FRAUD_LOOKBACK_SQL),
+    (cases.fraud_rings, cases.FRAUD_RINGS_SQL),
 ]
 
 

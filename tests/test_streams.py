@@ -6,7 +6,7 @@ import random
 import tempfile
 
 
-from eventide.plans import cards, counts, fraud
+from eventide.plans import cards, cases, clicks, counts, fraud, shop
 from eventide.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -330,3 +330,39 @@ def test_lines_with_inner_carriage_returns_stay_whole(spark):
     land(spark, landing, "landed_lines", [("messages/a.txt", 1, T0, "No\rway, made up"), ("messages/a.txt", 2, T0, "No")])
     got = sorted(tuple(r) for r in word_count_prefix(spark, landing).collect())
     assert got == [("No", 1), ("No\rway, made up", 1)]
+
+
+def test_profit_records_in_increments_equal_one_run(spark):
+    rows = made_up_sales()
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for part in (rows[:40], rows[40:41], rows[41:]):
+        land(spark, landing, "shop_profits", part)
+        found = shop.profit_records(spark, landing, checkpoint=state)
+    sales = spark.createDataFrame(rows, SCHEMAS["shop_profits"])
+    got = sorted(map(tuple, found.collect()))
+    assert got == sorted(map(tuple, shop.record_rows(sales, bucket_rows=7).collect()))
+    assert got == sorted(map(tuple, shop.record_rows(sales).collect()))
+
+
+def test_lookback_does_not_depend_on_the_order_of_landing(spark):
+    txns = made_up_txns()
+    # Listings made up for the test; the earlier entry of c1 lands last.
+    watch = [(1100, T0, "c1", None), (1030, T0, "c1", None), (1200, T0, "hot", None)]
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    land(spark, landing, "lost_cards", [(1050, T0, "card3", T0, None, None)])
+    for i, entry in enumerate(watch):
+        land(spark, landing, "watch_customers", [entry])
+        land(spark, landing, "card_txns", txns[i * 80:(i + 1) * 80])
+        found = cases.fraud_lookback(spark, landing, checkpoint=state)
+    first = {"c1": 1030, "hot": 1200}
+    want = [("alarmed_customer", t[0], first[t[5]]) for t in txns if t[0] <= first.get(t[5], 0)]
+    want += [("lost_card", t[0], 1050) for t in txns if t[7] == "card3" and t[0] <= 1050]
+    assert sorted((r.rule, r.seq, r.listed_seq) for r in found.collect()) == sorted(want)
+
+
+def test_moves_of_a_user_split_over_buckets(spark):
+    # Visits made up for the test.
+    visits = spark.createDataFrame([(i, "u" if i % 5 else "v", "abcb"[i % 4]) for i in range(60)],
+                                   "seq long, user_id string, website string")
+    one, many = (sorted(map(tuple, clicks.site_moves(visits, bucket_rows=n).collect())) for n in (1000, 4))
+    assert one == many and sum(r[2] for r in one) == 58
