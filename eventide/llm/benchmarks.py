@@ -4,8 +4,8 @@ The benchmark items form a BM25 inverted index. Documents are read as overlappin
 passage is a query, and every item above a threshold is retrieved with block-max WAND: posting
 lists are walked together, and items or whole blocks whose best possible score stays below the
 threshold are skipped. The same bounds, kept for each word and each part of the index, tell for many
-passages at once which parts need to be walked at all. Retrieved items count as leaked only if the passage really holds most of
-the question's and the answer's word sequences.
+passages at once which parts need to be walked at all. Retrieved items count as leaked only if the
+passage really holds most of the question's and the answer's word sequences.
 
 The index is broadcast, so it takes at most ``INDEX_BYTES`` of item text; more items are searched
 in several indexes one after the other, each against all documents.

@@ -21,9 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.components import components, local_stars
-from eventide.llm.tables import stored
 from eventide.llm.words import chunks, offsets
+from eventide.operators.graph import components
+from eventide.session import stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -112,6 +112,24 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray,
         step += 1
 
 
+def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links (a, b) of one task as links from every node to the smallest of its component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], low)
+        np.minimum.at(new, label[b], low)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[moved], nodes[label[moved]]
+
+
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) that join all fingerprints of ``prints`` (print, distinct) within ``max_bits``, as
     stars: a task links the members of a group it sees to one of them, not to each other."""

@@ -20,9 +20,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
 from eventide.llm.words import chunks
-from eventide.session import job_folder
+from eventide.session import job_folder, stored
 
 FRAME_BYTES = 1_000_000
 BUNDLE_BYTES = 256_000_000
