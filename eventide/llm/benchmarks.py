@@ -38,8 +38,9 @@ _PLAIN = bytes.maketrans(b".,;:!?\"'()[]{}-", b" " * 15)
 
 
 def plain_words(text: bytes) -> list[bytes]:
-    """Lower-cased words without punctuation."""
-    return text.lower().translate(_PLAIN).split()
+    """Words without punctuation and without regard to case, in any alphabet: É is é and SS is ß."""
+    folded = text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+    return folded.translate(_PLAIN).split()
 
 
 def sequences(words: list[bytes]) -> set[tuple[bytes, ...]]:

@@ -294,6 +294,18 @@ def test_leaks(spark, sf001, empty):
     assert benchmarks.drop_leaks(docs, items).count() == docs.count() - len({d for d, _ in planted})
 
 
+def test_leaks_in_capitals(spark):
+    """Made-up items with accents, and documents that hold them in capitals."""
+    items = [(1, "Où l'élève étudié à Évreux était-il né?", "À Orléans, près de l'église."),
+             (2, "Wie heißt die größte Straße über dem Fluß?", "Die Äußere Weißgerberstraße."),
+             (3, "¿Qué año nació el niño más pequeño?", "El último año del siglo.")]
+    docs = [(i, f"{'x y z ' * 20}{q} {a}".upper()) for i, q, a in items]
+    found = benchmarks.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                    spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()) == [
+        (i, i, 1.0, 1.0) for i in (1, 2, 3)]
+
+
 def test_preference_pairs(spark):
     """Made-up chats: shared first turns, then different answers."""
     chat = [(0, "user", "hi"), (1, "assistant", "yes?"), (2, "user", "why"), (3, "assistant", "so")]
