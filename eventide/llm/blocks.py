@@ -66,20 +66,37 @@ def bucket_bits(blocks: int) -> int:
     return max(1, int(blocks - 1).bit_length())
 
 
-def pieces(block: int, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Sorted ``keys`` cut by their top ``bits``, with the rows of ``numbers`` that go with them."""
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers compressed by byte position, which suits small ones and the steps of sorted keys."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: np.dtype) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    rows = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.ascontiguousarray(rows).view(kind).reshape(-1)
+
+
+def pieces(block: int, keys: np.ndarray, numbers: np.ndarray, bits: int,
+           squeezed: bool = False) -> pa.RecordBatch:
+    """Sorted ``keys`` cut by their top ``bits``, with the rows of ``numbers`` that go with them.
+    ``squeezed`` pieces take less room and more time; ``combine`` and ``joined`` must be told."""
+    steps = lambda own: squeeze(np.diff(own, prepend=np.uint64(0))) if squeezed else own.tobytes()
+    plain = squeeze if squeezed else np.ndarray.tobytes
     edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
     edges = np.concatenate([[0], edges, [len(keys)]])
     full = np.flatnonzero(np.diff(edges))
     return pa.record_batch({
         "bucket": pa.array(full.astype(np.int32)),
         "block": pa.array(np.full(len(full), block, dtype=np.int64)),
-        "keys": pa.array([keys[edges[b]:edges[b + 1]].tobytes() for b in full], pa.binary()),
-        "numbers": pa.array([numbers[edges[b]:edges[b + 1]].tobytes() for b in full], pa.binary())})
+        "keys": pa.array([steps(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
+        "numbers": pa.array([plain(numbers[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
 
 
 def combine(sent: DataFrame, kind: np.dtype,
-            answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+            answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+            squeezed: bool = False) -> DataFrame:
     """Answers (block, bucket, answer) to ``sent`` pieces.
 
     ``answer(numbers, order, starts)`` gets the numbers of all pieces of a bucket, the order that
@@ -87,10 +104,13 @@ def combine(sent: DataFrame, kind: np.dtype,
     each row of ``numbers``.
     """
 
+    read = unsqueeze if squeezed else np.frombuffer
+
     def bucket(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, dtype=np.uint64) for k in rows.column("keys").to_pylist()]
-        numbers = np.concatenate([np.frombuffer(n, dtype=kind)
-                                  for n in rows.column("numbers").to_pylist()])
+        keys = [read(k, np.uint64) for k in rows.column("keys").to_pylist()]
+        if squeezed:
+            keys = [np.cumsum(k, dtype=np.uint64) for k in keys]
+        numbers = np.concatenate([read(n, kind) for n in rows.column("numbers").to_pylist()])
         every = np.concatenate(keys)
         order = np.argsort(every, kind="stable")
         ranked = every[order]
@@ -98,8 +118,8 @@ def combine(sent: DataFrame, kind: np.dtype,
         values = answer(numbers, order, starts)
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         return pa.table({"block": rows.column("block"), "bucket": rows.column("bucket"),
-                         "answer": pa.array([v.tobytes() for v in np.split(values, cuts)],
-                                            pa.binary())})
+                         "answer": pa.array([squeeze(v) if squeezed else v.tobytes()
+                                             for v in np.split(values, cuts)], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(bucket, "block long, bucket int, answer binary")
 
@@ -111,9 +131,10 @@ def spread(per_key: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.nda
     return result
 
 
-def joined(answers: pa.Table, kind: np.dtype, column: str = "answer") -> np.ndarray:
+def joined(answers: pa.Table, kind: np.dtype, column: str = "answer",
+           squeezed: bool = False) -> np.ndarray:
     """A block's answers in the order of the keys it sent."""
     if not answers.num_rows:
         return np.empty(0, dtype=kind)
     parts = answers.sort_by("bucket").column(column).to_pylist()
-    return np.concatenate([np.frombuffer(p, dtype=kind) for p in parts])
+    return np.concatenate([(unsqueeze if squeezed else np.frombuffer)(p, kind) for p in parts])

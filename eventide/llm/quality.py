@@ -1,11 +1,20 @@
-"""Quality rules: word and repetition counts, and the perplexity of a character model.
-
-The model is an interpolated modified Kneser-Ney model over ``ORDER`` letters. Text is read as
-bytes mapped to 64 symbols, so there are at most 64**ORDER n-grams whatever the corpus: Spark counts
-them over all documents, and the seen ones are broadcast as sorted arrays of at most 130 MB. A
-document passes if its mean log probability lies in a band around its language's median, as wide as
-several quartile distances on either side: text that no language model expects, and text that
-repeats itself so much that it is no surprise at all, both go.
+"""Quality rules: word and repetition counts, and the perplexity of a language model.
+
+The model mixes three levels: how often a word follows the one before, how often it occurs at all,
+and how it is spelled. Words and pairs are counted over the whole corpus and never collected:
+documents are packed into blocks, which look up the keys they hold (see ``blocks``). A text is
+scored by the counts of other texts only. Documents are dealt into ``FOLDS`` by their smallest pair
+hash, which copies and most near copies share, and each fold is scored by the others, so that copies
+of a text don't vouch for each other.
+
+Spelling is an interpolated modified Kneser-Ney model over ``ORDER`` letters. Text is read as bytes
+mapped to 64 symbols, so its table has one size for any corpus and is broadcast.
+
+A document passes if its mean log probability is not far below its language's median, by either the
+whole model or spelling alone, and not far above it by spelling alone: text that no language model
+expects, and text that repeats itself so much that it is no surprise at all, both go. Passages that
+other documents share raise the whole model's score and are no reason to drop a text, so that has no
+upper limit. Bands are several quartile distances wide.
 """
 
 from __future__ import annotations
@@ -18,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
+                                 unpack)
 from eventide.llm.words import chunks, hash_words, offsets
 from eventide.session import stored
 
@@ -27,6 +38,11 @@ MOST_REPEATED = 50  # percent of words in repeated three-word windows
 BAND_WIDTH = 2.0  # quartile distances from the median
 NOISE = 3.0  # nats that a text of one letter may lie outside; falls with the root of its length
 SYMBOLS = b"#*$%&|<>"
+WORD_NOISE = 5.0  # the same for the whole model, as words differ more than letters
+FOLDS = 4  # a power of two
+HASH = ~np.uint64(0xFFFF)  # 48 bits: of 10 billion keys, one in 28,000 meets another
+LOWER = 0.1  # share that the next lower level of the model always has
+LOWER_COUNT = 5  # occurrences that it counts for besides
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +61,8 @@ def symbol_table() -> np.ndarray:
 
 
 TABLE = symbol_table()
+SPREAD = np.log(np.maximum(np.bincount(TABLE, minlength=64), 1))  # bytes that share a symbol
+WHITE = TABLE == 0
 
 
 def codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,50 +169,140 @@ def repeated_words(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.bincount(doc[covered], minlength=len(result))
 
 
+def word_spans(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word of the texts between ``edges``. Characters from U+0800 on are words
+    of their own, as many of their scripts put no spaces between words."""
+    white = WHITE[raw]
+    cut = np.zeros(len(raw) + 1, dtype=bool)
+    cut[1:-1] = white[1:] != white[:-1]
+    wide = np.flatnonzero(raw >= 0xE0)
+    cut[wide] = cut[edges] = True
+    cut[np.minimum(wide + 3 + (raw[wide] >= 0xF0), len(raw))] = True
+    cuts = np.flatnonzero(cut)
+    inner = ~white[cuts[:-1]]
+    return cuts[:-1][inner], cuts[1:][inner]
+
+
+class WordPairs:
+    """The distinct words and word pairs of a block, for each fold that has them.
+
+    ``keys`` are sorted hashes and ``numbers`` their counts and folds. The first rows are, for each
+    fold, all its words and all its texts; the latter stand for what comes before a first word.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        whole = b"".join(texts)
+        self.edges = offsets(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
+        self.starts, ends = word_spans(np.frombuffer(whole, dtype=np.uint8), self.edges)
+        words = hash_words([whole[a:b] for a, b in zip(self.starts.tolist(), ends.tolist())])
+        bounds = np.searchsorted(self.starts, self.edges)
+        sizes = np.diff(bounds)
+        self.doc = np.repeat(np.arange(len(texts)), sizes)
+        self.first = bounds[:-1][sizes > 0]
+        before = np.concatenate([[np.uint64(0)], words[:-1]])[:len(words)]
+        before[self.first] = 0
+        pairs = (before * _MIX ^ words) * _MIX
+        pairs = (pairs ^ pairs >> np.uint64(29)) * _MIX
+        folds = np.zeros(len(texts), dtype=np.uint64)
+        if len(words):
+            folds[sizes > 0] = np.minimum.reduceat(pairs, self.first) * _MIX >> np.uint64(40)
+        folds %= np.uint64(FOLDS)
+        self.fold = folds[self.doc].astype(np.int64)
+        own = np.concatenate([words, pairs]) & HASH
+        own, place, counts = np.unique(own + np.tile(folds[self.doc], 2), return_inverse=True,
+                                       return_counts=True)
+        self.word, self.pair = np.split(place + 2 * FOLDS, 2)
+        every = np.concatenate([np.arange(2 * FOLDS, dtype=np.uint64), own])
+        counts = np.concatenate([np.bincount(self.fold, minlength=FOLDS),
+                                 np.bincount(folds.astype(np.int64), minlength=FOLDS), counts])
+        fold = every % np.uint64(FOLDS)
+        self.keys = every - fold
+        self.numbers = (counts * FOLDS + fold.astype(np.int64)).astype(np.int64)
+
+    def log_probs(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Each text's log probability, from the other folds' ``counts`` of the keys and the log
+        probability of each byte by spelling."""
+        if not len(self.starts):
+            return np.zeros(len(self.edges) - 1)
+        context = np.concatenate([[0], counts[self.word[:-1]]])
+        context[self.first] = counts[FOLDS + self.fold[self.first]]
+        logs = np.add.reduceat(spelled, self.starts)
+        logs = mixed(counts[self.word], counts[self.fold], logs)
+        return np.bincount(self.doc, mixed(counts[self.pair], context, logs), len(self.edges) - 1)
+
+
+def mixed(count: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Log probability of what occurs ``count`` times in ``context`` cases, where the next lower level
+    of the model gives it ``lower``."""
+    with np.errstate(divide="ignore"):
+        own = np.log((1 - LOWER) * count)
+    return np.logaddexp(own, np.log(LOWER_COUNT + LOWER * context) + lower) - np.log(context + LOWER_COUNT)
+
+
+def others(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often each key occurs in the folds other than the row's own."""
+    folds, counts = numbers % FOLDS, numbers // FOLDS
+    result = np.zeros(len(numbers))
+    for fold in range(FOLDS):
+        total = np.add.reduceat(np.where(folds == fold, 0, counts)[order], starts)
+        result = np.where(folds == fold, spread(total, order, starts), result)
+    return result.astype(np.float32)
+
+
 def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              lang: str = "lang") -> DataFrame:
-    """Per document its counts and mean log probability under the model of all documents."""
+    """Per document its counts and mean log probability by spelling and by the whole model."""
+    blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"),
+                              F.col(text).alias("text")))
     model = docs.sparkSession.sparkContext.broadcast(train(docs, text))
-    white = np.zeros(256, dtype=bool)
-    white[list(b" \t\n\r\x0b\x0c")] = True
+    bits = bucket_bits(blocks.count())
     odd = np.zeros(256, dtype=bool)
     odd[list(SYMBOLS)] = True
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
-        for part, texts in chunks(source):
-            table = model.value.log_table() if table is None else table
-            grams, lengths = codes(texts)
-            edges = offsets(lengths)
-            sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[edges])
-            raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
-            words = [t.split() for t in texts]
-            counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-            lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
-            repeated = repeated_words(hash_words([w for own in words for w in own]), offsets(counts))
-            yield pa.record_batch([
-                part.column(0), part.column(1), pa.array(counts),
-                pa.array(sums(~white[raw] & (raw & 0xC0 != 0x80))), pa.array(sums(odd[raw])),
-                pa.array([len(own) - len(set(own)) for own in lines], pa.int64()), pa.array(repeated),
-                pa.array(sums(table[grams].astype(np.float64)) / np.maximum(lengths, 1)),
-                pa.array(lengths)],
-                ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                 "n_repeat_words", "log_prob", "n_bytes"])
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"),
-                       F.col(text).alias("text"))
+    tables = []  # one for each task
+
+    def send(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own = WordPairs(texts_of(unpack(packed)))
+                yield pieces(block, own.keys, own.numbers, bits, squeezed=True)
+
+    def measure(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not tables:
+            tables.append(model.value.log_table())
+        rows = unpack(left.column("packed")[0].as_py())
+        texts = texts_of(rows)
+        grams, lengths = codes(texts)
+        edges = offsets(lengths)
+        sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[edges])
+        logs = tables[0][grams].astype(np.float64)
+        whole = WordPairs(texts).log_probs(joined(right, np.float32, squeezed=True).astype(np.float64),
+                                           logs - SPREAD[grams & np.uint32(63)])
+        raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        hashes = [hash_words(t.split()) for t in texts]
+        counts = np.fromiter(map(len, hashes), dtype=np.int64, count=len(texts))
+        lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
+        repeated = repeated_words(np.concatenate(hashes), offsets(counts))
+        return pa.table({
+            "doc_id": rows.column("doc_id"), "lang": rows.column("lang"), "n_words": counts,
+            "word_chars": sums(~WHITE[raw] & (raw & 0xC0 != 0x80)), "n_symbols": sums(odd[raw]),
+            "n_dup_lines": pa.array([len(own) - len(set(own)) for own in lines], pa.int64()),
+            "n_repeat_words": repeated, "log_prob": sums(logs) / np.maximum(lengths, 1),
+            "word_log_prob": whole / np.maximum(lengths, 1), "n_bytes": lengths})
+
+    answers = combine(blocks.mapInArrow(send, PIECE), np.dtype(np.int64), others, squeezed=True)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return rows.mapInArrow(batches, "doc_id long, lang string, n_words long, word_chars long, "
-                           "n_symbols long, n_dup_lines long, n_repeat_words long, log_prob double, "
-                           "n_bytes long"
-                           ).withColumn("base_failed", failed)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+        "n_dup_lines long, n_repeat_words long, log_prob double, word_log_prob double, n_bytes long"
+        ).withColumn("base_failed", failed)
 
 
 def judge(docs: DataFrame, band_width: float = BAND_WIDTH, doc_id: str = "doc_id",
           text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, log_prob, the band of its language (low, high) and kept.
+    base_failed, log_prob (by spelling) and the band of its language (low, high), word_log_prob (by
+    the whole model) and the least its language allows (word_low), and kept.
 
     A text fails the base rules with under 50 words or with over half its words in repeated windows
     of three. Bands come from the texts that pass them. A null text has no words; null is a language
@@ -202,15 +310,19 @@ def judge(docs: DataFrame, band_width: float = BAND_WIDTH, doc_id: str = "doc_id
     An empty table gives an empty table.
     """
     found = stored(measures(docs, doc_id, text, lang), "measures")
-    middle = F.percentile_approx("log_prob", [0.25, 0.5, 0.75], 1000)
-    bands = found.filter("not base_failed").groupBy(F.col("lang").alias("of")).agg(middle.alias("q"))
-    width = lambda side: (band_width * F.abs(F.col("q")[1] - F.col("q")[side])
-                          + NOISE / F.sqrt(F.greatest(F.col("n_bytes"), F.lit(1))))
+    middle = lambda name: F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
+    bands = found.filter("not base_failed").groupBy(F.col("lang").alias("of")).agg(
+        middle("log_prob").alias("q"), middle("word_log_prob").alias("w"))
+    width = lambda side, q="q", noise=NOISE: (
+        band_width * F.abs(F.col(q)[1] - F.col(q)[side])
+        + noise / F.sqrt(F.greatest(F.col("n_bytes"), F.lit(1))))
     return (found.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
-            .withColumns({"low": F.col("q")[1] - width(0), "high": F.col("q")[1] + width(2)})
-            .drop("lang", "of", "q", "n_bytes")
+            .withColumns({"low": F.col("q")[1] - width(0), "high": F.col("q")[1] + width(2),
+                          "word_low": F.col("w")[1] - width(0, "w", WORD_NOISE)})
+            .drop("lang", "of", "q", "w", "n_bytes")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(
-                F.col("log_prob").between(F.col("low"), F.col("high")), F.lit(True))))
+                F.col("log_prob").between(F.col("low"), F.col("high"))
+                & (F.col("word_log_prob") >= F.col("word_low")), F.lit(True))))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -182,6 +182,32 @@ def test_character_model_is_a_distribution_and_rejects_noise(spark, sf001):
     assert kept[1] > 0.99 and kept[0] < 0.5
 
 
+def test_word_order_and_other_alphabets_count(spark):
+    """Made-up languages in which few words can follow each; nonsense comes in two copies."""
+    rng = random.Random(4)
+    rows, nonsense = [], set()
+    for lang, letters in (("en", "abcdefghijklmno"), ("ru", "абвгдежзийклмно"), ("zh", "的一是不了人我在有他这中大来上")):
+        gap = "" if lang == "zh" else " "
+        names = list(letters) if lang == "zh" else ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(300)]
+        after = {w: rng.sample(names, 3 if lang == "zh" else 20) for w in names}
+        for n in range(150):
+            own = [rng.choice(names)]
+            while len(own) < 400:
+                own.append(rng.choice(after[own[-1]]))
+            if n >= 140:
+                rng.shuffle(own)
+            if n >= 145 and lang != "zh":
+                own = ["".join(rng.choices(letters, k=len(w))) for w in own]
+            text = " ".join(gap.join(own[i:i + 5]) for i in range(0, 400, 5))
+            for _ in range(1 + (n >= 140)):
+                nonsense |= {len(rows)} if n >= 140 else set()
+                rows.append((len(rows), text, lang))
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert not [r.doc_id for r in judged if r.kept and r.doc_id in nonsense]
+    assert sum(r.kept for r in judged) > 0.95 * (len(rows) - len(nonsense))
+
+
 def test_mixture_spends_each_budget(docs, rows, empty):
     sizes = defaultdict(int)
     for r in rows:
