@@ -30,6 +30,7 @@ INDEX_BYTES = 16_000_000
 LEAST_SCORE = 0.5  # share of the score that an item would get for itself
 LEAST_OVERLAP = 0.5
 SEQUENCE_WORDS = 3
+ANSWER_WORDS = 10  # so that one changed word leaves half of the sequences
 POSTINGS = 64  # in a block
 PARTS = 64  # of an index, each with an upper bound of what a passage can score there
 TABLE_WORDS = 30_000  # words of passages that are bounded at once
@@ -166,13 +167,18 @@ class ItemIndex:
 
 def question_and_answer(benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``benchmark`` with question and answer columns from a single text: the answer is the last
-    sentence, and the question all before it."""
-    parts = r"(?s)^(.*[.?!\n])\s*(\S[^.?!\n]*[.?!]*\s*)$"
+    sentence, and the question all before it.
+
+    A last sentence of a few words would make a leak hang on each of them, so the answer has the last
+    ``ANSWER_WORDS`` words at least. A text of one sentence or of fewer words is all question.
+    """
     whole = F.coalesce(text, F.lit(""))
-    answer = F.regexp_extract(whole, parts, 2)
+    last = F.regexp_extract(whole, r"(?s)^(.*[.?!\n])\s*(\S[^.?!\n]*[.?!]*\s*)$", 2)
+    ending = F.regexp_extract(whole, rf"(?:\S+\s+){{{ANSWER_WORDS - 1}}}\S+\s*$", 0)
+    answer = F.when((last == "") | (ending == ""), "").when(
+        F.length(ending) > F.length(last), ending).otherwise(last)
     return benchmark.withColumns({
-        "question": F.when(answer == "", whole).otherwise(F.regexp_extract(whole, parts, 1)),
-        "answer": answer})
+        "question": F.left(whole, F.length(whole) - F.length(answer)), "answer": answer})
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE,

@@ -332,6 +332,18 @@ def test_leaks_in_capitals(spark):
         (i, i, 1.0, 1.0) for i in (1, 2, 3)]
 
 
+def test_leaks_without_the_last_words(spark):
+    """A made-up item that ends in a short sentence, which the documents lack or change."""
+    question = "Which of the seven old harbours along the northern coast was closed by ice every winter until 1911?"
+    items = benchmarks.question_and_answer(spark.createDataFrame(
+        [(1, f"{question} Port Ellan."), (2, "One sentence only"), (3, None)], "item_id long, text string"))
+    assert {r.item_id: r.question + r.answer for r in items.collect()} == {
+        1: f"{question} Port Ellan.", 2: "One sentence only", 3: ""}
+    docs = [(1, question), (2, f"{question} Port Allan."), (3, f"{question} Port Ellan."), (4, "Port Ellan.")]
+    found = benchmarks.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_preference_pairs(spark):
     """Made-up chats: shared first turns, then different answers."""
     chat = [(0, "user", "hi"), (1, "assistant", "yes?"), (2, "user", "why"), (3, "assistant", "so")]
