@@ -4,16 +4,20 @@ A graph is an edge DataFrame ``(src, dst, weight)``; its vertices are all edge e
 Shortest paths run Bellman-Ford style rounds: the frontier (vertices whose distance improved in
 the last round) is joined to the edges, candidates are reduced per target with a grouped
 ``min`` (partial aggregation first, so a hub vertex never gathers all its candidates in one
-task), and only real improvements form the next frontier. Each round's distance table is
-checkpointed, which cuts the lineage so round k does not recompute rounds 1..k-1.
+task), and only real improvements form the next frontier. The edges are bucketed by source once, so
+no round shuffles them. Each round's distance table is checkpointed, which cuts the lineage so round k
+does not recompute rounds 1..k-1.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import stored
+from eventide.session import job_folder, stored
 
 
 def edges_from_pairs(pairs: DataFrame, a: str, b: str, weight: float = 1.0) -> DataFrame:
@@ -32,6 +36,17 @@ def vertices(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("vertex"))).distinct())
 
 
+def bucketed(edges: DataFrame, bucket_edges: int = 2_000_000) -> DataFrame:
+    """``edges`` stored in buckets by ``src``, which joins on ``src`` read as they lie."""
+    spark = edges.sparkSession
+    rows = stored(edges, "edges")
+    buckets = max(8, math.ceil(rows.count() / bucket_edges))
+    name = f"edges_{uuid.uuid4().hex}"
+    (rows.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src")
+     .option("path", job_folder(spark, "bucketed-edges")).saveAsTable(name))
+    return spark.table(name)
+
+
 def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataFrame:
     """Least total weight from ``source`` to every vertex over paths of at most ``max_rounds`` edges.
 
@@ -39,7 +54,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     0.0 for the source if it is a vertex). Weights must be non-negative.
     """
     spark = edges.sparkSession
-    e = edges.select("src", "dst", F.col("weight").cast("double").alias("weight")).checkpoint()
+    e = bucketed(edges.select("src", "dst", F.col("weight").cast("double").alias("weight")))
     dist = spark.createDataFrame([(source, 0.0, True)],
                                  "vertex string, distance double, improved boolean")
     for _ in range(max_rounds):

@@ -2,8 +2,8 @@
 
 ``current_rows`` is a grouped ``max_by`` over a struct of the kept columns, so it partially
 aggregates before the shuffle and a hot key never gathers its rows in one place.
-``merge_current`` folds new input into an existing current table by the same rule, so running it
-on each new increment equals one run over all input.
+``combine_current`` folds such tables into one by the same rule, so adding each new increment equals
+one run over all input.
 """
 
 from __future__ import annotations
@@ -56,19 +56,3 @@ def rank_column(order: str, latest: bool, first_as: str | None, last_as: str | N
     if not latest and first_as:
         return first_as
     return order
-
-
-def merge_current(current: DataFrame | None, increment: DataFrame, key: str, order: str,
-                  keep: list[str], latest: bool = True, count_as: str | None = None,
-                  first_as: str | None = None, last_as: str | None = None) -> DataFrame:
-    """Upsert ``increment`` (raw rows) into ``current`` (a table made by ``current_rows``).
-
-    Counts add up, first/last take the extremes, and the kept columns follow the winning order.
-    ``order`` must be one of ``keep`` (or ``first_as``/``last_as``) to compare the two sides.
-    """
-    fresh = current_rows(increment, key, order, keep, latest, count_as, first_as, last_as)
-    if current is None:
-        return fresh
-    return combine_current(current.unionByName(fresh), key, keep, latest,
-                           rank_column(order, latest, first_as, last_as), count_as, first_as,
-                           last_as)

@@ -84,41 +84,64 @@ def order_buckets(df: DataFrame, order: str,
     return F.expr(f"(`{order}` - {int(lo)}) div {int(width)}").cast("long"), True
 
 
+def totals(df: DataFrame, keys: list[str], aggs: dict[str, Agg],
+           start: DataFrame | None = None) -> DataFrame:
+    """One row per key of ``df`` with the aggregates over all its rows, added to those of ``start``."""
+    new = df.groupBy(*keys).agg(*(_window_fn(a).alias(name) for name, a in aggs.items()))
+    if start is None:
+        return new
+    old = _renamed(start, keys, aggs)
+    return new.join(old, [new[k].eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)], "left").select(
+        *keys, *(_combine(a, F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, a in aggs.items()))
+
+
+def _renamed(start: DataFrame, keys: list[str], aggs: dict[str, Agg]) -> DataFrame:
+    return start.select(*(F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)),
+                        *(F.col(name).alias(f"_carry_{name}") for name in aggs))
+
+
 def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Agg],
-            bucket_rows: int = DEFAULT_BUCKET_ROWS,
-            stats_from: DataFrame | None = None, before: bool = False) -> DataFrame:
+            bucket_rows: int = DEFAULT_BUCKET_ROWS, stats_from: DataFrame | None = None,
+            before: bool = False, start: DataFrame | None = None,
+            ties: str | None = None) -> DataFrame:
     """Add one column per aggregate, holding its value over the key's rows up to this one, or with
     ``before`` over those before it.
 
-    ``order`` must be unique within a key. Rows keep their other columns. NULL keys form their
+    ``order`` must be unique within a key, or ``ties`` name a column that orders equal rows. Rows keep their other columns. NULL keys form their
     own group. ``stats_from`` may name a cheaper frame whose ``order`` values cover ``df``'s
     (the raw table before a join or filter) for sizing the buckets; a superset only adds buckets.
+    ``start`` holds the aggregates over rows of the keys that came before ``df`` (see ``totals``).
     """
     bucket, multi = order_buckets(stats_from if stats_from is not None else df, order,
                                   bucket_rows)
     staged = df.withColumn("_bucket", bucket)
-    local_w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
+    local_w = (Window.partitionBy(*keys, "_bucket").orderBy(order, *([ties] if ties else []))
                .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow))
     local = staged
     for name, a in aggs.items():
         local = local.withColumn(f"_local_{name}", _window_fn(a).over(local_w))
-    if not multi:
+    if not multi and start is None:
         out = local
         for name in aggs:
             out = out.withColumnRenamed(f"_local_{name}", name)
         return out.drop("_bucket")
 
-    # Bucket totals aggregate partially before their shuffle, so only one row per
-    # (key, bucket, task) moves; the second scan reads just the needed columns.
-    totals = staged.groupBy(*keys, "_bucket").agg(
-        *[_window_fn(a).alias(f"_total_{name}") for name, a in aggs.items()])
-    prior_w = (Window.partitionBy(*keys).orderBy("_bucket")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    # The carry's key columns get their own names, so the join never confuses the two sides.
-    carry = totals.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
-                          F.col("_bucket").alias("_cb"), *[
-        _carry_fn(a, F.col(f"_total_{name}")).over(prior_w).alias(f"_carry_{name}")
-        for name, a in aggs.items()])
+    if multi:
+        # Bucket totals aggregate partially before their shuffle, so only one row per
+        # (key, bucket, task) moves; the second scan reads just the needed columns.
+        sums = staged.groupBy(*keys, "_bucket").agg(
+            *[_window_fn(a).alias(f"_total_{name}") for name, a in aggs.items()])
+        if start is not None:  # what came before ``df`` is one more bucket, before all others
+            sums = sums.union(start.select(*keys, F.lit(-1), *aggs))
+        prior_w = (Window.partitionBy(*keys).orderBy("_bucket")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        # The carry's key columns get their own names, so the join never confuses the two sides.
+        carry = sums.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+                            F.col("_bucket").alias("_cb"), *[
+            _carry_fn(a, F.col(f"_total_{name}")).over(prior_w).alias(f"_carry_{name}")
+            for name, a in aggs.items()])
+    else:
+        carry = _renamed(start, keys, aggs).withColumn("_cb", F.lit(0))
     cond = [local[k].eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [
         local["_bucket"] == F.col("_cb")]
     joined = local.join(carry, cond, "left")

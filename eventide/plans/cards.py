@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import keyed_join
 from eventide.operators.latest import current_rows
 from eventide.session import job_folder
-from eventide.sources.current import merge_feed, merge_run
+from eventide.sources.current import merge_feed
 from eventide.sources.tables import read_stream, read_table
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
@@ -87,13 +87,6 @@ def watchlist_rows(watch: DataFrame) -> DataFrame:
         "customer_id", "account", "first_seq", "last_seq", "times_listed")
 
 
-def merge_watchlist(spark: SparkSession, path: str, listings: DataFrame) -> DataFrame:
-    """Upsert new listings into the current watch list at ``path``."""
-    return merge_run(spark, path, listings, "customer_id", "seq", ["account"], latest=True,
-                     count_as="times_listed", first_as="first_seq", last_as="last_seq").select(
-        "customer_id", "account", "first_seq", "last_seq", "times_listed")
-
-
 def watchlist_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Maintain the current watch list (one row per exact customer id) by upserting listings.
 
@@ -105,13 +98,6 @@ def watchlist_upsert(spark: SparkSession, folder: str, path: str | None = None)
         "customer_id", "account", "first_seq", "last_seq", "times_listed")
 
 
-def merge_lost_cards(spark: SparkSession, path: str, reports: DataFrame) -> DataFrame:
-    """Upsert new reports into the current lost-card table at ``path`` (last write wins)."""
-    return merge_run(spark, path, reports, "card", "seq", ["status", "holder", "reported_at"],
-                     latest=True, count_as="reports", last_as="last_seq").select(
-        "card", "status", "holder", "reported_at", "last_seq", "reports")
-
-
 def lost_card_status(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Keep the latest report per lost card; a rerun with the same ``path`` merges new reports."""
     return merge_feed(spark, path or job_folder(spark, "lost_card_status"),

@@ -6,7 +6,6 @@ Country and website are used exactly as stored ('us' and 'US ' are not 'US').
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from eventide.operators.joins import bounded_broadcast
 from eventide.operators.windows import open_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
+from eventide.streaming.keyed import KeyedTable, running_on
 from eventide.streaming.runner import (append_to_table, final_watermark, foreach_batch,
                                        latest_by_key, updates_to_table)
 
@@ -178,62 +178,35 @@ def running_distinct_rows(visits: DataFrame, bucket_rows: int = R.DEFAULT_BUCKET
     return rows.select("seq", "website", F.col("users").cast("long"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def running_distinct_stream(spark: SparkSession, folder: str, state: str | None = None,
                             bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """running_distinct over visits read as a stream; rerun with the same ``state`` to resume.
 
-    The exact user set of every site is kept without expiry as append-only sighting files
-    (one folder per micro-batch, holding the (site, user) pairs first seen in it), next to a
-    small per-site count table per micro-batch. Each micro-batch: anti-join its pairs against the
-    earlier sightings (a shuffle on the high-cardinality (site, user) key), number the first
-    sightings with the bucketed running sum, add the site's earlier count, and append. A replayed
-    micro-batch only reads folders of earlier batches and rewrites its own, so restarts are exact.
+    The exact user set of every site is kept without expiry as (site, user) pairs in hash buckets,
+    of which a micro-batch opens those that its own pairs fall into. A hot site's users are spread
+    over all of them.
     """
-    state = state or job_folder(spark, "running_distinct")
-    sightings, totals, out = f"{state}/sightings", f"{state}/site_users", f"{state}/out"
+    base = state or job_folder(spark, "running_distinct")
+    pair = ["website", "user_id"]
+    sightings = KeyedTable(spark, f"{base}/sightings", pair, "website string, user_id string, first_seq long")
+    users = KeyedTable(spark, f"{base}/site_users", ["website"], "website string, users long")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "website", "user_id").persist()
-        seen = _read_or_none(spark, sightings)
-        firsts = rows.groupBy("website", "user_id").agg(F.min("seq").alias("_first"))
-        if seen is not None:
-            earlier = seen.filter(F.col("batch_id") < batch_id).select("website", "user_id")
-            firsts = firsts.join(earlier, ["website", "user_id"], "left_anti")
-        firsts = firsts.persist()
-        flagged = (rows.join(firsts, ["website", "user_id"], "left")
-                   .withColumn("_new", F.coalesce((F.col("seq") == F.col("_first")).cast("int"),
-                                                  F.lit(0)))
-                   .select("seq", "website", "_new"))
-        counted = R.running(flagged, ["website"], "seq", {"_u": R.rsum("_new")}, bucket_rows,
-                            stats_from=rows)
-        before = _read_or_none(spark, f"{totals}/batch_id={batch_id - 1}")
-        if before is None:
-            before = spark.createDataFrame([], "website string, users long")
-        # One row per site: broadcast after the size check, a shuffle join beyond it.
-        result = counted.join(bounded_broadcast(before.withColumnRenamed("users", "_base")),
-                              "website", "left")
-        result.select("seq", "website", (F.coalesce("_base", F.lit(0)) + F.col("_u"))
-                      .cast("long").alias("users")).write.mode("overwrite").parquet(
-            f"{out}/batch_id={batch_id}")
-        firsts.select("website", "user_id").write.mode("overwrite").parquet(
-            f"{sightings}/batch_id={batch_id}")
-        fresh = firsts.groupBy("website").agg(F.count(F.lit(1)).alias("_add"))
-        (before.join(fresh, "website", "full")
-         .select("website", (F.coalesce("users", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-                 .cast("long").alias("users"))
-         .write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}"))
-        firsts.unpersist()
-        rows.unpersist()
-
-    foreach_batch(read_stream(spark, folder, VISITS), each_batch, f"{state}/checkpoint")
-    return spark.read.parquet(out).select("seq", "website", "users")
+        rows = batch.select("seq", *pair)
+        found = rows.groupBy(*pair).agg(F.min("seq").alias("first_seq"))
+        known = [F.col(f"_found.{c}").eqNullSafe(F.col(f"_known.{c}")) for c in pair]
+        new = found.alias("_found").join(sightings.before(batch_id, found).alias("_known"), known,
+                                         "left_anti").persist()
+        sightings.write(batch_id, new)
+        marked = (rows.join(new.select("first_seq"), F.col("seq") == F.col("first_seq"), "left")
+                  .select("seq", "website", F.col("first_seq").isNotNull().cast("long").alias("_new")))
+        counted = running_on(users, batch_id, marked, "seq", {"users": R.rsum("_new")}, bucket_rows)
+        (counted.select("seq", "website", "users").write.mode("overwrite")
+         .parquet(f"{base}/out/batch_id={batch_id}"))
+        new.unpersist()
+
+    foreach_batch(read_stream(spark, folder, VISITS), each_batch, f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select("seq", "website", "users")
 
 
 def running_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,10 +220,12 @@ def site_moves(visits: DataFrame, bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> D
     """from_site, to_site, n, users, share: how often a user's next visit leads from one site to
     another (or the same), by how many users, and the share of all moves from that site.
 
-    The visit before is the running maximum of (seq, site), so a very active user is split by seq.
+    Visits follow each other by arrival, then seq. The visit before is the running maximum of
+    (arrival, seq, site), so a very active user is split by time.
     """
-    last = R.running(visits.select("seq", "user_id", "website"), ["user_id"], "seq",
-                     {"_last": R.rmax(F.struct("seq", "website"))}, bucket_rows, before=True)
+    rows = visits.select(F.unix_micros("arrival_ts").alias("_at"), "seq", "user_id", "website")
+    last = R.running(rows, ["user_id"], "_at", {"_last": R.rmax(F.struct("_at", "seq", "website"))},
+                     bucket_rows, before=True, ties="seq")
     by_user = (last.filter("_last is not null")
                .groupBy(F.col("_last.website").alias("from_site"), F.col("website").alias("to_site"), "user_id")
                .agg(F.count("*").alias("n")))

@@ -1,24 +1,27 @@
 """Count batches per customer: every 10 consecutive transactions (in seq order) form a batch.
 
 Table form: positions from the bucketed running count, then a grouped aggregate per
-(customer, batch). Stream form: a stateful processor keeping only the open tail per customer,
-with offsets and state in a checkpoint so the job stops and resumes without losing or
-repeating a batch; the open tails can be read back from the checkpoint.
+(customer, batch). Stream form: the same within each micro-batch, going on from the open batch of
+every customer, which is kept in hash buckets next to the stream's offsets. So no task holds a whole
+customer, the job stops and resumes without losing or repeating a batch, and a customer's open batch
+can be looked up by reading one bucket.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.batches import batch_groups
+from eventide.operators.rolling import DEFAULT_BUCKET_ROWS, rcount, running
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.processors import BATCH_OUTPUT_SCHEMA, OPEN_BATCH_SCHEMA, count_batches
-from eventide.streaming.runner import append_to_table, use_rocksdb
+from eventide.streaming.keyed import KeyedTable
+from eventide.streaming.runner import foreach_batch
 
 TXNS = "card_txns"
+FULL_BATCHES = "customer_id string, batch_no long, total long, first_seq long, last_seq long"
 
 
 def full_batches(txns: DataFrame, size: int = 10, digest: bool = False) -> DataFrame:
@@ -43,36 +46,60 @@ def count_batch_digest(spark: SparkSession, folder: str, size: int = 10) -> Data
         "customer_id", "batch_no", "digest", "total", F.col("n").cast("long"))
 
 
-def count_batch_stream(txns: DataFrame, size: int = 10) -> DataFrame:
-    """Streaming count batches: one row per full batch, emitted when its last row arrives."""
-    return (txns.select("customer_id", "seq", "amount").groupBy("customer_id")
-            .applyInPandasWithState(count_batches(size), BATCH_OUTPUT_SCHEMA, OPEN_BATCH_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+OPEN = "customer_id string, batch_no long, n long, total long, first_seq long, last_seq long"
 
 
-def run_count_batches(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                      size: int = 10, max_restarts: int = 3,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming count batches over all available input into a Parquet file sink.
+def open_batches(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """The newest batch of every customer, as a count-batch job with this checkpoint keeps it."""
+    return KeyedTable(spark, f"{checkpoint}/open_batches", ["customer_id"], OPEN)
 
-    The checkpoint keeps input offsets and the per-customer open batches. A failed run is
-    restarted from the checkpoint up to ``max_restarts`` times; since the file sink commits each
-    micro-batch once, restarts neither lose nor repeat batches.
+
+def batches_on(state: KeyedTable, batch_id: int, txns: DataFrame, size: int = 10,
+               bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """The batches of ``size`` rows that the transactions of a micro-batch fill.
+
+    A customer's rows are numbered on from those of earlier micro-batches, in pieces of
+    ``bucket_rows``, and added to the batch that was open. ``state`` then holds each customer's
+    newest batch.
+    """
+    rows = txns.select("customer_id", "seq", "amount")
+    last = state.before(batch_id, rows)
+    seen = last.select("customer_id", ((F.col("batch_no") - 1) * size + F.col("n")).alias("_rn"))
+    numbered = running(rows, ["customer_id"], "seq", {"_rn": rcount()}, bucket_rows, start=seen)
+    new = numbered.select("customer_id", F.expr(f"(_rn - 1) div {size} + 1").alias("batch_no"),
+                          F.lit(1).alias("n"), F.coalesce("amount", F.lit(0)).alias("total"),
+                          F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"))
+    # The open batches of customers without new rows come along and stay as they are.
+    batches = (new.union(last.filter(F.col("n") < size)).groupBy("customer_id", "batch_no")
+               .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
+                    F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))).persist()
+    newest = F.max_by(F.struct("batch_no", "n", "total", "first_seq", "last_seq"), "batch_no")
+    state.write(batch_id, batches.groupBy("customer_id").agg(newest.alias("_b")).select("customer_id", "_b.*"))
+    return batches.filter(F.col("n") == size).drop("n")
+
+
+def run_count_batches(spark: SparkSession, folder: str, out: str, checkpoint: str, size: int = 10,
+                      max_restarts: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the count batches as a stream over all available input into Parquet files at ``out``.
+
+    The checkpoint keeps input offsets and the customers' open batches. A failed run is restarted
+    from it up to ``max_restarts`` times. A micro-batch writes a folder of its own, which a replay
+    rewrites, so restarts neither lose nor repeat batches.
     """
-    use_rocksdb(spark)
-    attempts = 0
-    while True:
+    state = open_batches(spark, checkpoint)
+
+    def each_batch(txns: DataFrame, batch_id: int) -> None:
+        full = batches_on(state, batch_id, txns, size)
+        full.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    for attempt in range(max_restarts + 1):
         try:
-            stream = read_stream(spark, folder, TXNS, max_files_per_trigger)
-            append_to_table(count_batch_stream(stream, size), out, checkpoint)
+            foreach_batch(read_stream(spark, folder, TXNS, max_files_per_trigger), each_batch, checkpoint)
             break
-        except TimeoutError:
-            raise
-        except Exception:
-            attempts += 1
-            if attempts > max_restarts:
+        except StreamingQueryException:
+            if attempt == max_restarts:
                 raise
-    return spark.read.schema(BATCH_OUTPUT_SCHEMA).parquet(out)
+    return spark.read.schema(FULL_BATCHES).parquet(out).drop("batch_id")
 
 
 def count_batch_sum(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
@@ -91,13 +118,15 @@ def resumable_aggregation(spark: SparkSession, folder: str, checkpoint: str | No
                              checkpoint or f"{base}/checkpoint", size)
 
 
-def stored_open_batches(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Read the per-customer open batch kept in a count-batch job's checkpoint."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(F.col("key.customer_id").alias("customer_id"),
-                        F.col("value.groupState.pending_rows").alias("pending_rows"),
-                        F.col("value.groupState.pending_sum").alias("pending_sum")).filter(
-        F.col("pending_rows") > 0)
+def stored_open_batches(spark: SparkSession, checkpoint: str, customers: list[str] | None = None,
+                        size: int = 10) -> DataFrame:
+    """The open batches in a count-batch job's state, of all customers or only of ``customers``,
+    whose buckets alone are then read."""
+    wanted = None if customers is None else spark.createDataFrame([(c,) for c in customers], "customer_id string")
+    rows = open_batches(spark, checkpoint).now(wanted).filter(F.col("n") < size)
+    if customers is not None:
+        rows = rows.filter(F.col("customer_id").isin(customers))
+    return rows.select("customer_id", F.col("n").alias("pending_rows"), F.col("total").alias("pending_sum"))
 
 
 def state_lookup(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
@@ -105,7 +134,7 @@ def state_lookup(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
     stored state."""
     base = job_folder(spark, "state_lookup")
     run_count_batches(spark, folder, f"{base}/out", f"{base}/checkpoint", size)
-    return stored_open_batches(spark, f"{base}/checkpoint")
+    return stored_open_batches(spark, f"{base}/checkpoint", size=size)
 
 
 def _batches_sql(digest: bool) -> str:

@@ -14,7 +14,8 @@ from eventide.operators import rolling as R
 from eventide.operators.windows import open_windows, session_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import append_to_table, final_watermark
+from eventide.streaming.runner import append_to_table, final_watermark, foreach_batch
+from eventide.streaming.sessions import SessionTable
 
 TXNS = "card_txns"
 
@@ -65,28 +66,16 @@ def watermark_ascending(spark: SparkSession, folder: str, size: str = "5 seconds
 
 
 def watermark_bounded(spark: SparkSession, folder: str, gap_seconds: float = 10.0,
-                      delay: str = "3500 milliseconds") -> DataFrame:
-    """Global event-time sessions (10 s gap) read as a stream behind a watermark 3.5 s below
-    the largest event time seen; a session is written once the watermark passes its end, and
-    the sessions still open when the input is drained are closed from the table form."""
-    base = job_folder(spark, "watermark_bounded")
-    gap = f"{int(round(gap_seconds * 1000))} milliseconds"
-    timed = (read_stream(spark, folder, TXNS).filter(F.col("event_ts").isNotNull())
-             .withWatermark("event_ts", delay))
-    # Streaming session windows need a grouping key; a constant one makes them global.
-    sessions = (timed.withColumn("_all", F.lit(0))
-                .groupBy("_all", F.session_window("event_ts", gap).alias("_s"))
-                .agg(F.sum(F.col("amount").cast("long")).alias("total"),
-                     F.count(F.lit(1)).alias("n"))
-                .select(F.col("_s.start").alias("session_start"),
-                        F.col("_s.end").alias("session_end"), "total", "n"))
-    query = append_to_table(sessions, f"{base}/out", f"{base}/checkpoint")
-    closed = spark.read.parquet(f"{base}/out")
-    still_open = amount_sessions(read_table(spark, folder, TXNS), gap_seconds)
-    mark = final_watermark(query)
-    if mark is not None:
-        still_open = still_open.filter(F.col("session_end") > F.lit(mark))
-    return closed.unionByName(still_open)
+                      delay_seconds: float = 3.5, checkpoint: str | None = None) -> DataFrame:
+    """Global event-time sessions (10 s gap) read as a stream behind a watermark 3.5 s below the
+    largest event time seen; those still open when the input is drained come last. Pass the same
+    ``checkpoint`` folder to resume."""
+    base = checkpoint or job_folder(spark, "watermark_bounded")
+    sessions = SessionTable(spark, f"{base}/sessions", [], "event_ts", gap_seconds,
+                            {"total": F.col("amount").cast("long")}, {"n": F.lit(1)})
+    foreach_batch(read_stream(spark, folder, TXNS).select("event_ts", "amount"),
+                  lambda rows, batch_id: sessions.add(batch_id, rows, delay_seconds), f"{base}/checkpoint")
+    return sessions.closed().unionByName(sessions.open())
 
 
 def late_rows(txns: DataFrame, size: str = "5 seconds", delay_ms: int = 1,
@@ -122,12 +111,6 @@ def late_data_drop(spark: SparkSession, folder: str, size: str = "5 seconds",
         F.count(F.when(F.col("late"), F.lit(1))).alias("dropped"))
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows a finished streaming query dropped behind its watermark, summed over its progress."""
-    return sum(op.numRowsDroppedByWatermark for p in query.recentProgress
-               for op in p.stateOperators)
-
-
 def _tumble(size_s: int, slide_s: int | None = None) -> str:
     slide_s = slide_s or size_s
     return f"""

@@ -19,14 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.joins import bounded_broadcast, semi_lookup
 from eventide.operators.windows import interval_ms, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.processors import (CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
-                                           city_walk)
 from eventide.streaming.runner import await_all, foreach_batch
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
@@ -155,16 +152,6 @@ def fraud_city_change(spark: SparkSession, folder: str, size: str = "10 seconds"
     return city_changes(read_table(spark, folder, TXNS), size).drop("event_ts")
 
 
-def velocity_alert_stream(txns: DataFrame, size: str = "10 seconds", threshold: int = 10,
-                          delay: str = "10 seconds") -> DataFrame:
-    """Streaming velocity alerts in append mode: each alert is emitted once its window closes.
-
-    A window closes when the watermark (largest event time seen minus ``delay``) passes its
-    end; rows arriving later than that are dropped by Spark.
-    """
-    return velocity_alerts(txns.withWatermark("event_ts", delay), size, threshold)
-
-
 ALERT_COLUMNS = ["rule", "customer_id", "seq", "txn_id", "event_ts", "measure"]
 
 
@@ -199,60 +186,60 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
 
     found = run_rules(spark, folder, checkpoint or job_folder(spark, "fraud_alerts"), on_txns,
                       {WATCH: alarmed, LOST: lost})
-    # Windows only gain transactions, so of an alert found again the largest measure holds.
-    return (found.groupBy(*ALERT_COLUMNS[:-1]).agg(F.max("measure").alias("measure"))
-            .select(*ALERT_COLUMNS))
+    # Windows only gain transactions, so of an alert found again the largest measure holds. A window
+    # has one velocity alert, whose first transaction may change when an earlier one lands late.
+    one = F.when(F.col("rule") == "velocity", F.floor(F.unix_millis("event_ts") / interval_ms(size))).otherwise(
+        F.col("seq"))
+    newest = F.max_by(F.struct(*ALERT_COLUMNS[2:]), F.coalesce("measure", F.lit(0))).alias("_a")
+    return found.groupBy("rule", "customer_id", one).agg(newest).select("rule", "customer_id", "_a.*")
 
 
-def city_change_stream(timed: DataFrame, size: str = "10 seconds",
-                       min_changes: int = 2) -> DataFrame:
-    """Streaming city-change alerts; ``timed`` must carry a watermark on ``event_ts``."""
-    size_ms = interval_ms(size)
-    rows = (timed.withColumn("window_start", F.window("event_ts", size).start)
-            .withColumn("_c", F.lower(F.coalesce(F.col("city"), F.lit(""))))
-            .withColumn("_w", F.unix_millis("window_start"))
-            .select("seq", "txn_id", "customer_id", "window_start", "city", "event_ts", "_c", "_w"))
-    return rows.groupBy("customer_id").applyInPandasWithState(
-        city_walk(min_changes, size_ms), CITY_WALK_OUTPUT_SCHEMA, CITY_WALK_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+# ---------------------------------------------------------------- watch list as of arrival
 
+def listing_spans(watch: DataFrame) -> DataFrame:
+    """customer_id, listed_seq, account, until_seq: each listing and when the customer's next replaces
+    it (NULL if none does)."""
+    by_customer = Window.partitionBy("customer_id").orderBy("seq")
+    return watch.select("customer_id", F.col("seq").alias("listed_seq"), "account",
+                        F.lead("seq").over(by_customer).alias("until_seq"))
 
-# ---------------------------------------------------------------- watch list as of arrival
 
-def as_of_listing(txns: DataFrame, watch: DataFrame) -> DataFrame:
+def as_of_listing(txns: DataFrame, spans: DataFrame) -> DataFrame:
     """For each transaction, the customer's latest listing that arrived before it (smaller seq).
 
-    Listings per customer are few, so the join fans out by at most that many rows per
-    transaction; the lookup side is broadcast when small.
+    At most one span of a customer holds a transaction, so each joins once and none is shuffled
+    while the list is small enough to broadcast.
     """
-    listings = watch.select("customer_id", F.col("seq").alias("listed_seq"), "account")
-    joined = txns.select("seq", "txn_id", "customer_id").join(
-        bounded_broadcast(listings), "customer_id").filter(F.col("listed_seq") < F.col("seq"))
-    return (joined.groupBy("seq", "txn_id", "customer_id")
-            .agg(F.max_by(F.struct("listed_seq", "account"), F.col("listed_seq")).alias("_l"))
-            .select("seq", "txn_id", "customer_id", "_l.listed_seq", "_l.account"))
+    listed = bounded_broadcast(spans)
+    txns = txns.select("seq", "txn_id", "customer_id")
+    holds = ((listed["customer_id"] == txns["customer_id"]) & (F.col("seq") > F.col("listed_seq"))
+             & (F.col("until_seq").isNull() | (F.col("seq") < F.col("until_seq"))))
+    return txns.join(listed, holds).select("seq", "txn_id", txns["customer_id"], "listed_seq", "account")
 
 
-def broadcast_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def broadcast_refresh(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     """Match each transaction against the watch list as it stood when the transaction arrived.
 
-    Both feeds are read as streams: listings are upserted into a current-list table as they
-    arrive, and each transaction micro-batch is matched against the listings it can see.
-    Earlier output is never revisited.
+    Both feeds run as streams side by side. Each micro-batch of transactions takes the list as it
+    is then, so the lookup is refreshed while the job runs. A listing that lands after transactions
+    that it precedes in the feeds' common order is matched with those, read from the first such
+    transaction on. So any split of the feeds gives the same matches. Pass the same ``checkpoint``
+    folder to resume.
     """
-    base = job_folder(spark, "broadcast_refresh")
-    listings = f"{base}/listings"
-    foreach_batch(read_stream(spark, folder, WATCH),
-                  lambda b, i: b.write.mode("overwrite").parquet(f"{listings}/batch_id={i}"),
-                  f"{base}/checkpoint/listings")
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        watch = spark.read.parquet(listings)
-        as_of_listing(batch, watch).write.mode("overwrite").parquet(
-            f"{base}/out/batch_id={batch_id}")
-
-    foreach_batch(read_stream(spark, folder, TXNS), each_batch, f"{base}/checkpoint/txns")
-    return spark.read.parquet(f"{base}/out").drop("batch_id")
+    def on_txns(batch: DataFrame) -> DataFrame:
+        return as_of_listing(batch, listing_spans(read_table(spark, folder, WATCH)))
+
+    def on_listings(txns: DataFrame, listings: DataFrame) -> DataFrame:
+        spans = listing_spans(read_table(spark, folder, WATCH)).join(
+            listings.select(F.col("seq").alias("listed_seq")), "listed_seq", "left_semi")
+        first = listings.agg(F.min("seq")).first()[0]
+        return as_of_listing(txns.filter(F.col("seq") > F.lit(first)), spans)
+
+    found = run_rules(spark, folder, checkpoint or job_folder(spark, "broadcast_refresh"), on_txns,
+                      {WATCH: on_listings})
+    # A match found before a later listing had landed gives way to that listing's.
+    latest = F.max_by(F.struct("txn_id", "customer_id", "listed_seq", "account"), "listed_seq")
+    return found.groupBy("seq").agg(latest.alias("_m")).select("seq", "_m.*")
 
 
 FRAUD_ALARMED_CUSTOMER_SQL = """

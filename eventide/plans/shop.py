@@ -7,18 +7,18 @@ the key. Month and category are used exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from threading import Event
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators import rolling as R
 from eventide.operators.windows import session_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.processors import (RUNNING_STATE_SCHEMA, running_output_schema,
-                                           running_totals)
-from eventide.streaming.runner import (append_to_table, final_watermark, foreach_batch, latest_by_key,
-                                       updates_to_table, use_rocksdb)
+from eventide.streaming.keyed import KeyedTable, running_on
+from eventide.streaming.runner import await_done, foreach_batch, latest_by_key, updates_to_table
+from eventide.streaming.sessions import SessionTable
 
 SALES = "shop_profits"
 
@@ -144,35 +144,32 @@ def count_trigger_rows(df: DataFrame, every: int = 5, key: str = "month",
     rows = R.running(df.select("seq", key, "profit"), [key], "seq",
                      {"row_number": R.rcount(), "profit_sum": R.rsum(F.col("profit").cast("long"))},
                      bucket_rows)
+    return fired_rows(rows, every, key)
+
+
+def fired_rows(rows: DataFrame, every: int, key: str = "month") -> DataFrame:
     return (rows.filter(F.col("row_number") % every == 0)
             .select(key, F.col("row_number").cast("long"), "seq", "profit_sum",
                     F.col("row_number").cast("long").alias("n")))
 
 
-def running_stream(stream: DataFrame, key: str = "month", value: str = "profit",
-                   every: int = 1) -> DataFrame:
-    """Per-row running totals of a stream, per key in seq order (every ``every``-th row).
+def count_trigger_stream(spark: SparkSession, folder: str, every: int = 5, checkpoint: str | None = None,
+                         bucket_rows: int = R.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """count_trigger over the sales read as a stream in seq order.
 
-    Columns: key, seq, rows, total, non_null, low, high (see ``processors.running_totals``).
-    Micro-batches must arrive in seq order, as the feed lands.
+    A month's row count and profit so far are all that passes from one micro-batch to the next.
+    Pass the same ``checkpoint`` folder to resume.
     """
-    return (stream.select(F.col(key).alias("key"), "seq", value).groupBy("key")
-            .applyInPandasWithState(running_totals(value, "seq", every), running_output_schema(),
-                                    RUNNING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    base = checkpoint or job_folder(spark, "count_trigger")
+    state = KeyedTable(spark, f"{base}/totals", ["month"], "month string, row_number long, profit_sum long")
+    aggs = {"row_number": R.rcount(), "profit_sum": R.rsum(F.col("profit").cast("long"))}
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = running_on(state, batch_id, batch.select("seq", "month", "profit"), "seq", aggs, bucket_rows)
+        (fired_rows(rows, every).write.mode("overwrite").parquet(f"{base}/fired/batch_id={batch_id}"))
 
-def count_trigger_stream(spark: SparkSession, folder: str, every: int = 5,
-                         checkpoint: str | None = None, out: str | None = None) -> DataFrame:
-    """count_trigger over the sales read as a stream in seq order, restartable from
-    ``checkpoint``; the firings are appended to a file sink at ``out``."""
-    base = job_folder(spark, "count_trigger")
-    out = out or f"{base}/out"
-    use_rocksdb(spark)
-    append_to_table(running_stream(read_stream(spark, folder, SALES), "month", "profit", every),
-                    out, checkpoint or f"{base}/checkpoint")
-    fired = spark.read.schema(running_output_schema()).parquet(out)
-    return fired.select(F.col("key").alias("month"), F.col("rows").alias("row_number"), "seq",
-                        F.col("total").alias("profit_sum"), F.col("rows").alias("n"))
+    foreach_batch(read_stream(spark, folder, SALES), each_batch, f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/fired").drop("batch_id")
 
 
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,47 +374,58 @@ def sliding_processing(spark: SparkSession, folder: str, size: str = "2 seconds"
     return _stream_profit_windows(spark, folder, "sliding_processing", size, slide, watermark)
 
 
+def _session_values() -> dict[str, dict[str, Column]]:
+    return {"sums": {"profit_sum": F.col("profit").cast("long")},
+            "counts": {"n": F.lit(1), "profits": F.col("profit")}}
+
+
 def profit_sessions(df: DataFrame, gap_seconds: float = 1.0, key: str = "month") -> DataFrame:
     """Per key and arrival-time session (gap ``gap_seconds``): profit_sum, n, profit_avg."""
-    out = session_windows(df, [key], "arrival_ts", gap_seconds,
-                          sums={"profit_sum": F.col("profit").cast("long")},
-                          counts={"n": F.lit(1), "_nn": F.col("profit")})
-    return out.select(key, F.col("session_start").alias("window_start"),
-                      F.col("session_end").alias("window_end"), "profit_sum", "n",
-                      F.when(F.col("_nn") > 0, F.col("profit_sum") / F.col("_nn"))
-                      .cast("double").alias("profit_avg"))
-
-
-def profit_session_stream(stream: DataFrame, gap_seconds: float = 1.0, key: str = "month",
-                          delay: str = "1 minute") -> DataFrame:
-    """Streaming arrival-time sessions per key in append mode: a session is written once the
-    watermark passes its end (last arrival plus the gap)."""
-    gap = f"{int(round(gap_seconds * 1000))} milliseconds"
-    out = (stream.withWatermark("arrival_ts", delay)
-           .groupBy(key, F.session_window("arrival_ts", gap).alias("_s"))
-           .agg(F.sum(F.col("profit").cast("long")).alias("profit_sum"),
-                F.count(F.lit(1)).alias("n"), F.avg("profit").alias("profit_avg")))
-    return out.select(key, F.col("_s.start").alias("window_start"),
-                      F.col("_s.end").alias("window_end"), "profit_sum", "n", "profit_avg")
+    return _with_mean(session_windows(df, [key], "arrival_ts", gap_seconds, **_session_values()), key)
 
 
-def session_processing(spark: SparkSession, folder: str, gap_seconds: float = 1.0,
-                       delay: str = "1 minute") -> DataFrame:
-    """Per month, total and average profit over arrival-time sessions, as a stream.
+def _with_mean(sessions: DataFrame, key: str = "month") -> DataFrame:
+    mean = F.when(F.col("profits") > 0, F.col("profit_sum") / F.col("profits")).cast("double")
+    return sessions.select(key, F.col("session_start").alias("window_start"),
+                           F.col("session_end").alias("window_end"), "profit_sum", "n",
+                           mean.alias("profit_avg"))
+
 
-    Closed sessions are written by the stream. When the available input is drained, the
-    sessions still open (ending after the final watermark) are closed from the table form.
+def session_processing(spark: SparkSession, folder: str, gap_seconds: float = 1.0,
+                       checkpoint: str | None = None, stop_when_idle: bool = True) -> DataFrame:
+    """Per month, total and average profit over arrival-time sessions, closed by the clock.
+
+    A clock that ticks once a second runs beside the sales, so that there are micro-batches also
+    while no sale arrives. One without sales means that all that has landed is read, and closes the
+    sessions whose gap has passed. Sales close earlier sessions as well. With ``stop_when_idle`` the
+    stream ends once no session is open; otherwise it runs on and the closed sessions so far grow.
+    Pass the same ``checkpoint`` folder to resume.
     """
-    base = job_folder(spark, "session_processing")
-    query = append_to_table(profit_session_stream(read_stream(spark, folder, SALES), gap_seconds,
-                                                  delay=delay),
-                            f"{base}/closed", f"{base}/checkpoint")
-    closed = spark.read.parquet(f"{base}/closed")
-    mark = final_watermark(query)
-    still_open = profit_sessions(_sales(spark, folder), gap_seconds)
-    if mark is not None:
-        still_open = still_open.filter(F.col("window_end") > F.lit(mark))
-    return closed.unionByName(still_open)
+    base = checkpoint or job_folder(spark, "session_processing")
+    sessions = SessionTable(spark, f"{base}/sessions", ["month"], "arrival_ts", gap_seconds,
+                            **_session_values())
+    idle = Event()
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sales, clock = batch.agg(F.count(F.when(~F.col("tick"), 1)),
+                                 F.max(F.when(F.col("tick"), F.unix_micros("arrival_ts")))).first()
+        if sales:
+            sessions.add(batch_id, batch.filter(~F.col("tick")))
+        elif clock and sessions.close_until(batch_id, clock):
+            idle.set()
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    both = (read_stream(spark, folder, SALES).select("month", "arrival_ts", "profit", F.lit(False).alias("tick"))
+            .unionByName(ticks.select(F.col("timestamp").alias("arrival_ts"), F.lit(True).alias("tick")),
+                         allowMissingColumns=True))
+    query = (both.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(processingTime="1 second").start())
+    while stop_when_idle and query.isActive and not idle.wait(0.2):
+        pass
+    if stop_when_idle:
+        query.stop()
+    await_done(query)
+    return _with_mean(sessions.closed())
 
 
 def _window_sql(size_s: int, slide_s: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators import rolling as R
 from eventide.operators.joins import anti_lookup
 from eventide.session import job_folder
-from eventide.sources.current import merge_feed, merge_run
+from eventide.sources.current import merge_feed
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.runner import foreach_batch
 
@@ -49,13 +49,6 @@ def headcount_excluding(spark: SparkSession, folder: str) -> DataFrame:
     return headcount_rows(kept_roster(kept, read_table(spark, folder, EXCLUDED)))
 
 
-def merge_roster(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
-    """Upsert roster records into the current roster at ``path``, one row per emp_id."""
-    return merge_run(spark, path, records, "emp_id", "seq", ROSTER_KEEP, latest=True,
-                     count_as="versions", last_as="last_seq").select(
-        "emp_id", *ROSTER_KEEP, "last_seq", "versions")
-
-
 def staff_roster_current(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Current roster: each employee's latest record, its seq and number of versions. A rerun with
     the same ``path`` merges only records that have landed since."""

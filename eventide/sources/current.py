@@ -1,11 +1,10 @@
 """Current tables kept as numbered versions in a folder, merged by key on each run.
 
-A merge reads the newest version, folds the new rows in (``operators.latest.merge_current``)
-and writes the next version; the version number is recorded in ``<path>/_versions`` only after
-the data is written, so a crashed merge leaves the previous version current. A stream does not
-rewrite the table per micro-batch: each micro-batch writes only its own folded rows as a delta
+A stream does not rewrite the table per micro-batch: each writes only its own folded rows as a delta
 (``<path>/deltas/batch_id=<n>``, rewritten if the batch is replayed), and ``compact`` folds the
-deltas newer than the current version into the next version once per run.
+deltas newer than the current version into the next version once per run. The version number is
+recorded in ``<path>/_versions`` only after the data is written, so a crashed merge leaves the
+previous version current.
 """
 
 from __future__ import annotations
@@ -14,39 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.latest import combine_current, current_rows, merge_current, rank_column
+from eventide.operators.latest import combine_current, current_rows, rank_column
 from eventide.streaming.runner import foreach_batch
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{path}/_versions").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of the current table at ``path``, or None if there is none yet."""
-    version = latest_version(spark, path)
-    return None if version is None else spark.read.parquet(f"{path}/version={version}")
-
-
-def _write_version(spark: SparkSession, path: str, table: DataFrame, version: int) -> DataFrame:
-    table.write.mode("overwrite").parquet(f"{path}/version={version}")
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
-        f"{path}/_versions")
-    return spark.read.parquet(f"{path}/version={version}")
-
-
-def merge_run(spark: SparkSession, path: str, increment: DataFrame, key: str, order: str,
-              keep: list[str], **how) -> DataFrame:
-    """Upsert ``increment`` into the current table at ``path`` and return the new version."""
-    current = read_current(spark, path)
-    version = latest_version(spark, path)
-    merged = merge_current(current, increment, key, order, keep, **how)
-    return _write_version(spark, path, merged, 0 if version is None else version + 1)
-
-
 def write_delta(increment: DataFrame, path: str, batch_id: int, key: str, order: str,
                 keep: list[str], **how) -> None:
     """Fold one micro-batch by key and write it as the delta of ``batch_id``."""

@@ -63,17 +63,24 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(place) and store.getFileStatus(place).isFile()
 
 
-def read_stream(spark: SparkSession, folder: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+TRIGGER_BYTES = 1_000_000_000_000
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int = TRIGGER_BYTES) -> DataFrame:
     """Read feed ``name`` as a stream of new files, with its declared schema.
 
     The file source watches ``folder`` and picks the feed's files by name, so other feeds
     landing in the same folder are ignored. Files are taken oldest first; a feed whose files
-    land in ``seq`` order therefore streams in ``seq`` order across micro-batches.
+    land in ``seq`` order therefore streams in ``seq`` order across micro-batches. A micro-batch
+    takes at most ``max_bytes_per_trigger`` of them (or one larger file), so that a long backlog is
+    worked off in steps that can be repeated, or ``max_files_per_trigger`` files if given.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     path = table_path(folder, name)
     if _is_file(spark, path):
         # A single-file feed: watch its folder and select the file by name.

@@ -20,14 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (spills to local disk, snapshots to the checkpoint);
-    the stateful processor API requires it. Takes effect for queries started afterwards."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
 def await_done(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish, however long its input takes. With a
     ``timeout_s``, stop it and fail if it does not finish in time."""

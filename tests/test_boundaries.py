@@ -30,7 +30,7 @@ def test_large_move_is_strictly_above_threshold(spark):
             (5, "S", minute(16), 99.0, 1)]
     df = spark.createDataFrame(rows, "seq long, symbol string, trade_ts timestamp, price double, "
                                      "volume int")
-    out = trades.large_moves(trades.window_extent(df, "5 minutes")).orderBy("window_start").collect()
+    out = trades.large_moves(trades.window_extent(trades.extent_parts(df, "5 minutes"))).orderBy("window_start").collect()
     assert [(r.window_start, round(r.change_pct, 2), r.max_time) for r in out] == [
         (minute(10), 5.01, minute(10)), (minute(15), -10.21, minute(16))]
 
@@ -61,7 +61,7 @@ def test_watermark_drops_rows_of_closed_windows(spark):
     timed = stream.withWatermark("event_ts", "1 millisecond")
     query = append_to_table(event_windows.amount_windows(timed, "5 seconds"), f"{state}/out",
                             f"{state}/cp")
-    assert event_windows.dropped_by_watermark(query) == 1
+    assert sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators) == 1
     table = spark.createDataFrame([txn(1, 0), txn(2, 3), txn(3, 100), txn(4, 1), txn(5, 101)],
                                   SCHEMAS["card_txns"])
     late = {r.seq for r in event_windows.late_rows(table, "5 seconds").filter("late").collect()}

@@ -2,9 +2,14 @@
 checkpoint neither lose nor repeat output, and lookups that grow mid-stream are seen."""
 
 import datetime as dt
+import os
 import random
+import re
 import tempfile
+import threading
+import time
 
+from pyspark.sql import functions as F
 
 from eventide.plans import cards, cases, clicks, counts, fraud, shop
 from eventide.sources.tables import SCHEMAS
@@ -63,6 +68,10 @@ def test_count_batches_resume_across_increments(spark):
     stored = {r.customer_id: (r.pending_rows, r.pending_sum)
               for r in counts.stored_open_batches(spark, f"{state}/cp").collect()}
     assert stored == tails
+    one = counts.stored_open_batches(spark, f"{state}/cp", ["c1"])
+    assert [tuple(r) for r in one.collect()] == [("c1", *tails["c1"])]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+L? = ", plan), plan
     # The table form agrees with the stream.
     table = spark.createDataFrame(rows, SCHEMAS["card_txns"])
     batch = {(r.customer_id, r.batch_no, r.total, r.first_seq, r.last_seq)
@@ -92,9 +101,10 @@ def test_upsert_in_increments_equals_one_run(spark):
         [("id_1", "a"), ("ID_1", None), ("id_1", None), ("id_2", "b"), ("id_2 ", "c"),
          ("id_2", "d"), ("id_3", None)])]
     df = spark.createDataFrame(listings, SCHEMAS["watch_customers"])
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
-    cards.merge_watchlist(spark, path, df.filter("seq < 3"))
-    merged = cards.merge_watchlist(spark, path, df.filter("seq >= 3"))
+    landing, path = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for part in (listings[:3], listings[3:]):
+        land(spark, landing, "watch_customers", part)
+        merged = cards.watchlist_upsert(spark, landing, path)
     once = cards.watchlist_rows(df)
     assert sorted(merged.collect()) == sorted(once.collect())
     assert {r.customer_id: r.account for r in merged.collect()}["id_1"] is None
@@ -123,31 +133,25 @@ def test_alert_job_restarts_and_sees_growing_lookups(spark):
     assert len([r for r in got if r[0] == "city_change"]) == cities
 
 
-def test_as_of_listing_uses_listings_that_arrived_earlier(spark):
-    txns = spark.createDataFrame([(10, "t1", "a"), (20, "t2", "a"), (30, "t3", "a"), (5, "t0", "b")],
-                                 "seq long, txn_id string, customer_id string")
-    watch = spark.createDataFrame([(15, "a", "acc1"), (25, "a", None), (1, "b ", "x")],
-                                  "seq long, customer_id string, account string")
-    got = sorted(tuple(r) for r in fraud.as_of_listing(txns, watch).collect())
-    assert got == [(20, "t2", "a", 15, "acc1"), (30, "t3", "a", 25, None)]
-
-
-def test_velocity_stream_emits_closed_windows_once(spark):
-    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    burst = [(i, T0, f"T{i}", T0 + dt.timedelta(seconds=i * 0.5), "x", "c", None, "k", 1)
-             for i in range(12)]
-    land(spark, landing, "card_txns", burst)
-    # A row far in the future, made up for the test, moves the watermark past the burst.
-    land(spark, landing, "card_txns", [(99, T0, "T99", T0 + dt.timedelta(days=1), "x", "z",
-                                        None, "k", 1)])
-    from eventide.sources.tables import read_stream
-    from eventide.streaming.runner import append_to_table
-    stream = read_stream(spark, landing, "card_txns", max_files_per_trigger=1)
-    for _ in range(2):
-        append_to_table(fraud.velocity_alert_stream(stream), f"{state}/out", f"{state}/cp")
-    out = spark.read.parquet(f"{state}/out").collect()
-    assert [(r.customer_id, r.n) for r in out] == [("c", 12)]
+def test_listings_match_whichever_feed_is_ahead(spark):
+    txns = [t[:5] + ("ab"[t[0] % 2],) + t[6:] for t in made_up_txns(60)]
+    # Listings made up for the test; their seq falls between those of the transactions.
+    watch = [(1010, T0, "a", "x"), (1030, T0, "a", None), (1031, T0, "b", "y"), (1040, T0, "b ", "z"), (1050, T0, "a", "w")]
+    txns = [t for t in txns if t[0] not in {w[0] for w in watch}]
+    want = []
+    for t in txns:
+        before = [w for w in watch if w[2] == t[5] and w[0] < t[0]]
+        if before:
+            want.append((t[0], t[2], t[5], before[-1][0], before[-1][3]))
+    splits = ([(txns, watch)], [(txns, watch[:1]), ([], watch[1:])], [(txns[:20], watch), (txns[20:], [])],
+              [(txns[:45], watch[:2]), (txns[45:], watch[2:4]), ([], watch[4:])])
+    for parts in splits:
+        landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+        for some_txns, some_watch in parts:
+            land(spark, landing, "card_txns", some_txns)
+            land(spark, landing, "watch_customers", some_watch)
+            got = fraud.broadcast_refresh(spark, landing, checkpoint=state)
+        assert sorted(tuple(r) for r in got.collect()) == want
 
 
 def made_up_sales(n=160, seed=5):
@@ -158,28 +162,36 @@ def made_up_sales(n=160, seed=5):
              None if rnd.random() < 0.15 else rnd.randint(-30, 90)) for i in range(n)]
 
 
-def test_running_stream_equals_table_form(spark):
-    from eventide.plans import shop
+def test_count_trigger_in_increments_equals_one_run(spark):
     rows = made_up_sales()
-    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     for part in (rows[:50], rows[50:51], rows[51:]):
         land(spark, landing, "shop_profits", part)
-        fired = shop.count_trigger_stream(spark, landing, checkpoint=f"{state}/cp",
-                                          out=f"{state}/out")
+        fired = shop.count_trigger_stream(spark, landing, checkpoint=state, bucket_rows=20)
     table = spark.createDataFrame(rows, SCHEMAS["shop_profits"])
     assert sorted(tuple(r) for r in fired.collect()) == sorted(
         tuple(r) for r in shop.count_trigger_rows(table, bucket_rows=20).collect())
-    # Every-row totals against the table forms of the running sum, minimum and maximum.
-    from eventide.streaming.runner import append_to_table
-    from eventide.sources.tables import read_stream
-    append_to_table(shop.running_stream(read_stream(spark, landing, "shop_profits")),
-                    f"{state}/each", f"{state}/cp-each")
-    each = {r.seq: (r.total, r.low, r.high) for r in spark.read.parquet(f"{state}/each").collect()}
-    sums = {r.seq: r.profit_sum for r in shop.running_sum_rows(table).collect()}
-    lows = {r.seq: r.profit_min for r in shop.running_extreme_rows(table, "min").collect()}
-    highs = {r.seq: r.profit_max for r in shop.running_extreme_rows(table, "max").collect()}
-    assert each == {s: (sums[s], lows[s], highs[s]) for s in sums}
+
+
+def test_running_aggregates_go_on_from_earlier_micro_batches(spark):
+    from eventide.operators import rolling as R
+    from eventide.streaming.keyed import FOLD_EVERY, KeyedTable, running_on
+    rows = [(r[0], r[3], r[6]) for r in made_up_sales()] + [(700, "once", None), (701, None, 4), (702, None, None)]
+    table = spark.createDataFrame(rows, "seq long, month string, profit int")
+    aggs = {"n": R.rcount(), "known": R.rcount("profit"), "low": R.rmin("profit"), "high": R.rmax("profit"),
+            "total": R.rsum(F.col("profit").cast("long"))}
+    columns = ["seq", "month", "profit", *aggs]
+    want = sorted(map(str, R.running(table, ["month"], "seq", aggs).select(columns).collect()))
+    # More micro-batches than are read back before the table is written whole again.
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = KeyedTable(spark, path, ["month"], "month string, n long, known long, low int, high int, total long", 2)
+    got, step = [], 9
+    for i, start in enumerate(range(0, len(rows), step)):
+        batch = spark.createDataFrame(rows[start:start + step], table.schema)
+        for _ in range(1 + (i == 3)):  # a micro-batch that is replayed gives the same rows again
+            part = running_on(state, i, batch, "seq", aggs, bucket_rows=4 if i % 2 else 100).select(columns).collect()
+        got += map(str, part)
+    assert i > FOLD_EVERY and sorted(got) == want
 
 
 def test_running_distinct_stream_resumes_exactly(spark):
@@ -240,45 +252,66 @@ def test_velocity_stream_with_end_of_input_close_equals_table(spark):
     assert got == want and [r[3] for r in got] == [12, 11, 15]
 
 
-def test_session_stream_with_end_of_input_close_equals_table(spark):
-    from eventide.plans import shop
+def test_idle_stream_closes_its_sessions_by_the_clock(spark):
     # Sales invented for the test: arrivals exactly one gap apart, sub-second runs and long idles.
     offsets = [0, 1, 2, 2.5, 10, 10.2, 100, 101.0, 101.5, 400, 400.999, 402]
     rows = [(3000 + i, T0 + dt.timedelta(seconds=s), "01-01-2026", m, "Category1", "Pen",
              None if i == 3 else i) for i, s in enumerate(offsets) for m in ("June", "june")]
-    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     for part in (rows[:8], rows[8:16], rows[16:]):
         land(spark, landing, "shop_profits", part)
-    got = sorted(tuple(r) for r in shop.session_processing(spark, landing, delay="5 seconds").collect())
     table = spark.createDataFrame(rows, SCHEMAS["shop_profits"])
     want = sorted(tuple(r) for r in shop.profit_sessions(table).collect())
-    assert got == want
-    assert [r for r in got if r[0] == "June"][0][3] == 3
-
-
-def test_city_walk_state_is_dropped_when_windows_close(spark):
-    # Made-up rows: a customer hops cities in two windows, landed in three files; the far row
-    # moves the watermark past both windows, and the customer's next row drops them from state.
-    def row(seq, sec, city):
-        return (seq, T0, f"T{seq}", T0 + dt.timedelta(seconds=sec), city, "c", None, "k", 1)
-
-    parts = ([row(1, 0, "A"), row(2, 1, "B"), row(3, 12, "X")],
-             [row(4, 2, "a"), row(5, 3, "C"), row(6, 13, "Y"), row(7, 14, "X"), row(8, 500, "Z")],
-             [row(9, 501, "Z")])
-    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for part in parts:
+    assert want[0][3] == 3
+    got = shop.session_processing(spark, landing, checkpoint=state)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    # A stream that runs on closes the last sessions without further input.
+    again = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = threading.Thread(target=shop.session_processing, args=(spark, landing),
+                           kwargs={"checkpoint": again, "stop_when_idle": False}, daemon=True)
+    before = {q.id for q in spark.streams.active}
+    job.start()
+    closed, deadline = [], time.time() + 120
+    while len(closed) < len(want) and time.time() < deadline:
+        time.sleep(1)
+        if os.path.exists(f"{again}/sessions/closed"):
+            closed = (spark.read.schema("month string, session_start timestamp")
+                      .parquet(f"{again}/sessions/closed").select("month", "session_start").collect())
+    running = [q for q in spark.streams.active if q.id not in before]
+    assert len(running) == 1
+    running[0].stop()
+    job.join(60)
+    assert sorted(tuple(r) for r in closed) == [r[:2] for r in want]
+
+
+def test_sessions_in_micro_batches_equal_one_run(spark):
+    from eventide.streaming.sessions import SessionTable
+    rnd = random.Random(2)
+    # Times made up for the test: up to three seconds out of order, several sessions open at once.
+    times = [i * 1.7 + rnd.choice([0, 0, 6]) + rnd.random() * 3 for i in range(120)]
+    rows = [("ab"[i % 3 == 0], T0 + dt.timedelta(seconds=t), i) for i, t in enumerate(times)]
+    table = spark.createDataFrame(rows, "k string, at timestamp, v long")
+    for keys in ([], ["k"]):
+        how = (keys, "at", 2.0, {"v": F.col("v")}, {"n": F.lit(1)})
+        state = SessionTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), *how)
+        for i in range(0, len(rows), 30):
+            state.add(i, spark.createDataFrame(rows[i:i + 30], table.schema), delay_seconds=12)
+        assert state.closed().count() > 10
+        got = sorted(map(str, state.closed().unionByName(state.open()).collect()))
+        from eventide.operators.windows import session_windows
+        assert got == sorted(map(str, session_windows(table, *how).select(*state.open().columns).collect()))
+
+
+def test_late_transaction_leaves_one_velocity_alert_per_window(spark):
+    # Made-up burst of one customer; its first transaction lands after the others.
+    burst = [(i, T0, f"T{i}", T0 + dt.timedelta(seconds=i * 0.5), "x", "c", None, "k", 1) for i in range(13)]
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in ("watch_customers", "lost_cards"):
+        land(spark, landing, name, [])
+    for part in (burst[1:], burst[:1]):
         land(spark, landing, "card_txns", part)
-    from eventide.sources.tables import read_stream
-    from eventide.streaming.runner import append_to_table
-    timed = read_stream(spark, landing, "card_txns", max_files_per_trigger=1).withWatermark(
-        "event_ts", "20 seconds")
-    append_to_table(fraud.city_change_stream(timed), f"{state}/out", f"{state}/cp")
-    got = sorted((r.seq, r.changes) for r in spark.read.parquet(f"{state}/out").collect())
-    assert got == [(4, 2), (5, 3), (7, 2)]
-    left = spark.read.format("statestore").load(f"{state}/cp").collect()
-    t0_ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    assert [sorted(r.value.groupState.windows) for r in left] == [[t0_ms + 500_000]]
+        alerts = fraud.fraud_alerts(spark, landing, checkpoint=state)
+    assert [(r.rule, r.seq, r.txn_id, r.measure) for r in alerts.collect()] == [("velocity", 0, "T0", 13)]
 
 
 def test_watermark_jobs_report_every_window_of_a_finished_feed(spark, sf001):
@@ -362,7 +395,45 @@ def test_lookback_does_not_depend_on_the_order_of_landing(spark):
 
 def test_moves_of_a_user_split_over_buckets(spark):
     # Visits made up for the test.
-    visits = spark.createDataFrame([(i, "u" if i % 5 else "v", "abcb"[i % 4]) for i in range(60)],
-                                   "seq long, user_id string, website string")
+    visits = spark.createDataFrame([(i, T0 + dt.timedelta(seconds=i // 7), "u" if i % 5 else "v", "abcb"[i % 4])
+                                    for i in range(60)],
+                                   "seq long, arrival_ts timestamp, user_id string, website string")
     one, many = (sorted(map(tuple, clicks.site_moves(visits, bucket_rows=n).collect())) for n in (1000, 4))
     assert one == many and sum(r[2] for r in one) == 58
+
+
+def test_moves_follow_arrival_before_seq(spark):
+    # Two made-up visits whose seq runs against their arrival.
+    visits = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=9), "u", "a"), (2, T0, "u", "b")],
+                                   "seq long, arrival_ts timestamp, user_id string, website string")
+    assert [tuple(r)[:2] for r in clicks.site_moves(visits).collect()] == [("b", "a")]
+
+
+def test_price_report_takes_up_trades_that_land_days_late(spark):
+    from eventide.plans import trades
+    rnd = random.Random(8)
+    # Trades invented for the test, one every 20 seconds over three days' gaps, landing in any order.
+    rows = []
+    for i in range(90):
+        at = T0 + dt.timedelta(days=i % 3, seconds=20 * i)
+        rows.append((i, T0, rnd.choice(["XYZ", "abc"]), at.strftime("%d/%m/%Y"), at.strftime("%H:%M:%S"),
+                     None if i % 17 == 0 else rnd.randint(90, 99) / 2, rnd.choice([None, 0, 5, 9])))
+    rnd.shuffle(rows)
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for start in range(0, 90, 30):
+        land(spark, landing, "trades", rows[start:start + 30])
+        got = trades.price_window_report(spark, landing, checkpoint=state)
+    table = trades.trade_time(spark.createDataFrame(rows, SCHEMAS["trades"]))
+    want = trades.window_report(trades.window_extent(trades.extent_parts(table, "1 minute")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_rounds_of_a_path_search_do_not_shuffle_the_edges(spark):
+    from eventide.operators import graph
+    pairs = spark.range(5000).selectExpr("concat('a', id % 700) as a", "concat('b', id % 900) as b")
+    edges = graph.bucketed(graph.edges_from_pairs(pairs, "a", "b"), bucket_edges=1000)
+    frontier = spark.range(900).selectExpr("concat('b', id) as vertex").checkpoint()
+    plan = (frontier.join(edges.hint("merge"), frontier["vertex"] == edges["src"])
+            ._jdf.queryExecution().executedPlan().toString())
+    scan = plan.index("Bucketed: true")
+    assert "Exchange" in plan[:scan] and plan.count("Exchange") == 1
