@@ -138,11 +138,12 @@ def train(docs: DataFrame, text: str = "text") -> CharacterModel:
     """Count the n-grams of all documents and fit the model."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(64**ORDER, dtype=np.int64)
+        grams, counts = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
         for _, texts in chunks(source):
-            counts += np.bincount(codes(texts)[0], minlength=64**ORDER)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
+            own, n = np.unique(codes(texts)[0], return_counts=True)
+            grams, place = np.unique(np.concatenate([grams, own]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
+        yield pa.record_batch([pa.array(grams.astype(np.int64)), pa.array(counts)], ["gram", "n"])
 
     counted = (docs.select(F.col(text).alias("text")).mapInArrow(batches, "gram long, n long")
                .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
