@@ -31,7 +31,7 @@ from eventide.session import stored
 WINDOW_WORDS = 50
 PHRASE_WORDS = 10
 NO_ID = np.iinfo(np.int64).max  # a document without doc_id comes after all others
-UNIQUE = -1
+UNIQUE = NO_ID  # no document comes before one that is alone
 _FACTOR = 0x9E3779B97F4A7C15
 _SURROGATES = 0xD800
 _CODE_POINTS = 0x110000 - 0x800
@@ -74,7 +74,8 @@ class Windows:
         n = max(0, len(self.hashes) - size + 1)
         self.whole = np.arange(n) + size <= self.edges[1:][self.doc[:n]]
         self.phrases = run_hashes(self.hashes, min(PHRASE_WORDS, size))
-        self.marks = (sliding_min(self.phrases, size - min(PHRASE_WORDS, size) + 1)
+        # The least of many hashes starts with zeros; multiplied, it is in any bucket alike.
+        self.marks = (sliding_min(self.phrases, size - min(PHRASE_WORDS, size) + 1) * np.uint64(_FACTOR)
                       if n else np.empty(0, np.uint64))
 
     def distinct(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
