@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from eventide.operators import rolling as R
 from eventide.operators.joins import bounded_broadcast
-from eventide.operators.windows import open_windows, time_windows
+from eventide.operators.windows import time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.keyed import KeyedTable, running_on
-from eventide.streaming.runner import (append_to_table, final_watermark, foreach_batch,
-                                       latest_by_key, updates_to_table)
+from eventide.streaming.runner import append_to_table, foreach_batch, parts_to_table
 
 VISITS = "site_visits"
 
@@ -28,13 +27,18 @@ def site_counts(visits: DataFrame, size: str = "10 seconds", country: str | None
                         aggs=[F.count(F.lit(1)).alias("n")])
 
 
-def clicks_per_site(spark: SparkSession, folder: str, size: str = "10 seconds",
-                    country: str = "US", watermark: str = "1 minute") -> DataFrame:
-    """Count visits from ``country`` per website in tumbling arrival-time windows, as a stream."""
-    base = job_folder(spark, "clicks_per_site")
-    stream = read_stream(spark, folder, VISITS).withWatermark("arrival_ts", watermark)
-    updates_to_table(site_counts(stream, size, country), f"{base}/updates", f"{base}/checkpoint")
-    return latest_by_key(spark, f"{base}/updates", ["window_start", "window_end", "website"])
+def site_counts_stream(spark: SparkSession, folder: str, base: str, size: str, country: str) -> DataFrame:
+    """``site_counts`` of the visits read as a stream."""
+    parts = parts_to_table(read_stream(spark, folder, VISITS),
+                           lambda visits: site_counts(visits, size, country), base)
+    return parts.groupBy("window_start", "window_end", "website").agg(F.sum("n").alias("n"))
+
+
+def clicks_per_site(spark: SparkSession, folder: str, size: str = "10 seconds", country: str = "US",
+                    checkpoint: str | None = None) -> DataFrame:
+    """Count visits from ``country`` per website in tumbling arrival-time windows, as a stream.
+    Pass the same ``checkpoint`` folder to resume."""
+    return site_counts_stream(spark, folder, checkpoint or job_folder(spark, "clicks_per_site"), size, country)
 
 
 def window_extremes(counts: DataFrame) -> DataFrame:
@@ -53,50 +57,12 @@ def window_extremes(counts: DataFrame) -> DataFrame:
                  F.col("_min.n").alias("n")))))
 
 
-def window_extremes_stream(visits: DataFrame, size: str = "10 seconds", country: str = "US",
-                           delay: str = "1 minute") -> DataFrame:
-    """Streaming form of the top/bottom site report: a second windowed aggregate chained on the
-    per-site counts in append mode.
-
-    The per-site windows are re-windowed on their own event time (``window_time``), which
-    carries the watermark to the second aggregate; a window's two rows are written once the
-    watermark passes its end.
-    """
-    counts = (visits.filter(F.col("country") == country).withWatermark("arrival_ts", delay)
-              .groupBy(F.window("arrival_ts", size).alias("_w"), "website")
-              .agg(F.count(F.lit(1)).alias("n")))
-    agg = counts.groupBy(F.window(F.window_time("_w"), size).alias("_w2")).agg(
-        F.min(F.struct((-F.col("n")).alias("k"), "website", "n")).alias("_max"),
-        F.min(F.struct(F.col("n").alias("k"), "website", "n")).alias("_min"))
-    return agg.select(F.col("_w2.start").alias("window_start"), F.col("_w2.end").alias("window_end"),
-                      F.inline(F.array(
-                          F.struct(F.lit("max").alias("kind"), F.col("_max.website").alias("website"),
-                                   F.col("_max.n").alias("n")),
-                          F.struct(F.lit("min").alias("kind"), F.col("_min.website").alias("website"),
-                                   F.col("_min.n").alias("n")))))
-
-
-def top_bottom_sites(visits: DataFrame, size: str = "10 seconds", country: str = "US") -> DataFrame:
-    """Table form: per-site counts, then their extremes per window."""
-    return window_extremes(site_counts(visits, size, country))
-
-
-def clicks_top_bottom_site(spark: SparkSession, folder: str, size: str = "10 seconds",
-                           country: str = "US", delay: str = "1 minute") -> DataFrame:
-    """For each window, the most and the least visited site among visits from ``country``.
-
-    Visits are read as a stream and the second windowed aggregate is chained on the first in
-    append mode, so a window's rows are written once it closes; windows still open when the
-    available input is drained are closed from a scan of only their rows.
-    """
-    base = job_folder(spark, "clicks_top_bottom_site")
-    stream = read_stream(spark, folder, VISITS)
-    query = append_to_table(window_extremes_stream(stream, size, country, delay),
-                            f"{base}/closed", f"{base}/checkpoint")
-    closed = spark.read.parquet(f"{base}/closed")
-    rest = open_windows(top_bottom_sites, read_table(spark, folder, VISITS), "arrival_ts", size,
-                        final_watermark(query), country=country)
-    return closed.unionByName(rest)
+def clicks_top_bottom_site(spark: SparkSession, folder: str, size: str = "10 seconds", country: str = "US",
+                           checkpoint: str | None = None) -> DataFrame:
+    """For each window, the most and the least visited site among visits from ``country``, from the
+    counts of the visits read as a stream. Pass the same ``checkpoint`` folder to resume."""
+    return window_extremes(site_counts_stream(
+        spark, folder, checkpoint or job_folder(spark, "clicks_top_bottom_site"), size, country))
 
 
 def distinct_users(visits: DataFrame, size: str = "10 seconds") -> DataFrame:

@@ -17,7 +17,7 @@ from eventide.operators.windows import session_windows, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.keyed import KeyedTable, running_on
-from eventide.streaming.runner import await_done, foreach_batch, latest_by_key, updates_to_table
+from eventide.streaming.runner import await_done, foreach_batch, parts_to_table
 from eventide.streaming.sessions import SessionTable
 
 SALES = "shop_profits"
@@ -342,36 +342,39 @@ FROM shop_profits WHERE profit IS NOT NULL
 
 # ---------------------------------------------------------------- windows over arrival time
 
-def profit_windows(df: DataFrame, size: str, slide: str | None = None,
+def _profit_parts(df: DataFrame, size: str, slide: str | None, key: str = "month") -> DataFrame:
+    return time_windows(df, "arrival_ts", size, slide, [key], [
+        F.sum(F.col("profit").cast("long")).alias("profit_sum"), F.count(F.lit(1)).alias("n"),
+        F.count("profit").alias("profits")])
+
+
+def profit_windows(spark: SparkSession, folder: str, base: str, size: str, slide: str | None = None,
                    key: str = "month") -> DataFrame:
-    """Per key and arrival-time window: profit_sum, n (rows) and profit_avg (of non-null)."""
-    out = time_windows(df, "arrival_ts", size, slide, [key], [
-        F.sum(F.col("profit").cast("long")).alias("profit_sum"),
-        F.count(F.lit(1)).alias("n"),
-        F.avg("profit").alias("profit_avg")])
-    return out.select(key, "window_start", "window_end", "profit_sum", "n", "profit_avg")
+    """Per key and arrival-time window of the sales read as a stream: profit_sum, n (rows) and
+    profit_avg (of non-null)."""
+    parts = parts_to_table(read_stream(spark, folder, SALES), lambda sales: _profit_parts(sales, size, slide, key),
+                           base)
+    whole = parts.groupBy(key, "window_start", "window_end").agg(
+        *(F.sum(c).alias(c) for c in ("profit_sum", "n", "profits")))
+    return whole.select(key, "window_start", "window_end", "profit_sum", "n", _mean())
 
 
-def _stream_profit_windows(spark: SparkSession, folder: str, job: str, size: str,
-                           slide: str | None, watermark: str) -> DataFrame:
-    base = job_folder(spark, job)
-    stream = read_stream(spark, folder, SALES).withWatermark("arrival_ts", watermark)
-    updates_to_table(profit_windows(stream, size, slide), f"{base}/updates",
-                     f"{base}/checkpoint", name=None)
-    return latest_by_key(spark, f"{base}/updates", ["month", "window_start", "window_end"]).select(
-        "month", "window_start", "window_end", "profit_sum", "n", "profit_avg")
+def _mean() -> Column:
+    return F.when(F.col("profits") > 0, F.col("profit_sum") / F.col("profits")).cast("double").alias("profit_avg")
 
 
 def tumbling_processing(spark: SparkSession, folder: str, size: str = "2 seconds",
-                        watermark: str = "1 minute") -> DataFrame:
-    """Per month, total and average profit in tumbling arrival-time windows, as a stream."""
-    return _stream_profit_windows(spark, folder, "tumbling_processing", size, None, watermark)
+                        checkpoint: str | None = None) -> DataFrame:
+    """Per month, total and average profit in tumbling arrival-time windows, as a stream. Pass the
+    same ``checkpoint`` folder to resume."""
+    return profit_windows(spark, folder, checkpoint or job_folder(spark, "tumbling_processing"), size)
 
 
-def sliding_processing(spark: SparkSession, folder: str, size: str = "2 seconds",
-                       slide: str = "1 second", watermark: str = "1 minute") -> DataFrame:
-    """Per month, total and average profit in sliding arrival-time windows, as a stream."""
-    return _stream_profit_windows(spark, folder, "sliding_processing", size, slide, watermark)
+def sliding_processing(spark: SparkSession, folder: str, size: str = "2 seconds", slide: str = "1 second",
+                       checkpoint: str | None = None) -> DataFrame:
+    """Per month, total and average profit in sliding arrival-time windows, as a stream. Pass the
+    same ``checkpoint`` folder to resume."""
+    return profit_windows(spark, folder, checkpoint or job_folder(spark, "sliding_processing"), size, slide)
 
 
 def _session_values() -> dict[str, dict[str, Column]]:
@@ -385,10 +388,9 @@ def profit_sessions(df: DataFrame, gap_seconds: float = 1.0, key: str = "month")
 
 
 def _with_mean(sessions: DataFrame, key: str = "month") -> DataFrame:
-    mean = F.when(F.col("profits") > 0, F.col("profit_sum") / F.col("profits")).cast("double")
     return sessions.select(key, F.col("session_start").alias("window_start"),
                            F.col("session_end").alias("window_end"), "profit_sum", "n",
-                           mean.alias("profit_avg"))
+                           _mean())
 
 
 def session_processing(spark: SparkSession, folder: str, gap_seconds: float = 1.0,

@@ -95,6 +95,18 @@ def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoin
     return await_done(query, timeout_s) if wait else query
 
 
+def parts_to_table(df: DataFrame, part: Callable[[DataFrame], DataFrame], base: str) -> DataFrame:
+    """All that ``part`` gives for each micro-batch of ``df``, kept below ``base``.
+
+    For aggregates whose parts add up, such as counts per window: folding them gives the same result
+    however the input is cut, rows that land late count like any other, and no state is held. A
+    micro-batch that is replayed rewrites its part.
+    """
+    foreach_batch(df, lambda batch, i: part(batch).write.mode("overwrite").parquet(
+        f"{base}/parts/batch_id={i}"), f"{base}/checkpoint")
+    return df.sparkSession.read.parquet(f"{base}/parts").drop("batch_id")
+
+
 def await_all(queries: list[StreamingQuery], timeout_s: int | None = None) -> None:
     """Wait for several concurrently running ``availableNow`` queries; stop all on a failure."""
     try:

@@ -214,27 +214,49 @@ def test_running_distinct_stream_resumes_exactly(spark):
     assert got.count() == len(rows)
 
 
-def test_chained_window_extremes_stream_matches_table_form(spark):
-    from eventide.plans import clicks
-    from eventide.sources.tables import read_stream
-    from eventide.streaming.runner import append_to_table
+def test_windows_do_not_depend_on_how_input_lands(spark):
+    from eventide.plans import lines
     rnd = random.Random(4)
-    # Visits invented for the test, over a few 10 s windows.
-    rows = [(800 + i, T0 + dt.timedelta(seconds=i * 0.7), f"u{i % 7}", "n", "ip",
-             rnd.choice(["US", "US", "us", None]), rnd.choice(["a.ex", "b.ex", "c.ex"]), 1)
-            for i in range(60)]
-    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = lambda i: T0 + dt.timedelta(seconds=i * 0.7)
+    # Feeds invented for the test. Their parts land out of order, hours apart in arrival time.
+    feeds = {
+        "site_visits": [(i, at(i * 200 if i % 9 == 0 else i), f"u{i % 7}", "n", "ip", rnd.choice(["US", "us", None, "US"]),
+                         rnd.choice(["a.ex", "b.ex"]), 1) for i in range(60)],
+        "shop_profits": [r[:1] + (at(i % 40),) + r[2:] for i, r in enumerate(made_up_sales(60))],
+        "landed_lines": [("messages/a.txt", i, at(i % 11), rnd.choice(["a b", "b", ""])) for i in range(60)]}
+    jobs = (clicks.clicks_per_site, clicks.clicks_top_bottom_site, shop.tumbling_processing, shop.sliding_processing,
+            lines.word_count_sliding)
+    whole, parted = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    land(spark, landing, "site_visits", rows)
-    # A visit far in the future, made up for the test, closes every window above.
-    far = [(999, T0 + dt.timedelta(days=2), "u", "n", "ip", "US", "z.ex", 1)]
-    land(spark, landing, "site_visits", far)
-    stream = read_stream(spark, landing, "site_visits", max_files_per_trigger=1)
-    append_to_table(clicks.window_extremes_stream(stream), f"{state}/out", f"{state}/cp")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{state}/out").collect())
-    table = spark.createDataFrame(rows, SCHEMAS["site_visits"])
-    want = sorted(tuple(r) for r in clicks.window_extremes(clicks.site_counts(table)).collect())
-    assert got == want and len(got) > 0
+    for name, rows in feeds.items():
+        land(spark, whole, name, rows)
+    for part in (slice(40, 60), slice(0, 20), slice(20, 40)):
+        for name, rows in feeds.items():
+            land(spark, parted, name, rows[part])
+        got = [job(spark, parted, checkpoint=f"{state}/{job.__name__}") for job in jobs]
+    for job, found in zip(jobs, got):
+        want = sorted(map(str, job(spark, whole).collect()))
+        assert sorted(map(str, found.collect())) == want and want, job.__name__
+
+
+def test_requests_are_answered_as_of_their_place_in_the_feeds(spark):
+    txns = [t for t in made_up_txns() if t[0] % 10]
+    # Requests invented for the test, one of a customer without transactions, two after all of them.
+    asked = [(1000 + 10 * i, T0, c, None) for i, c in enumerate(["hot", "c1", "nobody", "hot", "c2"] * 4)]
+    asked += [(9000, T0, "hot", None), (9001, T0, "nobody", None)]
+    want = []
+    for seq, _, customer, _ in asked:
+        before = [t[8] or 0 for t in txns if t[5] == customer and t[0] < seq]
+        pending = before[len(before) // 10 * 10:]
+        want.append((seq, customer, len(pending), sum(pending) if pending else None))
+    for cuts in ([9999], [1060, 1061, 9999]):
+        landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+        start = 0
+        for end in cuts:
+            land(spark, landing, "card_txns", [t for t in txns if start <= t[0] < end])
+            land(spark, landing, "watch_customers", [w for w in asked if start <= w[0] < end])
+            got, start = counts.state_on_request(spark, landing, checkpoint=state), end
+        assert sorted(map(tuple, got.collect())) == want
 
 
 def test_velocity_stream_with_end_of_input_close_equals_table(spark):
