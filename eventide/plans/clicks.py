@@ -261,3 +261,29 @@ FROM f
 EXACT_USERS_PER_SITE_SQL = """
 SELECT website, COUNT(DISTINCT user_id)::DOUBLE AS users_estimate FROM site_visits GROUP BY website
 """
+
+
+# ---------------------------------------------------------------- returning visitors
+
+def retention(visits: DataFrame) -> DataFrame:
+    """first_day, day_no, users, share: of the visitors first seen on a day, how many visit again that
+    many days later."""
+    days = visits.select("user_id", F.to_date("arrival_ts").alias("day")).distinct()
+    first = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    back = (first.groupBy("first_day", F.date_diff("day", "first_day").alias("day_no"))
+            .agg(F.count("*").alias("users")))
+    return back.withColumn("share", F.col("users") / F.max("users").over(Window.partitionBy("first_day")))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new visitors come back, and after how many days."""
+    return retention(read_table(spark, folder, VISITS))
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM site_visits),
+f AS (SELECT user_id, MIN(day) AS first_day FROM d GROUP BY user_id),
+g AS (SELECT first_day, COUNT(*) AS size FROM f GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, COUNT(*) AS users, COUNT(*) / MAX(size)::DOUBLE AS share
+FROM d JOIN f USING (user_id) JOIN g USING (first_day) GROUP BY ALL
+"""

@@ -7,13 +7,13 @@ fields and JSON nulls both read as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventide.functions.labels import contains_any, hour_of_day, source_label
+from eventide.functions.labels import CLIMATE_KEYWORDS, contains_any, hour_of_day, source_label
 from eventide.session import job_folder
-from eventide.sources.tables import read_stream
+from eventide.sources.tables import read_stream, read_table
 from eventide.streaming.runner import append_to_table, await_all, latest_by_key, updates_to_table
 
 POSTS = "post_lines"
@@ -124,3 +124,41 @@ SELECT CASE WHEN source IS NULL THEN ''
        split_part(split_part(created_at, ' ', 4), ':', 1) || 'th hour' AS hour, COUNT(*) AS n
 FROM k GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- rising words
+
+def rising_words(posts: DataFrame, top: int = 10, lang: str = "en") -> DataFrame:
+    """day, rank, word, posts, before, rise: the words that gained most posts over the day before, among
+    posts in ``lang`` about the climate. A post sent again counts once."""
+    about = posts.filter((F.col("lang") == lang) & F.col("created_at").isNotNull() & contains_any(F.col("text")))
+    own = F.coalesce(F.col("id").cast("string"), F.concat(F.lit("row "), "seq"))
+    once = about.groupBy(own).agg(F.min_by(F.struct("created_at", "text"), "seq").alias("p"))
+    words = F.array_distinct(F.filter(F.split(F.lower("p.text"), "[ \t\r\n]+"), lambda w: w != ""))
+    daily = (once.select(F.to_date("p.created_at").alias("day"), F.explode(words).alias("word"))
+             .groupBy("day", "word").agg(F.count("*").alias("posts")))
+    last = Window.partitionBy("word").orderBy("day")
+    before = F.when(F.lag("day").over(last) == F.date_sub("day", 1), F.lag("posts").over(last)).otherwise(0)
+    risen = daily.withColumn("before", before).withColumn("rise", F.col("posts") - F.col("before")).filter("rise > 0")
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), "word")
+    return (risen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("day", "rank", "word", "posts", "before", "rise"))
+
+
+def post_trends(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The words that rose most from one day to the next among English posts about the climate."""
+    return rising_words(typed_posts(read_table(spark, folder, POSTS)), top)
+
+
+POST_TRENDS_SQL = f"""
+WITH p AS (SELECT * FROM ({JSON_FEED_SQL}) WHERE lang = 'en' AND text IS NOT NULL AND created_at IS NOT NULL
+           AND regexp_matches(lower(text), '{"|".join(CLIMATE_KEYWORDS)}')),
+o AS (SELECT * FROM p QUALIFY id IS NULL OR ROW_NUMBER() OVER (PARTITION BY id ORDER BY seq) = 1),
+w AS (SELECT DISTINCT seq, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             unnest(regexp_split_to_array(lower(text), '[ \\t\\r\\n]+')) AS word FROM o),
+n AS (SELECT day, word, COUNT(*) AS posts FROM w WHERE word <> '' GROUP BY day, word),
+r AS (SELECT n.*, coalesce(b.posts, 0) AS before, n.posts - coalesce(b.posts, 0) AS rise
+      FROM n LEFT JOIN n b ON b.word = n.word AND b.day = n.day - 1)
+SELECT day, CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY rise DESC, word) AS INTEGER) AS rank, word, posts, before, rise
+FROM r WHERE rise > 0 QUALIFY rank <= 10
+"""

@@ -86,7 +86,7 @@ def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> i
 
 
 def running_on(state: KeyedTable, batch_id: int, batch: DataFrame, order: str, aggs: dict[str, Agg],
-               bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+               bucket_rows: int = DEFAULT_BUCKET_ROWS, before: bool = False) -> DataFrame:
     """``rolling.running`` over a micro-batch, going on from the totals of all earlier ones.
 
     ``state`` is keyed by the aggregates' keys, with one column per aggregate; its totals are
@@ -94,4 +94,4 @@ def running_on(state: KeyedTable, batch_id: int, batch: DataFrame, order: str, a
     """
     earlier = state.before(batch_id, batch)
     state.write(batch_id, totals(batch, state.keys, aggs, earlier))
-    return running(batch, state.keys, order, aggs, bucket_rows, start=earlier)
+    return running(batch, state.keys, order, aggs, bucket_rows, before=before, start=earlier)

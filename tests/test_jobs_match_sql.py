@@ -3,11 +3,18 @@ small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from eventide.plans import (cabs, cards, cases, clicks, counts, event_windows, fraud, graphs, lines,
+from eventide.plans import (cabs, cards, cases, clicks, counts, event_windows, feeds, fraud, graphs, lines,
                             posts, shop, staff, trades)
 from tests.oracle import assert_same
 
 JOBS = [
+    (feeds.feed_health, feeds.FEED_HEALTH_SQL),
+    (clicks.visitor_retention, clicks.VISITOR_RETENTION_SQL),
+    (trades.price_move_outcome, trades.PRICE_MOVE_OUTCOME_SQL),
+    (lines.taxi_peak_load, lines.TAXI_PEAK_LOAD_SQL),
+    (posts.post_trends, posts.POST_TRENDS_SQL),
+    (staff.staff_history, staff.STAFF_HISTORY_SQL),
+    (counts.state_on_request, counts.STATE_ON_REQUEST_SQL),
     (shop.running_count, shop.RUNNING_COUNT_SQL),
     (shop.running_sum, shop.RUNNING_SUM_SQL),
     (shop.running_min, shop.RUNNING_MIN_SQL),

@@ -459,3 +459,19 @@ def test_rounds_of_a_path_search_do_not_shuffle_the_edges(spark):
             ._jdf.queryExecution().executedPlan().toString())
     scan = plan.index("Bucketed: true")
     assert "Exchange" in plan[:scan] and plan.count("Exchange") == 1
+
+
+def test_staff_history_in_increments_equals_one_run(spark):
+    from eventide.plans import staff
+    # Records invented for the test: A, B, A again, a null department, and one employee without changes.
+    contents = [("Ann", "dev", "IT"), ("Ann", "lead", "IT"), ("Ann", "lead", "IT"), ("Ann", "dev", "IT"), ("Ann", "dev", None)]
+    rows = [(i, T0 + dt.timedelta(seconds=i), "e1", *contents[i % 5], "c") for i in range(12)]
+    rows += [(100 + i, T0 + dt.timedelta(seconds=100 + i), "e2", "Bo", "dev", None, "c") for i in range(4)]
+    whole, parted, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    land(spark, whole, "staff_roster", rows)
+    for part in (rows[:2], rows[2:3], rows[3:14], rows[14:]):
+        land(spark, parted, "staff_roster", part)
+        got = staff.staff_history(spark, parted, checkpoint=state)
+    want = sorted(map(str, staff.staff_history(spark, whole).collect()))
+    assert sorted(map(str, got.collect())) == want and len(want) == 11
+    assert got.filter("valid_to is null").count() == 2
