@@ -1 +1 @@
-"""Running streaming jobs to completion over what has landed, and their stateful processors."""
+"""Running streaming jobs over what has landed, and what passes between their micro-batches."""
