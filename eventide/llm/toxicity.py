@@ -4,7 +4,9 @@ Two zstandard dictionaries are trained, one on ordinary text and one on the word
 has far more often. Every word of a document, padded to a window that zstandard can compress, is
 compressed with each. A window that gets short with the toxic dictionary alone is evidence; how much
 each pair of lengths counts is calibrated on labelled texts that the dictionaries have not seen.
-Because only stems need to match, inflected or compounded insults are found too.
+Because only stems need to match, inflected or compounded insults are found too. Letters are
+written two bytes wide: a match costs as much as a few bytes, so narrow short words would never get
+shorter.
 """
 
 from __future__ import annotations
@@ -23,12 +25,22 @@ from pyspark.sql import functions as F
 from eventide.llm.words import chunks
 
 SAMPLE_TEXTS = 6_000  # labelled texts that the model is fitted on
-DICTIONARY_BYTES = 16_384
+DICTIONARY_BYTES = 65_536
+WINDOW_WORDS = 100  # of ordinary text, as samples for its dictionary
 MOST_OFTEN = 6  # times as often in toxic as in ordinary texts, for a word to count as toxic text
-KNOWN_WORDS = 1_000_000  # words remembered by a task
-FRAME = b"0123456789 "
+KNOWN_WORDS = 500_000  # words remembered by a task
+LONG_WORD = 64  # bytes from which a word is not remembered
+LEAST_WEIGHT = 1.5  # log odds from which a window is evidence
+NEUTRAL_TEXTS = 3  # added to the texts of each pair of lengths, so that rare pairs prove little
 LEVEL = 19
-LENGTHS = 24
+LENGTHS = 40
+
+
+def wide(text: bytes) -> bytes:
+    return text.decode("latin-1").encode("utf-16-le")
+
+
+FRAME = wide(b"0123456789 ")
 
 
 class ToxicityModel(NamedTuple):
@@ -57,7 +69,7 @@ class Scorer:
 
     def cell(self, word: bytes) -> int:
         """The word's length and its window's two compressed lengths, as one number."""
-        window = FRAME + word + b" "
+        window = FRAME + wide(word + b" ")
         place = 0
         for n in (len(word), len(self.ordinary.compress(window)) - self.least,
                   len(self.toxic.compress(window)) - self.least):
@@ -68,9 +80,10 @@ class Scorer:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         for word in words:
-            if word not in self.known:
+            if word not in self.known and len(word) < LONG_WORD:
                 self.known[word] = self.cell(word)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return np.fromiter((self.known[w] if len(w) < LONG_WORD else self.cell(w) for w in words),
+                           np.int64, len(words))
 
     def features(self, text: bytes) -> tuple[float, float, float]:
         words = text.lower().split()
@@ -115,16 +128,18 @@ def train(texts: list[bytes], toxic: list[bool]) -> ToxicityModel:
     marked = {w for w, n in held[True].items()
               if n > 2 + 0.01 * of[True] and n * ratio > MOST_OFTEN * (held[False][w] + 0.5)}
     model = ToxicityModel(
-        dictionary([b" " + b" ".join(own[:100]) + b" " for own, m in zip(words[:half], toxic) if not m]),
-        dictionary([b" " + w + b" " for own, m in zip(words[:half], toxic) if m for w in own if w in marked]),
+        dictionary([wide(b" " + b" ".join(own[i:i + WINDOW_WORDS]) + b" ")
+                    for own, m in zip(words[:half], toxic) if not m for i in range(0, len(own), WINDOW_WORDS)]),
+        dictionary([wide(b" " + w + b" ") for own, m in zip(words[:half], toxic) if m for w in own if w in marked]),
         np.zeros(LENGTHS**3), np.zeros(3))
     scorer = Scorer(model)
-    counts = {mark: np.full(LENGTHS**3, 0.5) for mark in (True, False)}
+    share = (1 + sum(toxic[half:])) / (2 + len(texts) - half)
+    share = {True: share, False: 1 - share}
+    counts = {mark: np.full(LENGTHS**3, NEUTRAL_TEXTS * share[mark]) for mark in (True, False)}
     for own, mark in zip(words[half:], toxic[half:]):
         counts[mark] += np.bincount(np.unique(scorer.cells(own)), minlength=LENGTHS**3) > 0
-    of = {mark: 1 + sum(m == mark for m in toxic[half:]) for mark in (True, False)}
-    weights = np.log(counts[True] / of[True]) - np.log(counts[False] / of[False])
-    scorer.model = model = model._replace(weights=np.where(weights > 1, weights, 0.0))
+    weights = np.log(counts[True] / share[True]) - np.log(counts[False] / share[False])
+    scorer.model = model = model._replace(weights=np.where(weights > LEAST_WEIGHT, weights, 0.0))
     features = np.array([scorer.features(t) for t in texts[half:]]).reshape(-1, 3)
     return model._replace(fit=logistic(features, np.array(toxic[half:], dtype=float)))
 

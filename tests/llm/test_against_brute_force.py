@@ -287,12 +287,35 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert found.count() == docs.count()
     scored = found.filter("held_out").join(labels, "doc_id").filter("toxic is not null").collect()
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in scored)
-    assert sum(r.predicted == r.toxic for r in scored) / len(scored) > 0.85
     odd = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string")
     assert len({r.score for r in toxicity.toxicity(odd, labels).collect()}) == 1
     assert {r.score for r in toxicity.toxicity(odd, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxic_documents_are_found(spark):
+    docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet"))
+                    for t in ("documents", "labels"))
+    scored = (toxicity.toxicity(docs.join(labels.select("doc_id"), "doc_id", "left_semi"), labels)
+              .filter("held_out").join(labels, "doc_id").filter("toxic is not null"))
+    found = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] > 0.78 and found[0] < 0.02
+
+
+def test_short_words_are_evidence():
+    """Made-up texts in which only two short words tell the toxic ones."""
+    rng = random.Random(6)
+    common = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(300)]
+    texts, marks = [], []
+    for n in range(1200):
+        own = rng.choices(common, k=60)
+        if n % 5 == 0:
+            own[rng.randrange(60)] = own[rng.randrange(60)] = rng.choice(["zonk", "wurx"])
+        texts.append(" ".join(own).encode())
+        marks.append(n % 5 == 0)
+    scores = toxicity.train(texts[:1000], marks[:1000]).scorer().scores(texts[1000:] + [b"x" * 1_000_000])
+    assert [s >= 0.5 for s in scores] == [*marks[1000:], False]
+
+
 def test_benchmark_retrieval_equals_scoring_every_item():
     rng = random.Random(3)
     common, rare = [b"c%d" % i for i in range(12)], [b"r%d" % i for i in range(400)]
