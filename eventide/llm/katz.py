@@ -1,20 +1,22 @@
 """A Katz back-off language model over words, trained and applied at corpus scale.
 
-The probability of a word after another is its discounted relative frequency where the pair occurs
-in the training texts, and otherwise the back-off weight of the first word times the probability
-of the second alone. Words get their discounted relative frequency, and what the discounts set
-free goes to words that training does not know. Discounts are Good-Turing's; the back-off weight
-of each word is what makes its distribution sum to one. Half an occurrence of each first word is
-set aside for new followers, so that the weight is positive even where nothing is discounted.
-
-Counts are never broadcast or collected. Documents are packed into blocks, which look up the words
-and word pairs they hold (see ``blocks``): first counts, then, since a pair's counts are known to
-the block that owns it, the back-off weights.
+The probability of a word after two others is its discounted relative frequency where the three
+occur in the training texts. Otherwise it is the back-off weight of the two words before times the
+word's probability after the last of them, which is found in the same way, down to single words.
+Words get their discounted relative frequency, and what the discounts set free goes to words that
+training does not know. Discounts are Good-Turing's; the back-off weight of a context is what makes
+its distribution sum to one. Half an occurrence of each context is set aside for new followers, so
+that the weight is positive even where nothing is discounted.
+
+Counts are never broadcast or collected. Documents are packed into blocks, which look up the
+n-grams they hold (see ``blocks``): first counts, then, since an n-gram's counts are known to the
+block that owns it, the back-off weights of the contexts that held-out texts need.
 """
 
 from __future__ import annotations
 
 import zlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
-                                 unpack)
+                                 unpack, unsqueeze)
 from eventide.llm.words import hash_texts, offsets
 from eventide.session import stored
 
 GOOD_COUNT = 5  # counts above it are reliable and not discounted
+ORDER = 3  # words in the longest n-gram
+BLOCK_BYTES = 4_000_000
 END, START = np.uint64(1), np.uint64(2)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-OWNER = np.int64(1) << np.int64(62)
+# A count travels with its n-gram's length less one, whether held-out texts have it before another
+# word, and whether the block that gets it is the n-gram's owner.
+LENGTH_BIT = 56
+COUNT = np.int64((1 << LENGTH_BIT) - 1)
+ASKED, OWNER = np.int64(1 << 60), np.int64(1 << 62)
+SUMS = np.dtype([("taken", np.float64), ("lower", np.float64)])
 
 
 def held_out(doc_ids: list[int | None], folds: int, fold: int) -> np.ndarray:
@@ -58,8 +67,17 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.where(counts > GOOD_COUNT, 1.0, factors[np.minimum(counts, GOOD_COUNT)]) * counts
 
 
+class Grams(NamedTuple):
+    """The distinct n-grams of a block."""
+    keys: np.ndarray
+    counts: np.ndarray  # in the block's training texts
+    context: np.ndarray  # place of the n-gram without its last word among those one word shorter
+    shorter: np.ndarray  # and without its first
+    place: np.ndarray  # of each token's n-gram; -1 where the text has too few words before it
+
+
 class Tokens:
-    """The tokens of a block: lower-cased words and an end for each text."""
+    """The tokens of a block, lower-cased words and an end for each text, and their n-grams."""
 
     def __init__(self, packed: bytes, folds: int, fold: int):
         rows = unpack(packed)
@@ -73,63 +91,92 @@ class Tokens:
         inner = np.ones(len(hashes), dtype=bool)
         inner[ends] = False
         hashes[inner] = inner_hashes
-        self.words, tokens = np.unique(np.append(hashes, START), return_inverse=True)
-        self.tokens, start = tokens[:-1], tokens[-1]
+        words, tokens = np.unique(np.append(hashes, START), return_inverse=True)
+        self.tokens, self.start = tokens[:-1], tokens[-1]
+        self.end = np.searchsorted(words, END)
         self.doc = np.repeat(np.arange(len(self.counts)), self.counts)
         self.trains = ~self.held[self.doc]
-        before = np.concatenate([[start], self.tokens[:-1]])
-        before[self.edges[:-1]] = start
-        self.before = before
-
-    def word_counts(self) -> np.ndarray:
-        return np.bincount(self.tokens[self.trains], minlength=len(self.words)).astype(np.int64)
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct word pairs sorted by hash: the hash, training count here, first and second word;
-        and for each token the place of its pair."""
-        codes, place, counts = np.unique(self.before * len(self.words) + self.tokens,
-                                         return_inverse=True, return_counts=True)
-        if self.held.any():
-            counts = np.bincount(place[self.trains], minlength=len(codes))
-        first, second = codes // len(self.words), codes % len(self.words)
-        keys = (self.words[first] * _MIX ^ self.words[second]) * _MIX
+        counts = np.bincount(self.tokens[self.trains], minlength=len(words))
+        none = np.empty(0, dtype=np.int64)
+        self.grams = [Grams(words, counts, none, none, self.tokens)]
+        for _ in range(1, ORDER):
+            self.grams.append(self.longer(self.grams[-1]))
+        self.keys = np.concatenate([g.keys for g in self.grams])
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def longer(self, grams: Grams) -> Grams:
+        """The n-grams one word longer than ``grams``."""
+        before = np.concatenate([[-1], grams.place[:-1]])
+        before[self.edges[:-1]] = self.start if len(self.grams) == 1 else -1
+        at = np.flatnonzero(before >= 0)
+        size = len(grams.keys)
+        codes, found = np.unique(before[at] * size + grams.place[at], return_inverse=True)
+        place = np.full(len(before), -1)
+        place[at] = found
+        context, shorter = codes // size, codes % size
+        keys = (grams.keys[context] * _MIX ^ grams.keys[shorter]) * _MIX
         keys ^= keys >> np.uint64(29)
-        keys *= _MIX
-        order = np.argsort(keys, kind="stable")
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.arange(len(order))
-        return keys[order], counts[order].astype(np.int64), first[order], second[order], rank[place]
+        return Grams(keys * _MIX, np.bincount(found[self.trains[at]], minlength=len(codes)),
+                     context, shorter, place)
+
+    def numbers(self) -> np.ndarray:
+        """What the block tells of each n-gram, in the order of ``keys``."""
+        parts = []
+        for n, grams in enumerate(self.grams):
+            own = grams.counts.astype(np.int64) | np.int64(n << LENGTH_BIT)
+            if n + 1 < ORDER:
+                after = self.grams[n + 1]
+                used = after.place[~self.trains & (after.place >= 0)]
+                own[after.context[used]] |= ASKED
+            parts.append(own)
+        return np.concatenate(parts)
 
 
 def totals(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The corpus-wide count of each key; the first piece that holds a key is marked its owner."""
-    result = spread(np.add.reduceat(numbers[order], starts), order, starts)
+    ranked = numbers[order]
+    total = np.add.reduceat(ranked & COUNT, starts) | np.bitwise_or.reduceat(ranked & ~COUNT, starts)
+    result = spread(total, order, starts)
     result[order[starts]] |= OWNER
     return result
 
 
-def count_table(sent: DataFrame, name: str) -> DataFrame:
-    """Answers with the total count of each key, as int64."""
-    return stored(combine(sent, np.dtype(np.int64), totals), name)
+def back_off(sums: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The logarithm of each context's back-off weight, from what its known followers take of its
+    probability and would take without it."""
+    left = [np.maximum(1 - np.add.reduceat(sums[name][order], starts), 1e-300) for name in SUMS.names]
+    return spread(np.log10(left[0] / left[1]), order, starts)
 
 
-def summary(answers: DataFrame) -> tuple[int, int, np.ndarray]:
-    """Occurrences, distinct keys, and how many keys have each small count."""
+def summary(answers: DataFrame) -> list[tuple[int, int, np.ndarray]]:
+    """For each length of n-grams: occurrences, distinct ones, and how many have each small count."""
+    names = ["total", "kinds", *(f"n{i}" for i in range(GOOD_COUNT + 2))]
 
     def batches(source):
         for batch in source:
-            counts = np.concatenate([np.frombuffer(a, np.int64) for a in batch[2].to_pylist()]
-                                    or [np.empty(0, np.int64)])
-            own = counts[counts >= OWNER] - OWNER
-            small = np.bincount(np.minimum(own, GOOD_COUNT + 2), minlength=GOOD_COUNT + 3)
-            yield pa.record_batch([pa.array([int(own.sum())]), pa.array([int((own > 0).sum())]),
-                                   *(pa.array([int(x)]) for x in small[:-1])],
-                                  ["total", "kinds", *(f"n{i}" for i in range(GOOD_COUNT + 2))])
-
-    columns = ["total", "kinds", *(f"n{i}" for i in range(GOOD_COUNT + 2))]
-    row = answers.mapInArrow(batches, ", ".join(f"{c} long" for c in columns)).agg(
-        *(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first()
-    return row[0], row[1], np.array(row[2:])
+            for answer in batch.column(batch.schema.get_field_index("answer")).to_pylist():
+                found = unsqueeze(answer, np.int64)
+                found = found[found >= OWNER]
+                length, counts = found >> LENGTH_BIT & 3, found & COUNT
+                rows = []
+                for n in range(ORDER):
+                    own = counts[length == n]
+                    small = np.bincount(np.minimum(own, GOOD_COUNT + 2), minlength=GOOD_COUNT + 3)
+                    rows.append([n, own.sum(), (own > 0).sum(), *small[:-1]])
+                yield pa.record_batch([pa.array(c) for c in np.array(rows, dtype=np.int64).T],
+                                      ["length", *names])
+
+    rows = answers.mapInArrow(batches, ", ".join(f"{c} long" for c in ["length", *names])).groupBy(
+        "length").agg(*(F.sum(c).alias(c) for c in names)).collect()
+    found = {r.length: (r.total, r.kinds, np.array(r[3:])) for r in rows}
+    return [found.get(n, (0, 0, np.zeros(GOOD_COUNT + 2, dtype=np.int64))) for n in range(ORDER)]
+
+
+def stream(columns: dict[str, np.ndarray | pa.Array]) -> bytes:
+    table, sink = pa.table(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id",
@@ -142,107 +189,89 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
     only. Repeated rows are counted and returned as often as they occur. Other columns are not read.
     An empty table gives an empty table; where nothing can be trained, all tokens are unknown.
     """
-    blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")))
+    blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
+                  block_bytes=BLOCK_BYTES)
     bits = bucket_bits(blocks.count())
 
-    def sender(make):
-        def batches(source):
-            for batch in source:
-                for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield pieces(block, *make(Tokens(packed, folds, fold)), bits)
-        return blocks.mapInArrow(batches, PIECE)
-
-    words = count_table(sender(lambda own: (own.words, own.word_counts())), "word-counts")
-    pairs = count_table(sender(lambda own: own.pairs()[:2]), "pair-counts")
-    n, kinds, word_numbers = summary(words)
-    word_factors, pair_factors = discounts(word_numbers), discounts(summary(pairs)[2])
+    def send(source):
+        for batch in source:
+            for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own = Tokens(packed, folds, fold)
+                yield pieces(block, own.keys[own.order], own.numbers()[own.order], bits, squeezed=True)
+
+    answers = stored(combine(blocks.mapInArrow(send, PIECE), np.dtype(np.int64), totals, squeezed=True),
+                     "n-gram-counts")
+    numbers_of = summary(answers)
+    n, kinds, small = numbers_of[0]
+    factors = [discounts(numbers) for _, _, numbers in numbers_of]
     # What discounts set free belongs to the one unknown word.
-    freed = sum((1 - word_factors[r]) * r * int(word_numbers[r]) for r in range(1, GOOD_COUNT + 1))
+    freed = sum((1 - factors[0][r]) * r * int(small[r]) for r in range(1, GOOD_COUNT + 1))
     unknown = freed / n if freed else 0.5 / (n + 0.5)
     known = (1 - unknown) / (n - freed) if n else 0.0
 
     def tell(left: pa.Table, right: pa.Table) -> pa.Table:
-        """A document's sums so far, and for each first word of the block what its known
-        followers take of its probability, and would take without it."""
+        """Each document's sums without back-off weights, the contexts whose weights they need, and
+        what the n-grams that the block owns take of their contexts."""
         own = Tokens(left.column("packed")[0].as_py(), folds, fold)
-        kind = np.asarray(right.column("kind"))
-        count = joined(right.filter(pa.array(kind == 0)), np.int64) & ~OWNER
-        total = joined(right.filter(pa.array(kind == 1)), np.int64)
-        keys, _, first, second, place = own.pairs()
-        owned, total = total >= OWNER, total & ~OWNER
-        alone = np.where(count > 0, discounted(count, word_factors) * known, unknown)
+        found = np.empty(len(own.keys), dtype=np.int64)
+        found[own.order] = joined(right, np.int64, squeezed=True)
+        starts = offsets(np.array([len(g.keys) for g in own.grams]))
+        words = found[:starts[1]] & COUNT
+        chance = np.where(words > 0, discounted(words, factors[0]) * known, unknown)
+        logs = np.log10(chance)[own.tokens]
         # A word is followed once for each time it occurs, the start once for each training text.
-        after = count.copy()
-        after[np.searchsorted(own.words, START)] = count[np.searchsorted(own.words, END)]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            here = np.where(total > 0, discounted(total, pair_factors) / (after[first] + 0.5), 0.0)
-            logs = np.where(total > 0, np.log10(here), np.log10(alone[second]))
-        mine = owned & (total > 0)
-        size = len(own.words)
-        taken = np.bincount(first[mine], here[mine], size)
-        lower = np.bincount(first[mine], alone[second[mine]], size)
-        base = np.log10((count + 1) / (n + kinds + 1))
-        lacks = total[place] == 0  # tokens that need the back-off weight of the word before
-        wants, times = np.unique(own.doc[lacks] * size + own.before[lacks], return_counts=True)
-        wants, times = wants[after[wants % size] > 0], times[after[wants % size] > 0]
-        lists = np.argsort(wants % size, kind="stable")
-        wants, times = wants[lists], times[lists]
-        cuts = np.searchsorted(wants % size, np.arange(size + 1))
-        sends = np.flatnonzero((np.bincount(first[mine], minlength=size) > 0) | (np.diff(cuts) > 0))
-        edges = np.searchsorted(own.words[sends],
-                                np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-        edges = np.concatenate([[0], edges, [len(sends)]])
-        sums = lambda values: np.add.reduceat(values, own.edges[:-1])
-        rows = {"doc": np.arange(len(own.counts)), "held_out": own.held, "n_tokens": own.counts,
-                "n_known": sums((count > 0)[own.tokens].astype(np.int64)),
-                "base_score": sums(base[own.tokens]), "score": sums(logs[place])}
-        out = pa.table({"block": pa.array([left.column("block")[0].as_py()] * len(own.counts)),
-                        "bucket": pa.nulls(len(own.counts), pa.int32()),
-                        "doc_id": pa.array(own.doc_ids, pa.int64()), **rows})
-        parts = []
-        for b in np.flatnonzero(np.diff(edges)):
-            chosen = sends[edges[b]:edges[b + 1]]
-            asks = np.concatenate([np.arange(cuts[w], cuts[w + 1]) for w in chosen] or [[]]).astype(int)
-            parts.append({"block": left.column("block")[0].as_py(), "bucket": int(b),
-                          "words": own.words[chosen].tobytes(), "taken": taken[chosen].tobytes(),
-                          "lower": lower[chosen].tobytes(),
-                          "asks": np.diff(cuts)[chosen].astype(np.int32).tobytes(),
-                          "docs": (wants[asks] // size).astype(np.int32).tobytes(),
-                          "times": times[asks].astype(np.int32).tobytes()})
-        return pa.concat_tables([out, pa.Table.from_pylist(parts, SENT)], promote_options="default"
-                                ).select([f.name for f in TOLD]).cast(TOLD)
-
-    answers = words.withColumn("kind", F.lit(0)).union(pairs.withColumn("kind", F.lit(1)))
+        after = words.copy()
+        after[own.start] = words[own.end]
+        sums, wants = np.zeros(starts[-2], dtype=SUMS), []
+        for length in range(1, ORDER):
+            grams, told = own.grams[length], found[starts[length]:starts[length + 1]]
+            total = told & COUNT
+            here = np.zeros(len(total))
+            seen = total > 0
+            here[seen] = discounted(total[seen], factors[length]) / (after[grams.context[seen]] + 0.5)
+            mine = seen & (told >= OWNER)
+            contexts = slice(starts[length - 1], starts[length])
+            for name, share in (("taken", here[mine]), ("lower", chance[grams.shorter[mine]])):
+                sums[name][contexts] = np.bincount(grams.context[mine], share, len(after))
+            at = np.flatnonzero(grams.place >= 0)
+            new = ~seen[grams.place[at]]
+            logs[at[~new]] = np.log10(here[grams.place[at[~new]]])
+            context = grams.context[grams.place[at[new]]]
+            needs = after[context] > 0
+            wants.append(own.doc[at[new][needs]] * len(sums) + starts[length - 1] + context[needs])
+            chance, after = here, total
+        wants, times = np.unique(np.concatenate(wants), return_counts=True)
+        sends = (sums["taken"] > 0) & (found[:len(sums)] & ASKED > 0)
+        sends[wants % len(sums)] = True
+        sends = np.flatnonzero(sends)
+        sends = sends[np.argsort(own.keys[sends], kind="stable")]
+        rank = np.zeros(len(sums), dtype=np.int32)
+        rank[sends] = np.arange(len(sends))
+        base = np.log10((words + 1) / (n + kinds + 1))
+        per_doc = lambda values: np.add.reduceat(values, own.edges[:-1])
+        block = left.column("block")[0].as_py()
+        sent = pa.Table.from_batches([pieces(block, own.keys[sends], sums[sends], bits, squeezed=True)])
+        row = pa.table({"block": pa.array([block], pa.int64()), "docs": [stream({
+            "doc_id": pa.array(own.doc_ids, pa.int64()), "held_out": own.held, "n_tokens": own.counts,
+            "n_known": per_doc((words > 0)[own.tokens].astype(np.int64)),
+            "base_score": per_doc(base[own.tokens]), "score": per_doc(logs)})],
+            "wants": [stream({"doc": wants // len(sums), "context": rank[wants % len(sums)], "times": times})]})
+        return pa.concat_tables([sent, row], promote_options="default")
+
+    def finish(left: pa.Table, right: pa.Table) -> pa.Table:
+        docs, wants = (unpack(left.column(name)[0].as_py()) for name in ("docs", "wants"))
+        doc, context, times = (np.asarray(c) for c in wants.columns)
+        more = np.bincount(doc, joined(right, np.float64, squeezed=True)[context] * times, docs.num_rows)
+        score = pa.array(np.asarray(docs.column("score")) + more)
+        return docs.set_column(docs.schema.get_field_index("score"), "score", score)
+
     told = stored(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        tell, ", ".join(f"{f.name} {SPARK[f.type]}" for f in TOLD)), "sums")
-    weights = told.filter("bucket is not null").groupBy("bucket").applyInArrow(
-        backed_off, "block long, doc int, more double")
-    more = weights.groupBy("block", "doc").agg(F.sum("more").alias("more"))
-    return told.filter("bucket is null").join(more, ["block", "doc"], "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-        "base_score", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
-
-
-SENT = pa.schema([("block", pa.int64()), ("bucket", pa.int32()),
-                  *((name, pa.binary()) for name in ("words", "taken", "lower", "asks", "docs",
-                                                     "times"))])
-TOLD = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc", pa.int32()),
-                  ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                  ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
-                  *list(SENT)[2:]])
-SPARK = {pa.int64(): "long", pa.int32(): "int", pa.bool_(): "boolean", pa.float64(): "double",
-         pa.binary(): "binary"}
-
-
-def backed_off(rows: pa.Table) -> pa.Table:
-    """For the documents that ask, the sum of the logarithms of the back-off weights they need."""
-    get = lambda name, kind: [np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
-    words = get("words", np.uint64)
-    _, place = np.unique(np.concatenate(words), return_inverse=True)
-    taken = np.bincount(place, np.concatenate(get("taken", np.float64)))
-    lower = np.bincount(place, np.concatenate(get("lower", np.float64)))
-    weight = np.log10(np.maximum(1 - taken, 1e-300) / np.maximum(1 - lower, 1e-300))[place]
-    asks, docs = np.concatenate(get("asks", np.int32)), get("docs", np.int32)
-    more = np.repeat(weight, asks) * np.concatenate(get("times", np.int32))
-    blocks = np.repeat(np.asarray(rows.column("block")), [len(d) for d in docs])
-    return pa.table({"block": blocks, "doc": np.concatenate(docs), "more": more})
+        tell, f"{PIECE}, docs binary, wants binary"), "sums")
+    weights = combine(told.filter("docs is null").select("bucket", "block", "keys", "numbers"), SUMS, back_off,
+                      squeezed=True)
+    scored = (told.filter("docs is not null").select("block", "docs", "wants").groupBy("block")
+              .cogroup(weights.groupBy("block")).applyInArrow(
+                  finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+                          "score double"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+                         "base_score", "score")

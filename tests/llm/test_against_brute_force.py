@@ -7,7 +7,9 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -140,20 +142,65 @@ def test_katz_base_score_counts_and_normalisation(docs, rows, empty):
     assert katz.score(empty).count() == 0
 
 
-def test_katz_probabilities_add_up(spark):
-    """One-word texts over all words of a small made-up language, and one unknown word."""
+class PlainKatz:
+    """Three-word Katz model in dictionaries, one recursion per token."""
+
+    def __init__(self, texts):
+        self.grams = [Counter(), Counter(), Counter()]
+        self.after = Counter()
+        for own in texts:
+            own = ["<start>", *own]
+            for i in range(1, len(own)):
+                for n in range(3):
+                    if i >= n:
+                        gram = tuple(own[i - n:i + 1])
+                        self.grams[n][gram] += 1
+                        self.after[gram[:-1]] += 1
+        self.n = self.grams[0].total()
+        self.factors = [katz.discounts(np.bincount([min(c, 7) for c in g.values()], minlength=8)[:7])
+                        for g in self.grams]
+        left = self.n - sum(self.cut(g) for g in self.grams[0])
+        self.unknown = left / self.n if left > 1e-9 else 0.5 / (self.n + 0.5)
+        self.followers = defaultdict(list)
+        for g in (g for n in (1, 2) for g in self.grams[n]):
+            self.followers[g[:-1]].append(g)
+
+    def cut(self, gram):
+        count = self.grams[len(gram) - 1][gram]
+        return count if count > 5 else count * self.factors[len(gram) - 1][count]
+
+    def chance(self, gram):
+        if len(gram) == 1:
+            known = (1 - self.unknown) / sum(self.cut(g) for g in self.grams[0])
+            return self.cut(gram) * known if self.grams[0][gram] else self.unknown
+        if self.grams[len(gram) - 1][gram]:
+            return self.cut(gram) / (self.after[gram[:-1]] + 0.5)
+        return self.weight(gram[:-1]) * self.chance(gram[1:])
+
+    @cache
+    def weight(self, context):
+        own = self.followers[context]
+        return (1 - sum(map(self.chance, own))) / (1 - sum(self.chance(g[1:]) for g in own)) if own else 1.0
+
+
+def test_katz_scores_equal_a_plain_model(spark):
+    """Texts of a small made-up language, with repeated rows and held-out words that training lacks."""
     rng = random.Random(2)
-    train = [i for i in range(4000) if zlib.crc32(str(i).encode()) % 7 != 2]
-    held = [i for i in range(4000) if zlib.crc32(str(i).encode()) % 7 == 2]
     names = [f"w{i}" for i in range(40)]
-    texts = [(i, " ".join(rng.choices(names, [1 / (k + 1) for k in range(40)], k=3))) for i in train[:80]]
-    known = sorted({w for _, t in texts for w in t.split()})
-    # "a", "a b" and so on: the probability of b after a is the ratio, ends aside.
-    ask = [(held[k], w) for k, w in enumerate([*known, "unknown"])]
-    score = by_id(katz.score(spark.createDataFrame(texts + ask + [(held[99], "")], "doc_id long, text string")))
-    ends = {w: 10 ** score[i].score for i, w in ask}
-    assert 10 ** score[held[99]].score + sum(ends.values()) < 1 + 1e-9
-    assert score[held[99]].score < 0 and min(ends.values()) > 0
+    texts = [(i, " ".join(rng.choices(names, [1 / (k + 1) for k in range(40)], k=rng.randint(0, 30))))
+             for i in range(300)]
+    texts += [texts[0], texts[0], (9_000, "W1 w2 new w1 w2 w3"), (9_001, None)]
+    held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    tokens = [(i, [*(t or "").lower().split(), "<end>"]) for i, t in texts]
+    model = PlainKatz([own for i, own in tokens if not held(i)])
+    want = {i: sum(math.log10(model.chance(tuple(["<start>", *own][max(0, k - 2):k + 1])))
+                   for k in range(1, len(own) + 1)) for i, own in tokens}
+    found = katz.score(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()
+    assert len(found) == len(texts) and any(r.held_out for r in found)
+    assert {r.doc_id: r.score for r in found} == pytest.approx(want)
+    words = [g[0] for g in model.grams[0]] + ["unknown"]
+    for context in [(), ("w1",), ("w39",), ("<start>",), ("w1", "w2"), ("w30", "w31"), ("<start>", "w1")]:
+        assert math.fsum(model.chance((*context, w)) for w in words) == pytest.approx(1)
 
 
 def test_quality_counts(docs, rows, empty):
