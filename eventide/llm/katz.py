@@ -9,8 +9,10 @@ its distribution sum to one. Half an occurrence of each context is set aside for
 that the weight is positive even where nothing is discounted.
 
 Counts are never broadcast or collected. Documents are packed into blocks, which look up the
-n-grams they hold (see ``blocks``): first counts, then, since an n-gram's counts are known to the
-block that owns it, the back-off weights of the contexts that held-out texts need.
+n-grams they hold (see ``blocks``): first the counts of words and pairs, then those of longer
+n-grams, but for those whose pairs already tell them: what holds a pair that occurs once occurs
+once. Since an n-gram's counts are known to the block that owns it, the back-off weights of the
+contexts that held-out texts need are added up last.
 """
 
 from __future__ import annotations
@@ -29,15 +31,15 @@ from eventide.llm.words import hash_texts, offsets
 from eventide.session import stored
 
 GOOD_COUNT = 5  # counts above it are reliable and not discounted
-ORDER = 3  # words in the longest n-gram
+ORDER = 3  # words in the longest n-gram; the exchanges below are laid out for three
 BLOCK_BYTES = 4_000_000
 END, START = np.uint64(1), np.uint64(2)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# A count travels with its n-gram's length less one, whether held-out texts have it before another
-# word, and whether the block that gets it is the n-gram's owner.
+# A count travels with its n-gram's length less one, whether held-out texts have it, and whether the
+# block that gets it is the n-gram's owner.
 LENGTH_BIT = 56
 COUNT = np.int64((1 << LENGTH_BIT) - 1)
-ASKED, OWNER = np.int64(1 << 60), np.int64(1 << 62)
+HELD, OWNER = np.int64(1 << 60), np.int64(1 << 62)
 SUMS = np.dtype([("taken", np.float64), ("lower", np.float64)])
 
 
@@ -79,7 +81,7 @@ class Grams(NamedTuple):
 class Tokens:
     """The tokens of a block, lower-cased words and an end for each text, and their n-grams."""
 
-    def __init__(self, packed: bytes, folds: int, fold: int):
+    def __init__(self, packed: bytes, folds: int, fold: int, order: int = ORDER):
         rows = unpack(packed)
         inner_hashes, inner_counts = hash_texts([t.lower() for t in texts_of(rows)])
         self.doc_ids = rows.column("doc_id").to_pylist()
@@ -99,10 +101,8 @@ class Tokens:
         counts = np.bincount(self.tokens[self.trains], minlength=len(words))
         none = np.empty(0, dtype=np.int64)
         self.grams = [Grams(words, counts, none, none, self.tokens)]
-        for _ in range(1, ORDER):
+        for _ in range(1, order):
             self.grams.append(self.longer(self.grams[-1]))
-        self.keys = np.concatenate([g.keys for g in self.grams])
-        self.order = np.argsort(self.keys, kind="stable")
 
     def longer(self, grams: Grams) -> Grams:
         """The n-grams one word longer than ``grams``."""
@@ -119,17 +119,34 @@ class Tokens:
         return Grams(keys * _MIX, np.bincount(found[self.trains[at]], minlength=len(codes)),
                      context, shorter, place)
 
-    def numbers(self) -> np.ndarray:
-        """What the block tells of each n-gram, in the order of ``keys``."""
-        parts = []
-        for n, grams in enumerate(self.grams):
-            own = grams.counts.astype(np.int64) | np.int64(n << LENGTH_BIT)
-            if n + 1 < ORDER:
-                after = self.grams[n + 1]
-                used = after.place[~self.trains & (after.place >= 0)]
-                own[after.context[used]] |= ASKED
-            parts.append(own)
-        return np.concatenate(parts)
+    def numbers(self, n: int) -> np.ndarray:
+        """What the block tells of its n-grams of length n + 1."""
+        grams = self.grams[n]
+        own = grams.counts.astype(np.int64) | np.int64(n << LENGTH_BIT)
+        own[grams.place[~self.trains & (grams.place >= 0)]] |= HELD
+        if n == 0:
+            own[self.start] |= HELD
+        return own
+
+    def unsettled(self, n: int, shorter: np.ndarray) -> np.ndarray:
+        """Which n-grams of length n + 1 other blocks may hold too, given the answers for those one
+        word shorter. The others occur in training as often as in this block: once or never."""
+        left, right = shorter[self.grams[n].context], shorter[self.grams[n].shorter]
+        least = np.minimum(left & COUNT, right & COUNT)
+        return (least > 1) | ((least == 1) & (left & right & HELD > 0))
+
+
+def in_key_order(keys: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, numbers = np.concatenate(keys), np.concatenate(numbers)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], numbers[order]
+
+
+def answered(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The answers to ``keys``, which were sent in their order."""
+    found = np.empty(len(keys), dtype=np.int64)
+    found[np.argsort(keys, kind="stable")] = joined(answers, np.int64, squeezed=True)
+    return found
 
 
 def totals(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -196,13 +213,28 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
     def send(source):
         for batch in source:
             for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                own = Tokens(packed, folds, fold)
-                yield pieces(block, own.keys[own.order], own.numbers()[own.order], bits, squeezed=True)
+                own = Tokens(packed, folds, fold, 2)
+                yield pieces(block, *in_key_order([g.keys for g in own.grams], [own.numbers(n) for n in (0, 1)]),
+                             bits, squeezed=True)
 
-    answers = stored(combine(blocks.mapInArrow(send, PIECE), np.dtype(np.int64), totals, squeezed=True),
-                     "n-gram-counts")
-    numbers_of = summary(answers)
+    def send_longer(left: pa.Table, right: pa.Table) -> pa.Table:
+        own = Tokens(left.column("packed")[0].as_py(), folds, fold)
+        pairs = answered(np.concatenate([g.keys for g in own.grams[:2]]), right)[len(own.grams[0].keys):]
+        asks = own.unsettled(2, pairs)
+        return pa.Table.from_batches([pieces(left.column("block")[0].as_py(), *in_key_order(
+            [own.grams[2].keys[asks]], [own.numbers(2)[asks]]), bits, squeezed=True)])
+
+    def count(sent: DataFrame, name: str) -> DataFrame:
+        return stored(combine(sent, np.dtype(np.int64), totals, squeezed=True), name)
+
+    short = count(blocks.mapInArrow(send, PIECE), "pair-counts")
+    long = count(blocks.groupBy("block").cogroup(short.groupBy("block")).applyInArrow(send_longer, PIECE),
+                 "triple-counts")
+    numbers_of = [*summary(short)[:2], summary(long)[2]]
     n, kinds, small = numbers_of[0]
+    # Each word of a training text but its first ends three words; those not looked up occur once.
+    digits = F.coalesce(F.col(doc_id).cast("long").cast("string"), F.lit("")).cast("binary")
+    numbers_of[2][2][1] += n - docs.filter(F.crc32(digits) % folds != fold).count() - numbers_of[2][0]
     factors = [discounts(numbers) for _, _, numbers in numbers_of]
     # What discounts set free belongs to the one unknown word.
     freed = sum((1 - factors[0][r]) * r * int(small[r]) for r in range(1, GOOD_COUNT + 1))
@@ -213,9 +245,13 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
         """Each document's sums without back-off weights, the contexts whose weights they need, and
         what the n-grams that the block owns take of their contexts."""
         own = Tokens(left.column("packed")[0].as_py(), folds, fold)
-        found = np.empty(len(own.keys), dtype=np.int64)
-        found[own.order] = joined(right, np.int64, squeezed=True)
+        keys = np.concatenate([g.keys for g in own.grams[:2]])
         starts = offsets(np.array([len(g.keys) for g in own.grams]))
+        short = answered(keys, right.filter(pa.compute.equal(right.column("length"), 2)))
+        triples = own.grams[2].counts.astype(np.int64) | OWNER
+        asks = own.unsettled(2, short[starts[1]:])
+        triples[asks] = answered(own.grams[2].keys[asks], right.filter(pa.compute.equal(right.column("length"), 3)))
+        found = np.concatenate([short, triples])
         words = found[:starts[1]] & COUNT
         chance = np.where(words > 0, discounted(words, factors[0]) * known, unknown)
         logs = np.log10(chance)[own.tokens]
@@ -241,16 +277,16 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
             wants.append(own.doc[at[new][needs]] * len(sums) + starts[length - 1] + context[needs])
             chance, after = here, total
         wants, times = np.unique(np.concatenate(wants), return_counts=True)
-        sends = (sums["taken"] > 0) & (found[:len(sums)] & ASKED > 0)
+        sends = (sums["taken"] > 0) & (short & HELD > 0)
         sends[wants % len(sums)] = True
         sends = np.flatnonzero(sends)
-        sends = sends[np.argsort(own.keys[sends], kind="stable")]
+        sends = sends[np.argsort(keys[sends], kind="stable")]
         rank = np.zeros(len(sums), dtype=np.int32)
         rank[sends] = np.arange(len(sends))
         base = np.log10((words + 1) / (n + kinds + 1))
         per_doc = lambda values: np.add.reduceat(values, own.edges[:-1])
         block = left.column("block")[0].as_py()
-        sent = pa.Table.from_batches([pieces(block, own.keys[sends], sums[sends], bits, squeezed=True)])
+        sent = pa.Table.from_batches([pieces(block, keys[sends], sums[sends], bits, squeezed=True)])
         row = pa.table({"block": pa.array([block], pa.int64()), "docs": [stream({
             "doc_id": pa.array(own.doc_ids, pa.int64()), "held_out": own.held, "n_tokens": own.counts,
             "n_known": per_doc((words > 0)[own.tokens].astype(np.int64)),
@@ -265,6 +301,7 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
         score = pa.array(np.asarray(docs.column("score")) + more)
         return docs.set_column(docs.schema.get_field_index("score"), "score", score)
 
+    answers = short.withColumn("length", F.lit(2)).union(long.withColumn("length", F.lit(3)))
     told = stored(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         tell, f"{PIECE}, docs binary, wants binary"), "sums")
     weights = combine(told.filter("docs is null").select("bucket", "block", "keys", "numbers"), SUMS, back_off,
