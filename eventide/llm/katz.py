@@ -27,20 +27,26 @@ from pyspark.sql import functions as F
 
 from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
                                  unpack, unsqueeze)
-from eventide.llm.words import hash_texts, offsets
+from eventide.llm.words import hash_texts_together, offsets
 from eventide.session import stored
 
 GOOD_COUNT = 5  # counts above it are reliable and not discounted
 ORDER = 3  # words in the longest n-gram; the exchanges below are laid out for three
 BLOCK_BYTES = 4_000_000
-END, START = np.uint64(1), np.uint64(2)
+BUCKET_BLOCKS = 4  # blocks whose keys fill a bucket; they take less memory than a block's n-grams
+KEY = ~np.uint64(0xFF)  # 56 bits: of 10 billion n-grams, one in 7 million meets another
+END, START = np.uint64(1 << 8), np.uint64(2 << 8)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A count travels with its n-gram's length less one, whether held-out texts have it, and whether the
 # block that gets it is the n-gram's owner.
 LENGTH_BIT = 56
 COUNT = np.int64((1 << LENGTH_BIT) - 1)
 HELD, OWNER = np.int64(1 << 60), np.int64(1 << 62)
-SUMS = np.dtype([("taken", np.float64), ("lower", np.float64)])
+# What a context's followers lose to discounts, in occurrences, and what they have without the context,
+# in parts of ``UNIT``. The latter's highest bit tells that the block wants the context's weight.
+SUMS = np.dtype([("freed", np.float32), ("lower", np.uint64)])
+UNIT = float(1 << 44)
+WANTED = np.uint64(1 << 63)
 
 
 def held_out(doc_ids: list[int | None], folds: int, fold: int) -> np.ndarray:
@@ -83,7 +89,7 @@ class Tokens:
 
     def __init__(self, packed: bytes, folds: int, fold: int, order: int = ORDER):
         rows = unpack(packed)
-        inner_hashes, inner_counts = hash_texts([t.lower() for t in texts_of(rows)])
+        inner_hashes, inner_counts = hash_texts_together([t.lower() for t in texts_of(rows)])
         self.doc_ids = rows.column("doc_id").to_pylist()
         self.held = held_out(self.doc_ids, folds, fold)
         self.counts = inner_counts + 1
@@ -92,7 +98,7 @@ class Tokens:
         ends = self.edges[1:] - 1
         inner = np.ones(len(hashes), dtype=bool)
         inner[ends] = False
-        hashes[inner] = inner_hashes
+        hashes[inner] = inner_hashes & KEY
         words, tokens = np.unique(np.append(hashes, START), return_inverse=True)
         self.tokens, self.start = tokens[:-1], tokens[-1]
         self.end = np.searchsorted(words, END)
@@ -116,7 +122,7 @@ class Tokens:
         context, shorter = codes // size, codes % size
         keys = (grams.keys[context] * _MIX ^ grams.keys[shorter]) * _MIX
         keys ^= keys >> np.uint64(29)
-        return Grams(keys * _MIX, np.bincount(found[self.trains[at]], minlength=len(codes)),
+        return Grams(keys * _MIX & KEY, np.bincount(found[self.trains[at]], minlength=len(codes)),
                      context, shorter, place)
 
     def numbers(self, n: int) -> np.ndarray:
@@ -159,10 +165,12 @@ def totals(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.nda
 
 
 def back_off(sums: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The logarithm of each context's back-off weight, from what its known followers take of its
-    probability and would take without it."""
-    left = [np.maximum(1 - np.add.reduceat(sums[name][order], starts), 1e-300) for name in SUMS.names]
-    return spread(np.log10(left[0] / left[1]), order, starts)
+    """The logarithm of each wanted context's back-off weight times its occurrences: what its known
+    followers leave of them, and half an occurrence, by what they leave without the context."""
+    freed = np.add.reduceat(sums["freed"][order].astype(np.float64), starts)
+    lower = np.add.reduceat(sums["lower"][order] & ~WANTED, starts) / UNIT
+    weights = spread(np.log10((0.5 + freed) / np.maximum(1 - lower, 1 / UNIT)), order, starts)
+    return np.where(sums["lower"] >= WANTED, weights, 0).astype(np.float32)
 
 
 def summary(answers: DataFrame) -> list[tuple[int, int, np.ndarray]]:
@@ -208,7 +216,7 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
     """
     blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
                   block_bytes=BLOCK_BYTES)
-    bits = bucket_bits(blocks.count())
+    bits = bucket_bits(-(-blocks.count() // BUCKET_BLOCKS))
 
     def send(source):
         for batch in source:
@@ -267,18 +275,21 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
             here[seen] = discounted(total[seen], factors[length]) / (after[grams.context[seen]] + 0.5)
             mine = seen & (told >= OWNER)
             contexts = slice(starts[length - 1], starts[length])
-            for name, share in (("taken", here[mine]), ("lower", chance[grams.shorter[mine]])):
+            for name, share in (("freed", total[mine] - discounted(total[mine], factors[length])),
+                                ("lower", np.rint(chance[grams.shorter[mine]] * UNIT))):
                 sums[name][contexts] = np.bincount(grams.context[mine], share, len(after))
             at = np.flatnonzero(grams.place >= 0)
             new = ~seen[grams.place[at]]
             logs[at[~new]] = np.log10(here[grams.place[at[~new]]])
             context = grams.context[grams.place[at[new]]]
             needs = after[context] > 0
+            logs[at[new][needs]] -= np.log10(after[context[needs]] + 0.5)
             wants.append(own.doc[at[new][needs]] * len(sums) + starts[length - 1] + context[needs])
             chance, after = here, total
         wants, times = np.unique(np.concatenate(wants), return_counts=True)
-        sends = (sums["taken"] > 0) & (short & HELD > 0)
+        sends = (sums["lower"] > 0) & (short & HELD > 0)
         sends[wants % len(sums)] = True
+        sums["lower"][wants % len(sums)] |= WANTED
         sends = np.flatnonzero(sends)
         sends = sends[np.argsort(keys[sends], kind="stable")]
         rank = np.zeros(len(sums), dtype=np.int32)
@@ -297,7 +308,7 @@ def score(docs: DataFrame, folds: int = 7, fold: int = 2, doc_id: str = "doc_id"
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         docs, wants = (unpack(left.column(name)[0].as_py()) for name in ("docs", "wants"))
         doc, context, times = (np.asarray(c) for c in wants.columns)
-        more = np.bincount(doc, joined(right, np.float64, squeezed=True)[context] * times, docs.num_rows)
+        more = np.bincount(doc, joined(right, np.float32, squeezed=True)[context] * times, docs.num_rows)
         score = pa.array(np.asarray(docs.column("score")) + more)
         return docs.set_column(docs.schema.get_field_index("score"), "score", score)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventide.llm import benchmarks, katz, mixture, quality, repeats, simhash, token_counts, toxicity, warc
 from eventide.llm.preferences import preference_pairs
+from eventide.llm.words import hash_texts, hash_texts_together
 from eventide.session import job_folder
 
 DOCS = StructType([StructField("doc_id", LongType()), StructField("text", StringType()),
@@ -126,6 +127,14 @@ def test_repeated_passages(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("texts", [[], [b""], [b"", b"a"], [
+    b"a b  a", b"", b" \t", b"x" * 5000 + b" y a", b"x" * 5001, b"ab\x0bba \x1c", b"ab " * 300_000]])
+def test_words_hashed_together_are_told_apart_like_single_ones(texts):
+    (one, counts), (other, others) = hash_texts(texts), hash_texts_together(texts)
+    assert (counts == others).all() and len(one) == len(other)
+    assert len(set(zip(one, other))) == len(set(one)) == len(set(other))
+
+
 def test_katz_base_score_counts_and_normalisation(docs, rows, empty):
     held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
     tokens = [(r.doc_id, [w.lower() for w in words(r.text)] + ["end"]) for r in rows]
