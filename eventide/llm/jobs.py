@@ -40,7 +40,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """The token count of every document; the tokenizer is from ``TOKENIZER_DIR`` unless named."""
+    """The token counts of every document and its prefixes; the tokenizer is from ``TOKENIZER_DIR``
+    unless named."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.token_counts(table(spark, folder, "documents"), path, TOKEN_BUDGET)
 

@@ -12,14 +12,13 @@ from __future__ import annotations
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.words import chunks
+from eventide.llm.words import chunks, offsets
 
 KNOWN_CHUNKS = 1_000_000  # chunks remembered by a task
 
@@ -45,18 +44,21 @@ class PrefixCounter:
         new = [p for p in set(parts) if p not in self.known]
         self.known.update(zip(new, self.encode(new)))
 
-    def table(self, text: str) -> tuple[list[int], list[int]]:
-        """The ends of the text's chunks in characters, and the token count up to each."""
-        parts = text.split(" ")
+    def tables(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each text's table starts in the two arrays that follow: the ends of its chunks in
+        characters, and the token count up to each."""
+        own = [t.split(" ") for t in texts]
+        parts = [p for o in own for p in o]
         self.learn(parts)
-        return ([end - 1 for end in accumulate(len(p) + 1 for p in parts)],
-                [*accumulate(map(self.known.__getitem__, parts))])
+        edges = offsets(np.fromiter(map(len, own), dtype=np.int64, count=len(own)))
+        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) + 1
+        counts = np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
+        sums = lambda v: np.cumsum(v) - np.repeat(offsets(v)[edges[:-1]], np.diff(edges))
+        return edges, sums(sizes) - 1, sums(counts)
 
-    def totals(self, texts: list[str]) -> list[int]:
-        """The last entry of each text's table."""
-        parts = [t.split(" ") for t in texts]
-        self.learn([p for own in parts for p in own])
-        return [sum(map(self.known.__getitem__, own)) for own in parts]
+    def table(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ends of the text's chunks in characters, and the token count up to each."""
+        return self.tables([text])[1:]
 
     def within(self, part: str) -> list[int]:
         """The token count of every prefix of a chunk, the empty one first."""
@@ -66,7 +68,7 @@ class PrefixCounter:
             self.inside[part] = self.encode([part[:i] for i in range(len(part) + 1)])
         return self.inside[part]
 
-    def count(self, text: str, table: tuple[list[int], list[int]], chars: int) -> int:
+    def count(self, text: str, table: tuple[np.ndarray, np.ndarray], chars: int) -> int:
         """The token count of the first ``chars`` characters."""
         ends, counts = table
         at = bisect_right(ends, min(chars, len(text)))
@@ -74,7 +76,7 @@ class PrefixCounter:
         return done + (self.within(text[start:ends[at]])[chars - start]
                        if at < len(ends) and chars > start else 0)
 
-    def cut(self, text: str, table: tuple[list[int], list[int]], budget: int) -> int:
+    def cut(self, text: str, table: tuple[np.ndarray, np.ndarray], budget: int) -> int:
         """The length in characters of the longest prefix with at most ``budget`` tokens."""
         ends, counts = table
         at = bisect_right(counts, budget)
@@ -87,7 +89,9 @@ class PrefixCounter:
 
 def token_counts(docs: DataFrame, tokenizer: str, budget: int, doc_id: str = "doc_id",
                  text: str = "text", with_cut: bool = False) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_tokens and over_limit (more than ``budget`` tokens).
+    """One row per document: doc_id, n_bytes, n_tokens, over_limit (more than ``budget`` tokens) and
+    the table of prefixes: prefix_chars and prefix_tokens hold, for each space-separated chunk, the
+    characters and the tokens from the start of the text to the chunk's end.
 
     ``tokenizer`` is a file that every executor can open. With ``with_cut``, the column cut_chars
     holds the length of the longest prefix within the budget. A null text counts as empty; special
@@ -99,16 +103,20 @@ def token_counts(docs: DataFrame, tokenizer: str, budget: int, doc_id: str = "do
         counter = PrefixCounter(tokenizer)
         for part, raw in chunks(source):
             texts = [t.decode() for t in raw]
-            totals = np.array(counter.totals(texts), dtype=np.int64)
+            edges, ends, counts = counter.tables(texts)
+            totals = counts[edges[1:] - 1]
+            lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(v, pa.int32()))
+                     for v in (ends, counts)]
             columns = [part.column(0), pa.array([len(t) for t in raw], pa.int64()), pa.array(totals),
-                       pa.array(totals > budget)]
+                       pa.array(totals > budget), *lists]
             if with_cut:
                 columns.append(pa.array([
-                    counter.cut(t, counter.table(t), budget) if n > budget else len(t)
-                    for t, n in zip(texts, totals)], pa.int64()))
+                    counter.cut(t, (ends[a:b], counts[a:b]), budget)
+                    for t, a, b in zip(texts, edges, edges[1:])], pa.int64()))
             yield pa.record_batch(columns, names)
 
-    kinds = {"doc_id": "long", "n_bytes": "long", "n_tokens": "long", "over_limit": "boolean"}
+    kinds = {"doc_id": "long", "n_bytes": "long", "n_tokens": "long", "over_limit": "boolean",
+             "prefix_chars": "array<int>", "prefix_tokens": "array<int>"}
     kinds |= {"cut_chars": "long"} if with_cut else {}
     names = [*kinds]
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")

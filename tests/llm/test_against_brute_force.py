@@ -305,6 +305,10 @@ def test_token_counts_of_every_prefix(docs, rows, empty, tokenizer):
         text = rows[[x.doc_id for x in rows].index(r.doc_id)].text or ""
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), size(text), size(text) > 100)
         assert size(text[:r.cut_chars]) <= 100
+        ends = [i for i, c in enumerate(text) if c == " "] + [len(text)]
+        assert r.prefix_chars == ends
+        assert r.prefix_tokens[-1] == r.n_tokens
+        assert r.prefix_tokens[::50] == [size(text[:i]) for i in ends[::50]]
     counter = token_counts.PrefixCounter(tokenizer)
     odd = "It's  <|endoftext|>é x\n\tß漢字 12 don't<|startoftext|> !! "
     table = counter.table(odd)
