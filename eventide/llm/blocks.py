@@ -25,8 +25,14 @@ PIECE = "bucket int, block long, keys binary, numbers binary"
 
 
 def pack(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` as a stored table (block, packed): whole rows, zstd-compressed, in blocks of about
-    ``block_bytes`` of text. A longer document is a block of its own."""
+    """``docs`` as a stored table (block, packed), see ``packed``."""
+    return stored(packed(docs, text, block_bytes), "blocks")
+
+
+def packed(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` as rows (block, packed): whole rows, zstd-compressed, in blocks of about
+    ``block_bytes`` of text. A longer document is a block of its own. Blocks get new numbers whenever
+    this is computed, so store it before use."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -50,7 +56,7 @@ def pack(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) ->
         return pa.record_batch({"block": pa.array([block], pa.int64()),
                                 "packed": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-    return stored(docs.mapInArrow(batches, "block long, packed binary"), "blocks")
+    return docs.mapInArrow(batches, "block long, packed binary")
 
 
 def unpack(packed: bytes) -> pa.Table:
@@ -68,7 +74,7 @@ def bucket_bits(blocks: int) -> int:
 
 def squeeze(values: np.ndarray) -> bytes:
     """Numbers compressed by byte position, which suits small ones and the steps of sorted keys."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
@@ -94,6 +100,15 @@ def pieces(block: int, keys: np.ndarray, numbers: np.ndarray, bits: int,
         "numbers": pa.array([plain(numbers[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
 
 
+def contents(rows: pa.Table, kind: np.dtype, squeezed: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each piece and the numbers of all."""
+    read = unsqueeze if squeezed else np.frombuffer
+    keys = [read(k, np.uint64) for k in rows.column("keys").to_pylist()]
+    if squeezed:
+        keys = [np.cumsum(k, dtype=np.uint64) for k in keys]
+    return keys, np.concatenate([read(n, kind) for n in rows.column("numbers").to_pylist()])
+
+
 def combine(sent: DataFrame, kind: np.dtype,
             answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
             squeezed: bool = False) -> DataFrame:
@@ -104,13 +119,8 @@ def combine(sent: DataFrame, kind: np.dtype,
     each row of ``numbers``.
     """
 
-    read = unsqueeze if squeezed else np.frombuffer
-
     def bucket(rows: pa.Table) -> pa.Table:
-        keys = [read(k, np.uint64) for k in rows.column("keys").to_pylist()]
-        if squeezed:
-            keys = [np.cumsum(k, dtype=np.uint64) for k in keys]
-        numbers = np.concatenate([read(n, kind) for n in rows.column("numbers").to_pylist()])
+        keys, numbers = contents(rows, kind, squeezed)
         every = np.concatenate(keys)
         order = np.argsort(every, kind="stable")
         ranked = every[order]

@@ -1,8 +1,9 @@
 """Quality rules: word and repetition counts, and the perplexity of a language model.
 
 The model mixes three levels: how often a word follows the one before, how often it occurs at all,
-and how it is spelled. Words and pairs are counted over the whole corpus and never collected:
-documents are packed into blocks, which look up the keys they hold (see ``blocks``). A text is
+and how it is spelled. Words and pairs are counted over the whole corpus and never collected. Then,
+in a few rounds, documents are packed into blocks, which look up the keys they hold (see ``blocks``);
+a round needs disk for its own texts only. A text is
 scored by the counts of other texts only. Documents are dealt into ``FOLDS`` by their smallest pair
 hash, which copies and most near copies share, and each fold is scored by the others, so that copies
 of a text don't vouch for each other.
@@ -19,7 +20,9 @@ upper limit. Bands are several quartile distances wide.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.blocks import (PIECE, bucket_bits, combine, joined, pack, pieces, spread, texts_of,
-                                 unpack)
+from eventide.llm.blocks import (BLOCK_BYTES, PIECE, bucket_bits, combine, contents, joined, packed, pieces,
+                                 spread, texts_of, unpack)
 from eventide.llm.words import chunks, hash_words, offsets
-from eventide.session import stored
+from eventide.session import storage, stored
 
 ORDER = 4
 LEAST_WORDS = 50
@@ -43,6 +46,12 @@ FOLDS = 4  # a power of two
 HASH = ~np.uint64(0xFFFF)  # 48 bits: of 10 billion keys, one in 28,000 meets another
 LOWER = 0.1  # share that the next lower level of the model always has
 LOWER_COUNT = 5  # occurrences that it counts for besides
+TOTALS = np.arange(2 * FOLDS, dtype=np.uint64)  # keys of each fold's words and texts
+COUNTS = -1  # stands for a block where counts are sent; blocks have numbers from 0
+HELD_KEYS = 4_000_000  # words and pairs that a task holds before it counts them
+BUCKET_BLOCKS = 4  # blocks of text whose keys a bucket takes
+ROUNDS = 4
+WIDE = re.compile(rb"[\xe0-\xef]..|[\xf0-\xff]...", re.DOTALL)  # characters from U+0800 on
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,7 +100,7 @@ class CharacterModel(NamedTuple):
     def log_table(self) -> np.ndarray:
         """The log probability of every n-gram there can be."""
         lower = np.broadcast_to(self.lower.reshape(1, -1, 64), (64, self.lower.size // 64, 64))
-        table = (self.backoff.reshape(64, -1, 1) * lower).astype(np.float32).reshape(-1)
+        table = (self.backoff.reshape(64, -1, 1) * lower).astype(np.float32, copy=False).reshape(-1)
         table[self.grams] += self.own
         return np.log(table, out=table)
 
@@ -184,52 +193,92 @@ def word_spans(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return cuts[:-1][inner], cuts[1:][inner]
 
 
+def apart(texts: list[bytes]) -> list[bytes]:
+    """The texts with spaces around the characters that are words of their own; others as they are."""
+    edges = offsets(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
+    wide = np.flatnonzero(np.frombuffer(b"".join(texts), dtype=np.uint8) >= 0xE0)
+    has = np.diff(np.searchsorted(wide, edges)) > 0
+    return [WIDE.sub(rb" \g<0> ", t) if own else t for t, own in zip(texts, has.tolist())]
+
+
 class WordPairs:
-    """The distinct words and word pairs of a block, for each fold that has them.
+    """The words and word pairs of texts, given the hashes of each text's words.
 
-    ``keys`` are sorted hashes and ``numbers`` their counts and folds. The first rows are, for each
-    fold, all its words and all its texts; the latter stand for what comes before a first word.
+    ``own`` are hashes of all words and then of the pairs that end with them; their lowest bits hold the
+    text's fold. ``totals`` are each fold's number of words and then each fold's number of texts; the
+    latter stand for what comes before a first word. They go with the keys ``TOTALS``.
     """
 
-    def __init__(self, texts: list[bytes]):
-        whole = b"".join(texts)
-        self.edges = offsets(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
-        self.starts, ends = word_spans(np.frombuffer(whole, dtype=np.uint8), self.edges)
-        words = hash_words([whole[a:b] for a, b in zip(self.starts.tolist(), ends.tolist())])
-        bounds = np.searchsorted(self.starts, self.edges)
-        sizes = np.diff(bounds)
-        self.doc = np.repeat(np.arange(len(texts)), sizes)
-        self.first = bounds[:-1][sizes > 0]
+    def __init__(self, hashes: list[np.ndarray]):
+        sizes = np.fromiter(map(len, hashes), dtype=np.int64, count=len(hashes))
+        words = np.concatenate([np.empty(0, dtype=np.uint64), *hashes])
+        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.first = offsets(sizes)[:-1][sizes > 0]
         before = np.concatenate([[np.uint64(0)], words[:-1]])[:len(words)]
         before[self.first] = 0
         pairs = (before * _MIX ^ words) * _MIX
         pairs = (pairs ^ pairs >> np.uint64(29)) * _MIX
-        folds = np.zeros(len(texts), dtype=np.uint64)
+        folds = np.zeros(len(sizes), dtype=np.uint64)
         if len(words):
             folds[sizes > 0] = np.minimum.reduceat(pairs, self.first) * _MIX >> np.uint64(40)
         folds %= np.uint64(FOLDS)
         self.fold = folds[self.doc].astype(np.int64)
-        own = np.concatenate([words, pairs]) & HASH
-        own, place, counts = np.unique(own + np.tile(folds[self.doc], 2), return_inverse=True,
-                                       return_counts=True)
-        self.word, self.pair = np.split(place + 2 * FOLDS, 2)
-        every = np.concatenate([np.arange(2 * FOLDS, dtype=np.uint64), own])
-        counts = np.concatenate([np.bincount(self.fold, minlength=FOLDS),
-                                 np.bincount(folds.astype(np.int64), minlength=FOLDS), counts])
-        fold = every % np.uint64(FOLDS)
-        self.keys = every - fold
-        self.numbers = (counts * FOLDS + fold.astype(np.int64)).astype(np.int64)
+        self.own = (np.concatenate([words, pairs]) & HASH) + np.tile(folds[self.doc], 2)
+        self.totals = np.concatenate([np.bincount(self.fold, minlength=FOLDS),
+                                      np.bincount(folds.astype(np.int64), minlength=FOLDS)])
 
     def log_probs(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """Each text's log probability, from the other folds' ``counts`` of the keys and the log
-        probability of each byte by spelling."""
-        if not len(self.starts):
-            return np.zeros(len(self.edges) - 1)
-        context = np.concatenate([[0], counts[self.word[:-1]]])
+        """Each text's log probability, from the other folds' ``counts`` of ``TOTALS`` and the distinct
+        ``own`` in order, and the log probability of each word by spelling."""
+        texts = int(self.totals[FOLDS:].sum())
+        if not len(self.doc):
+            return np.zeros(texts)
+        word, pair = np.split(np.unique(self.own, return_inverse=True)[1] + len(TOTALS), 2)
+        context = np.concatenate([[0], counts[word[:-1]]])
         context[self.first] = counts[FOLDS + self.fold[self.first]]
-        logs = np.add.reduceat(spelled, self.starts)
-        logs = mixed(counts[self.word], counts[self.fold], logs)
-        return np.bincount(self.doc, mixed(counts[self.pair], context, logs), len(self.edges) - 1)
+        logs = mixed(counts[word], counts[self.fold], spelled)
+        return np.bincount(self.doc, mixed(counts[pair], context, logs), texts)
+
+
+def fold_pieces(block: int, own: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Pieces of sorted hashes that hold a fold, with their counts."""
+    folds = own % np.uint64(FOLDS)
+    return pieces(block, own - folds, counts * FOLDS + folds.astype(np.int64), bits, squeezed=True)
+
+
+def shared_counts(docs: DataFrame, bits: int) -> DataFrame:
+    """Pieces of block ``COUNTS``, one for each bucket: how often each fold has each word and word pair
+    that two folds or more have. What a single fold has counts for no text."""
+
+    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, totals = [], np.zeros(len(TOTALS), dtype=np.int64)
+        for _, texts in chunks(source):
+            found = WordPairs([hash_words(t.split()) for t in apart(texts)])
+            held.append(found.own)
+            totals += found.totals
+            if sum(map(len, held)) >= HELD_KEYS:
+                yield summed(held, totals)
+                held, totals = [], np.zeros(len(TOTALS), dtype=np.int64)
+        if held:
+            yield summed(held, totals)
+
+    def summed(held: list[np.ndarray], totals: np.ndarray) -> pa.RecordBatch:
+        own, counts = np.unique(np.concatenate(held), return_counts=True)
+        return fold_pieces(COUNTS, np.concatenate([TOTALS, own]), np.concatenate([totals, counts]), bits)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, numbers = contents(rows, np.dtype(np.int64), squeezed=True)
+        own = np.concatenate(keys) + (numbers % FOLDS).astype(np.uint64)
+        order = np.argsort(own)
+        own = own[order]
+        starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        own, counts = own[starts], np.add.reduceat(numbers[order] // FOLDS, starts)
+        key = own // np.uint64(FOLDS)
+        same = key[1:] == key[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        return pa.Table.from_batches([fold_pieces(COUNTS, own[shared], counts[shared], bits)])
+
+    return docs.select("text").mapInArrow(count, PIECE).groupBy("bucket").applyInArrow(merge, PIECE)
 
 
 def mixed(count: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -252,20 +301,28 @@ def others(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.nda
 
 def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              lang: str = "lang") -> DataFrame:
-    """Per document its counts and mean log probability by spelling and by the whole model."""
-    blocks = pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"),
-                              F.col(text).alias("text")))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, text))
-    bits = bucket_bits(blocks.count())
+    """Per document its counts and mean log probability by spelling and by the whole model.
+
+    Texts meet their counts in ``ROUNDS``, each with its share of the documents, so that only a part of
+    the texts is on disk besides the input. ``docs`` is computed in every round and must stay the same.
+    """
+    spark = docs.sparkSession
+    model = spark.sparkContext.broadcast(train(docs, text))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"),
+                       F.col(text).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = bucket_bits(1 + size // (BUCKET_BLOCKS * BLOCK_BYTES))
+    counts = stored(shared_counts(docs, bits), "pair-counts")
     odd = np.zeros(256, dtype=bool)
     odd[list(SYMBOLS)] = True
     tables = []  # one for each task
 
-    def send(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for block, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                own = WordPairs(texts_of(unpack(packed)))
-                yield pieces(block, own.keys, own.numbers, bits, squeezed=True)
+            for block, data in zip(*(c.to_pylist() for c in batch.columns)):
+                found = WordPairs([hash_words(t.split()) for t in apart(texts_of(unpack(data)))])
+                own = np.concatenate([TOTALS, np.unique(found.own)])
+                yield fold_pieces(block, own, np.zeros(len(own), dtype=np.int64), bits)
 
     def measure(left: pa.Table, right: pa.Table) -> pa.Table:
         if not tables:
@@ -275,28 +332,40 @@ def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         grams, lengths = codes(texts)
         edges = offsets(lengths)
         sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[edges])
-        logs = tables[0][grams].astype(np.float64)
-        whole = WordPairs(texts).log_probs(joined(right, np.float32, squeezed=True).astype(np.float64),
-                                           logs - SPREAD[grams & np.uint32(63)])
         raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        starts, _ = word_spans(raw, edges)
+        logs = tables[0][grams].astype(np.float64)
+        log_prob = sums(logs) / np.maximum(lengths, 1)
+        logs -= SPREAD[grams & np.uint32(63)]
+        spelled = np.add.reduceat(logs, starts) if len(starts) else logs[:0]
+        del grams, logs  # they take twelve times the text's memory
         hashes = [hash_words(t.split()) for t in texts]
-        counts = np.fromiter(map(len, hashes), dtype=np.int64, count=len(texts))
+        pairs = WordPairs([own if t is s else hash_words(s.split())
+                           for own, t, s in zip(hashes, texts, apart(texts))])
+        whole = pairs.log_probs(joined(right, np.float32, squeezed=True).astype(np.float64), spelled)
+        n_words = np.fromiter(map(len, hashes), dtype=np.int64, count=len(texts))
         lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
-        repeated = repeated_words(np.concatenate(hashes), offsets(counts))
+        repeated = repeated_words(np.concatenate(hashes), offsets(n_words))
         return pa.table({
-            "doc_id": rows.column("doc_id"), "lang": rows.column("lang"), "n_words": counts,
+            "doc_id": rows.column("doc_id"), "lang": rows.column("lang"), "n_words": n_words,
             "word_chars": sums(~WHITE[raw] & (raw & 0xC0 != 0x80)), "n_symbols": sums(odd[raw]),
             "n_dup_lines": pa.array([len(own) - len(set(own)) for own in lines], pa.int64()),
-            "n_repeat_words": repeated, "log_prob": sums(logs) / np.maximum(lengths, 1),
+            "n_repeat_words": repeated, "log_prob": log_prob,
             "word_log_prob": whole / np.maximum(lengths, 1), "n_bytes": lengths})
 
-    answers = combine(blocks.mapInArrow(send, PIECE), np.dtype(np.int64), others, squeezed=True)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
-        "n_dup_lines long, n_repeat_words long, log_prob double, word_log_prob double, n_bytes long"
-        ).withColumn("base_failed", failed)
+    rounds = min(ROUNDS, 1 + size // BLOCK_BYTES)
+    store, found = storage(spark, "blocks"), []
+    for i in range(rounds):
+        blocks = store(packed(docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == i)))
+        answers = combine(blocks.mapInArrow(ask, PIECE).unionAll(counts), np.dtype(np.int64), others,
+                          squeezed=True).filter(F.col("block") != COUNTS)
+        found.append(stored(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+            "n_dup_lines long, n_repeat_words long, log_prob double, word_log_prob double, n_bytes long"
+            ).withColumn("base_failed", failed), "measures"))
+    return reduce(DataFrame.unionAll, found)
 
 
 def judge(docs: DataFrame, band_width: float = BAND_WIDTH, doc_id: str = "doc_id",
@@ -310,7 +379,7 @@ def judge(docs: DataFrame, band_width: float = BAND_WIDTH, doc_id: str = "doc_id
     of its own. Repeated rows count and return as often as they occur. Other columns are not read.
     An empty table gives an empty table.
     """
-    found = stored(measures(docs, doc_id, text, lang), "measures")
+    found = measures(docs, doc_id, text, lang)
     middle = lambda name: F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
     bands = found.filter("not base_failed").groupBy(F.col("lang").alias("of")).agg(
         middle("log_prob").alias("q"), middle("word_log_prob").alias("w"))

@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventide.llm import benchmarks, katz, mixture, quality, repeats, simhash, token_counts, toxicity, warc
 from eventide.llm.preferences import preference_pairs
 from eventide.llm.words import hash_texts, hash_texts_together
-from eventide.session import job_folder
+from eventide.session import checkpoint_root, job_folder
 
 DOCS = StructType([StructField("doc_id", LongType()), StructField("text", StringType()),
                    StructField("lang", StringType()), StructField("source", StringType()),
@@ -264,6 +265,25 @@ def test_word_order_and_other_alphabets_count(spark):
     assert sum(r.kept for r in judged) > 0.95 * (len(rows) - len(nonsense))
 
 
+def test_quality_keeps_only_a_part_of_the_texts_on_disk(spark, monkeypatch):
+    """Random letters, so that texts don't compress; rounds change no result."""
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(names, k=300)), "en") for i in range(400)] + [(None, None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(2, "doc_id")
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "blocks"
+    results, sizes = [], []
+    for block_bytes in (10_000_000, 100_000):  # one round and several
+        monkeypatch.setattr(quality, "BLOCK_BYTES", block_bytes)
+        before = set(folder.rglob("*.parquet"))
+        found = quality.judge(docs).collect()
+        results.append({r.doc_id: (r.n_words, r.kept, round(r.word_log_prob, 9)) for r in found})
+        sizes.append(sum(p.stat().st_size for p in set(folder.rglob("*.parquet")) - before))
+        assert len(found) == len(rows)
+    assert results[0] == results[1]
+    assert 0 < sizes[1] < 0.4 * sizes[0]
+
+
 def test_mixture_spends_each_budget(docs, rows, empty):
     sizes = defaultdict(int)
     for r in rows:

@@ -3,7 +3,7 @@
 import os
 import time
 
-from eventide.session import DROP_SHUFFLES, stored
+from eventide.session import DROP_SHUFFLES, storage, stored
 
 
 def shuffle_files(spark) -> set[str]:
@@ -25,3 +25,12 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - kept
     assert table.count() == 1000 and spark.conf.get(DROP_SHUFFLES) == before
+
+
+def test_storage_holds_only_its_last_table(spark):
+    store = storage(spark, "storage-test")
+    first = store(spark.range(5))
+    assert first.count() == 5
+    second = store(spark.range(7))
+    assert second.count() == 7 and len(second.inputFiles()) <= 8
+    assert {os.path.dirname(f) for f in first.inputFiles()} == {os.path.dirname(f) for f in second.inputFiles()}
