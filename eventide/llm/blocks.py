Quality rules: keep texts and pair counts out of the shuffle

Symptom: document_quality shuffled 3.8 times the size of the documents that it scores.
Evidence: Each of the four rounds shuffled its texts to meet their word counts, and the same table of corpus-wide pair counts again: 1953 MB written and read on 0.51 GB of documents, 377 MB on 0.10 GB.
Fix: Both tables are stored in buckets by the column that they are grouped by, so only the keys that texts ask for and the answers move. Answers are sent as whole numbers, which compress better than floats.
Effect: at 0.6 GB of input CPU 1174 -> 1051 s, shuffle 2.14 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 8612 -> 8216 s, shuffle 22.03 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 53.25 -> 53.34 GB, longest task 56 -> 23 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 0.6 GB of input CPU 457 -> 500 s, shuffle 0.60 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -111,8 +111,9 @@ def contents(rows: pa.Table, kind: np.dtype, squeezed: bool = False) -> tuple[li
 
 def combine(sent: DataFrame, kind: np.dtype,
             answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-            squeezed: bool = False) -> DataFrame:
-    """Answers (block, bucket, answer) to ``sent`` pieces.
+            squeezed: bool = False, known: DataFrame | None = None) -> DataFrame:
+    """Answers (block, bucket, answer) to ``sent`` pieces, and to those of ``known``, which are not
+    shuffled if they are stored by bucket.
 
     ``answer(numbers, order, starts)`` gets the numbers of all pieces of a bucket, the order that
     sorts them by key and where each distinct key starts in that order; it returns one value for
@@ -131,7 +132,13 @@ def combine(sent: DataFrame, kind: np.dtype,
                          "answer": pa.array([squeeze(v) if squeezed else v.tobytes()
                                              for v in np.split(values, cuts)], pa.binary())})
 
-    return sent.groupBy("bucket").applyInArrow(bucket, "block long, bucket int, answer binary")
+    def both(left: pa.Table, right: pa.Table) -> pa.Table:
+        return bucket(pa.concat_tables([rows for rows in (left, right) if rows.num_rows]))
+
+    answers = "block long, bucket int, answer binary"
+    if known is None:
+        return sent.groupBy("bucket").applyInArrow(bucket, answers)
+    return known.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(both, answers)
 
 
 def spread(per_key: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:

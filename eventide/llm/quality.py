@@ -290,13 +290,14 @@ def mixed(count: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarr
 
 
 def others(numbers: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How often each key occurs in the folds other than the row's own."""
+    """How often each key occurs in the folds other than the row's own, in single precision but as whole
+    numbers, which compress better."""
     folds, counts = numbers % FOLDS, numbers // FOLDS
     result = np.zeros(len(numbers))
     for fold in range(FOLDS):
         total = np.add.reduceat(np.where(folds == fold, 0, counts)[order], starts)
         result = np.where(folds == fold, spread(total, order, starts), result)
-    return result.astype(np.float32)
+    return result.astype(np.float32).astype(np.int64)
 
 
 def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -305,6 +306,8 @@ def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Texts meet their counts in ``ROUNDS``, each with its share of the documents, so that only a part of
     the texts is on disk besides the input. ``docs`` is computed in every round and must stay the same.
+    Texts and the corpus-wide counts are stored in the buckets in which they are needed; only the keys
+    that texts ask for and the answers are shuffled.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(train(docs, text))
@@ -312,7 +315,7 @@ def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = bucket_bits(1 + size // (BUCKET_BLOCKS * BLOCK_BYTES))
-    counts = stored(shared_counts(docs, bits), "pair-counts")
+    counts = storage(spark, "pair-counts", "bucket", 1 << bits)(shared_counts(docs, bits))
     odd = np.zeros(256, dtype=bool)
     odd[list(SYMBOLS)] = True
     tables = []  # one for each task
@@ -342,7 +345,7 @@ def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         hashes = [hash_words(t.split()) for t in texts]
         pairs = WordPairs([own if t is s else hash_words(s.split())
                            for own, t, s in zip(hashes, texts, apart(texts))])
-        whole = pairs.log_probs(joined(right, np.float32, squeezed=True).astype(np.float64), spelled)
+        whole = pairs.log_probs(joined(right, np.int64, squeezed=True).astype(np.float64), spelled)
         n_words = np.fromiter(map(len, hashes), dtype=np.int64, count=len(texts))
         lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
         repeated = repeated_words(np.concatenate(hashes), offsets(n_words))
@@ -356,11 +359,11 @@ def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rounds = min(ROUNDS, 1 + size // BLOCK_BYTES)
-    store, found = storage(spark, "blocks"), []
+    store, found = storage(spark, "blocks", "block", 1 + size // (rounds * BLOCK_BYTES)), []
     for i in range(rounds):
         blocks = store(packed(docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == i)))
-        answers = combine(blocks.mapInArrow(ask, PIECE).unionAll(counts), np.dtype(np.int64), others,
-                          squeezed=True).filter(F.col("block") != COUNTS)
+        answers = combine(blocks.mapInArrow(ask, PIECE), np.dtype(np.int64), others, squeezed=True,
+                          known=counts).filter(F.col("block") != COUNTS)
         found.append(stored(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
             "n_dup_lines long, n_repeat_words long, log_prob double, word_log_prob double, n_bytes long"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalescing, skew splits,
 # runtime broadcast), and RocksDB for streaming state so large keyed state spills to disk, with
@@ -81,18 +81,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return storage(df.sparkSession, name)(df)
 
 
-def storage(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
+def storage(spark: SparkSession, name: str, by: str | None = None,
+            buckets: int = 1) -> Callable[[DataFrame], DataFrame]:
     """A function that does what ``stored`` does, in one place: each table replaces the one before.
-    This suits work in rounds that need only their own tables."""
+    This suits work in rounds that need only their own tables.
+
+    With ``by``, rows are put into ``buckets`` by that column, so that grouping by it later shuffles
+    none of them.
+    """
     path = job_folder(spark, name)
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
     def store(df: DataFrame) -> DataFrame:
         before = spark.conf.get(DROP_SHUFFLES)
         spark.conf.set(DROP_SHUFFLES, "true")
         try:
-            df.write.mode("overwrite").parquet(path)
+            writer = df.write.mode("overwrite").format("parquet")
+            if by:
+                return bucketed(writer.bucketBy(buckets, by).option("path", path))
+            writer.save(path)
         finally:
             spark.conf.set(DROP_SHUFFLES, before)
         return spark.read.schema(df.schema).parquet(path)
 
+    def bucketed(writer: DataFrameWriter) -> DataFrame:
+        """Spark keeps what it knows of buckets in its catalog, so the table is listed there until it is
+        opened. Dropping it leaves the files, as it has a path of its own."""
+        table = f"spark_catalog.default.stored_{uuid.uuid4().hex}"
+        writer.saveAsTable(table)
+        try:
+            return spark.table(table)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
     return store

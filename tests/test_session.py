@@ -2,6 +2,9 @@
 
 import os
 import time
+from collections import Counter
+
+import pyarrow as pa
 
 from eventide.session import DROP_SHUFFLES, storage, stored
 
@@ -34,3 +37,18 @@ def test_storage_holds_only_its_last_table(spark):
     second = store(spark.range(7))
     assert second.count() == 7 and len(second.inputFiles()) <= 8
     assert {os.path.dirname(f) for f in first.inputFiles()} == {os.path.dirname(f) for f in second.inputFiles()}
+
+
+def test_tables_stored_by_a_column_are_grouped_where_they_lie(spark):
+    store = storage(spark, "places", by="place", buckets=3)
+    tables = set(spark.catalog.listTables())
+    for n in (50, 20):  # the second table takes the place of the first
+        held = store(spark.range(n).selectExpr("if(id = 7, null, id % 10) as place", "id"))
+    other = spark.range(30).selectExpr("id % 15 as place", "id as other")
+    sizes = held.groupBy("place").cogroup(other.groupBy("place")).applyInArrow(
+        lambda own, others: pa.table({"own": [own.num_rows], "others": [others.num_rows]}), "own long, others long")
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the other table
+    assert Counter(map(tuple, sizes.collect())) == {(2, 2): 9, (1, 2): 1, (1, 0): 1, (0, 2): 5}
+    assert set(spark.catalog.listTables()) == tables
+    assert store(spark.range(0).selectExpr("id as place", "id")).count() == 0
