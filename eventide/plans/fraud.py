Fraud alerts: a first run matches each listing once

Symptom: fraud_alerts read 8 rows for every transaction in the feed.
Evidence: In a first run the streams of both lists scanned all transactions for matches that the transactions' own stream found again: 14598438 rows read for 1.8 million transactions (0.06 GB), 1460255 on 0.01 GB.
Fix: While no transaction has been checked, the list streams run first and have nothing to match; the transactions then meet all listings. Later runs match new listings with earlier transactions as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 879 -> 426 s, shuffle 3.63 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 1.96 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 3831 -> 1905 s, shuffle 21.89 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 23.48 -> 11.78 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 981 -> 659 s, shuffle 3.48 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.99 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -19,12 +19,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.joins import bounded_broadcast, semi_lookup
 from eventide.operators.windows import interval_ms, time_windows
 from eventide.session import job_folder
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming.runner import await_all, foreach_batch
+from eventide.streaming.runner import await_all, foreach_batch, has_started
 
 TXNS, WATCH, LOST = "card_txns", "watch_customers", "lost_cards"
 
@@ -106,16 +107,29 @@ def run_rules(spark: SparkSession, folder: str, base: str, on_txns: Callable[[Da
     listings are matched against the transactions that have landed. So a pair is found whichever
     came first, and may be found twice. Each micro-batch writes a folder of its own, which a replay
     rewrites; ``base`` holds the checkpoints, so a later run goes on where this one ends.
+
+    In a first run all transactions are still to be checked. The lists then go first and are matched
+    with none, as every transaction meets them afterwards.
     """
+    first_run = not has_started(spark, f"{base}/checkpoint/{TXNS}")
+
     def writer(feed: str, rule: Callable[[DataFrame], DataFrame]):
         return lambda batch, i: rule(batch).write.mode("overwrite").parquet(
             f"{base}/alerts/feed={feed}/batch_id={i}")
 
-    rules = {TXNS: on_txns} | {
-        name: lambda listings, rule=rule: rule(read_table(spark, folder, TXNS), listings)
-        for name, rule in (on_lists or {}).items()}
-    await_all([foreach_batch(read_stream(spark, folder, feed), writer(feed, rule),
-                             f"{base}/checkpoint/{feed}", wait=False) for feed, rule in rules.items()])
+    def start(feed: str, rule: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        return foreach_batch(read_stream(spark, folder, feed), writer(feed, rule),
+                             f"{base}/checkpoint/{feed}", wait=False)
+
+    def checked() -> DataFrame:
+        txns = read_table(spark, folder, TXNS)
+        return txns.limit(0) if first_run else txns
+
+    lists = [start(name, lambda listings, rule=rule: rule(checked(), listings))
+             for name, rule in (on_lists or {}).items()]
+    if first_run:
+        await_all(lists)
+    await_all([*lists, start(TXNS, on_txns)])
     return spark.read.parquet(f"{base}/alerts").drop("feed", "batch_id")
 
 

@@ -107,6 +107,12 @@ def parts_to_table(df: DataFrame, part: Callable[[DataFrame], DataFrame], base:
     return df.sparkSession.read.parquet(f"{base}/parts").drop("batch_id")
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a streaming query has run with this checkpoint folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def await_all(queries: list[StreamingQuery], timeout_s: int | None = None) -> None:
     """Wait for several concurrently running ``availableNow`` queries; stop all on a failure."""
     try:

@@ -133,6 +133,18 @@ def test_alert_job_restarts_and_sees_growing_lookups(spark):
     assert len([r for r in got if r[0] == "city_change"]) == cities
 
 
+def test_a_first_run_matches_listings_only_as_it_checks_transactions(spark):
+    rows = made_up_txns(seed=3)
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    land(spark, landing, "watch_customers", [(1, T0, "hot", None), (3, T0, "hot", "x")])  # made-up listings
+    land(spark, landing, "lost_cards", [(2, T0, None, T0, None, "Lost")])
+    land(spark, landing, "card_txns", rows)
+    found = fraud.fraud_alerts(spark, landing, checkpoint=state).filter("rule = 'alarmed_customer'")
+    assert sorted(r.seq for r in found.collect()) == sorted(r[0] for r in rows if r[5] == "hot")
+    by_feed = {r.feed: r["count"] for r in spark.read.parquet(f"{state}/alerts").groupBy("feed").count().collect()}
+    assert set(by_feed) == {"card_txns"}
+
+
 def test_listings_match_whichever_feed_is_ahead(spark):
     txns = [t[:5] + ("ab"[t[0] % 2],) + t[6:] for t in made_up_txns(60)]
     # Listings made up for the test; their seq falls between those of the transactions.
