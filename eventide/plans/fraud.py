Fraud case report: count a backlog's windows without looking them up

Symptom: fraud_case_report read 7 rows for every transaction in the feed and shuffled the feed twice before any rule counted it.
Evidence: For both window rules, the alert job joined all transactions with the windows that its first batch touches, which is the backlog itself: 12722988 rows read, 378 MB shuffled and 563 CPU seconds a GB for 1.8 million transactions (0.06 GB).
Fix: The first batch of a new job counts all transactions that have landed. Later batches look up the windows they touch, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 491 s, shuffle 4.06 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.12 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 3922 -> 2159 s, shuffle 24.62 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 24.48 -> 12.78 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 969 -> 656 s, shuffle 4.06 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.16 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -133,11 +133,16 @@ def run_rules(spark: SparkSession, folder: str, base: str, on_txns: Callable[[Da
     return spark.read.parquet(f"{base}/alerts").drop("feed", "batch_id")
 
 
-def in_same_windows(txns: DataFrame, batch: DataFrame, size: str = "10 seconds") -> DataFrame:
+def in_same_windows(txns: DataFrame, batch: DataFrame, size: str = "10 seconds",
+                    first: bool = False) -> DataFrame:
     """The ``txns`` that share a customer's event-time window with a row of ``batch``.
 
-    A window is counted anew from all its transactions whenever one arrives, however late.
+    A window is counted anew from all its transactions whenever one arrives, however late. The
+    ``first`` batch of a job holds the whole backlog, or its first part, so no window is looked up
+    for it: all ``txns`` count.
     """
+    if first:
+        return txns
     start = F.window("event_ts", size).start
     touched = batch.filter(F.col("event_ts").isNotNull()).select("customer_id", start.alias("_start")).distinct()
     first, last = touched.agg(F.min("_start"), F.max("_start") + F.expr(f"interval {size}")).first()
@@ -190,16 +195,20 @@ def fraud_alerts(spark: SparkSession, folder: str, checkpoint: str | None = None
     def lost(txns: DataFrame, reports: DataFrame) -> DataFrame:
         return alerts(lost_card_alerts(txns, reports), "lost_card")
 
+    base = checkpoint or job_folder(spark, "fraud_alerts")
+    first = not has_started(spark, f"{base}/checkpoint/{TXNS}")
+
     def on_txns(batch: DataFrame) -> DataFrame:
-        rows = in_same_windows(read_table(spark, folder, TXNS), batch, size)
+        nonlocal first
+        rows = in_same_windows(read_table(spark, folder, TXNS), batch, size, first)
+        first = False
         fast = velocity_counts(rows, size).filter(F.col("n") > threshold)
         return (alarmed(batch, read_table(spark, folder, WATCH))
                 .unionByName(lost(batch, read_table(spark, folder, LOST)))
                 .unionByName(alerts(fast, "velocity", "n", "first_seq", "first_txn_id", "first_event_ts"))
                 .unionByName(alerts(city_changes(rows, size), "city_change", "changes")))
 
-    found = run_rules(spark, folder, checkpoint or job_folder(spark, "fraud_alerts"), on_txns,
-                      {WATCH: alarmed, LOST: lost})
+    found = run_rules(spark, folder, base, on_txns, {WATCH: alarmed, LOST: lost})
     # Windows only gain transactions, so of an alert found again the largest measure holds. A window
     # has one velocity alert, whose first transaction may change when an earlier one lands late.
     one = F.when(F.col("rule") == "velocity", F.floor(F.unix_millis("event_ts") / interval_ms(size))).otherwise(

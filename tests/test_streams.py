@@ -145,6 +145,30 @@ def test_a_first_run_matches_listings_only_as_it_checks_transactions(spark):
     assert set(by_feed) == {"card_txns"}
 
 
+def test_a_first_run_looks_up_no_windows(spark, monkeypatch):
+    """All made-up transactions count in the first batch; without event time, they count in no window."""
+    rows = [t[:3] + (None if t[0] % 9 == 0 else t[3],) + t[4:] for t in made_up_txns(seed=6)]
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in ("watch_customers", "lost_cards"):
+        land(spark, landing, name, [])
+    plans, look_up = [], fraud.in_same_windows
+
+    def watched(*args):
+        found = look_up(*args)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(fraud, "in_same_windows", watched)
+    for n in (100, len(rows)):
+        land(spark, landing, "card_txns", rows[:100] if n == 100 else rows[100:])
+        got = fraud.fraud_alerts(spark, landing, checkpoint=state)
+        table = spark.createDataFrame(rows[:n], SCHEMAS["card_txns"])
+        want = [("velocity", r.first_seq, r.n) for r in fraud.velocity_alerts(table).collect()] + [
+            ("city_change", r.seq, r.changes) for r in fraud.city_changes(table).collect()]
+        assert sorted((r.rule, r.seq, r.measure) for r in got.collect()) == sorted(want) and want
+    assert ["Join" in plan for plan in plans] == [False, True]
+
+
 def test_listings_match_whichever_feed_is_ahead(spark):
     txns = [t[:5] + ("ab"[t[0] % 2],) + t[6:] for t in made_up_txns(60)]
     # Listings made up for the test; their seq falls between those of the transactions.
